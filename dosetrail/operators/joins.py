@@ -11,7 +11,12 @@ HOT_SHARE = 0.01
 
 
 def hot_keys(df: DataFrame, key: str) -> list:
-    """Every key with at least ``HOT_SHARE`` of the rows, and perhaps some others: 1 / ``HOT_SHARE`` at most."""
+    """Every key with at least ``HOT_SHARE`` of the rows, and perhaps some others: 1 / ``HOT_SHARE`` at most.
+
+    A stream cannot be looked at in advance and has none.
+    """
+    if df.isStreaming:
+        return []
     frequent = df.select(key).dropna().freqItems([key], HOT_SHARE).collect()[0][0]
     return sorted(frequent or [])
 

@@ -5,14 +5,13 @@ A *distance* is always squared: the sum of squared differences over the coordina
 scaled up to the full number of coordinates.
 """
 
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import cloudpickle
 
 BLOCK_SIZE = 512
+CUT_SAMPLE = 512
 PAIRS_PER_STEP = 1 << 18
 
 # Distances are rounded to this many significant bits, so that floating-point noise cannot decide a tie.
@@ -21,9 +20,6 @@ DISTANCE_BITS = 34
 # Every pruning test is loosened by this share, which is far more than its rounding error.
 SAFETY = 1e-9
 
-# Tasks receive this module along with their function, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 @dataclass(frozen=True)
 class KdTree:
@@ -51,7 +47,8 @@ class KdTree:
         nodes, queue = [], [(0, len(points), {})]
         for start, stop, extent in queue:
             members = order[start:stop]
-            choice = _choose_cut(points[members[:: len(members) // 512 + 1]], worth) if stop - start > leaf_size else None
+            sample = members[:: len(members) // CUT_SAMPLE + 1]
+            choice = _choose_cut(points[sample], worth) if len(members) > leaf_size else None
             if choice is None:
                 nodes.append((start, stop, 0, 0, 0.0, 0.0, 0.0))
                 continue

@@ -1,5 +1,9 @@
 """Paths on whichever file system the Spark session resolves them to."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -35,3 +39,10 @@ class Location:
     def touch(self) -> None:
         """Create an empty marker file."""
         self._system.create(self._path, True).close()
+
+    @contextmanager
+    def new_subfolder(self) -> Iterator["Location"]:
+        """A uniquely named subfolder. It is removed after the block, but left in place if the block fails."""
+        folder = self / uuid.uuid4().hex
+        yield folder
+        self._system.delete(folder._path, True)

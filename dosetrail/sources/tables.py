@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dosetrail.schema import DAILY_COLUMNS, PROFILE_COLUMNS, RAW_COLUMNS, ddl
+from dosetrail.sources.folders import Location
+from dosetrail.workspace import small_table
 
 # Timestamps carry no zone and mean UTC, so dates taken from them do not depend on the session's zone.
 _REPORT = "patient_id bigint, obs_date date, received_at timestamp_ntz"
@@ -38,6 +40,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Scan a Parquet table that may not have been written yet."""
+    if not Location(spark, path).exists():
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as Parquet in place of an earlier result, and return a scan of what was stored."""
     df.write.mode("overwrite").parquet(path)

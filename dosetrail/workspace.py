@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -71,11 +71,21 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def in_parallel(spark: SparkSession, action: Callable, items: Iterable, limit: int = 8) -> list:
     """Run ``action`` on each item, with up to ``limit`` of them submitting Spark jobs at once.
 
-    Results keep the order of the items. After a failure, items that have not begun are not started.
+    Results keep the order of the items. A failure or an interrupt cancels the jobs of all the others.
     """
-    pool = ThreadPoolExecutor(limit)
-    try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
-    finally:
-        pool.shutdown(cancel_futures=True)
+    tag = f"dosetrail-{uuid.uuid4().hex}"
+
+    def tagged(item):
+        spark.sparkContext.addJobTag(tag)
+        return action(item)
+
+    with ThreadPoolExecutor(limit) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), item) for item in items]
+        try:
+            for future in as_completed(futures):
+                future.result()
+        finally:
+            running = [future for future in futures if not future.cancel()]
+            while wait(running, timeout=0.1).not_done:
+                spark.sparkContext.cancelJobsWithTag(tag)
+    return [future.result() for future in futures]
