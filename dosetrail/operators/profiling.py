@@ -23,6 +23,8 @@ DECIMALS = 6
 
 def melt(df: DataFrame, features: Sequence[str], kind: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and feature: the ``keep`` columns, ``feature``, and ``value`` of type ``kind``."""
+    if not features:
+        return df.selectExpr(*keep, "string(NULL) AS feature", f"CAST(NULL AS {kind}) AS value").where("false")
     names = [quoted(name) for name in features]
     typed = df.selectExpr(*keep, *[f"CAST({name} AS {kind}) AS {name}" for name in names])
     return typed.unpivot(list(keep), names, "feature", "value")
@@ -45,7 +47,6 @@ def profile_features(sides: Mapping[str, DataFrame], roles: FeatureRoles) -> Dat
             (roles.numeric + roles.binary, "double", "number"),
             (roles.categorical, "string", "text"),
         ]
-        if features
     ]
     every_feature = small_table(
         rows.sparkSession,

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from dosetrail.schema import FEATURES
 from dosetrail.sources.tables import TABLE_SCHEMAS, table_path
 from dosetrail.workspace import small_table
 
@@ -120,3 +121,16 @@ def configured(spark, settings):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def request_body(**changes):
+    """A valid JSON request, except for the given fields: raw JSON text, or None to leave the field out."""
+    fields = {name: '"text"' if kind == "string" else "1" for name, kind in FEATURES.items()} | changes
+    return "{" + ", ".join(f'"{name}": {value}' for name, value in fields.items() if value is not None) + "}"
+
+
+def write_linear_model(spark, path):
+    """Store a model whose margin is 5 minus the stress level."""
+    term = {"feature": "stress_level", "center": 5.0, "spread": 1.0, "weight": -1.0}
+    make_table(spark, "model_terms", [term]).write.parquet(str(path))
+    return str(path)
