@@ -42,9 +42,14 @@ def parse_decimal(text: str) -> str:
     return f"IF({is_decimal(text)}, try_cast({text} AS double), NULL)"
 
 
+def whole(number: str) -> str:
+    """``number``, or null unless it is finite and has no fraction."""
+    return f"IF({number} - rint({number}) = 0, {number}, NULL)"
+
+
 def whole_int(number: str) -> str:
-    """``number`` as an int, or null if it has a fraction or does not fit 32 bits."""
-    return f"IF({number} = rint({number}), try_cast({number} AS int), NULL)"
+    """``number`` as an int, or null if it is not whole or does not fit 32 bits."""
+    return f"try_cast({whole(number)} AS int)"
 
 
 def ratio_or_zero(numerator: str, denominator: str) -> str:

@@ -19,7 +19,7 @@ from dosetrail.workspace import materialize, small_table
 TOP_FEATURES = 10
 
 # A learner makes hundreds of passes, so a task must be large enough to be worth launching that often.
-MIN_ROWS_PER_TASK = 20_000
+MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 500_000
 
 # Tells the learners that there are two classes, which they would otherwise scan the labels for.
@@ -78,6 +78,7 @@ class PreparedRows:
         held_out: DataFrame | None = None,
         key: str = "row_id",
         target: str = TARGET,
+        min_rows_per_task: int = MIN_ROWS_PER_TASK,
     ) -> "PreparedRows":
         """Fit on the labelled rows of ``training``, and transform them and all of ``held_out``.
 
@@ -93,7 +94,7 @@ class PreparedRows:
         preprocessing, matrix = preprocessor.fit_transform(rows, "_training")
 
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(math.ceil(size / MIN_ROWS_PER_TASK), cores), math.ceil(size / MAX_ROWS_PER_TASK))
+        tasks = max(min(math.ceil(size / min_rows_per_task), cores), math.ceil(size / MAX_ROWS_PER_TASK))
         label = F.expr(f"double({quoted(target)})").alias("label", metadata=_TWO_CLASSES)
         laid_out = matrix.where("_training").repartition(tasks, key).sortWithinPartitions(key)
         others = matrix.where("NOT _training").select(key, target, "features")

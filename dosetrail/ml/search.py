@@ -21,10 +21,13 @@ from dosetrail.ml.preprocessing import Preprocessor
 from dosetrail.operators.metrics import count_outcomes
 from dosetrail.operators.splits import FOLDS, assign_folds
 from dosetrail.schema import TARGET
-from dosetrail.workspace import in_parallel, small_table
+from dosetrail.workspace import in_parallel, materialize, small_table
 
 log = logging.getLogger(__name__)
 
+# Many fits share the cores during a search, so each does best with fewer and larger tasks than on its own.
+MIN_ROWS_PER_TASK = 20_000
+
 SCORE_SCHEMA = "model string, candidate int, fold int, positives bigint, negatives bigint, tp bigint, fp bigint"
 
 
@@ -100,10 +103,12 @@ def cross_validate(
 ) -> list[FoldScore]:
     """Run the fits, several at a time. Each fold's preprocessing sees only the rows of the other folds."""
     spark, key, target = features.sparkSession, settings.key, settings.target
-    rows = assign_folds(features, key, target, settings.folds)
+    used = features.select(*map(quoted, (key, target, *preprocessor.roles.names)))
+    rows = materialize(assign_folds(used, key, target, settings.folds))
 
     def prepare(fold: int) -> PreparedRows:
-        return PreparedRows.of(preprocessor, rows.where(f"fold != {fold}"), rows.where(f"fold = {fold}"), key, target)
+        others, own = rows.where(f"fold != {fold}"), rows.where(f"fold = {fold}")
+        return PreparedRows.of(preprocessor, others, own, key, target, MIN_ROWS_PER_TASK)
 
     def run(fit: Fit) -> list[FoldScore]:
         scores = fit.score(prepared[fit.fold], target)

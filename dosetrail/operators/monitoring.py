@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from dosetrail.functions.sql import literal, quoted
 from dosetrail.operators.features import AGE_RULES, PRESSURE_RULES, TIMING_RULES
 from dosetrail.operators.profiling import feature_list, melt
-from dosetrail.operators.requests import WHOLE_BODY
-from dosetrail.schema import CATEGORICAL_FEATURES, FEATURES, MISSING_CATEGORY, NUMERIC_FEATURES
+from dosetrail.operators.requests import WHOLE_BODY, parse_json
+from dosetrail.schema import CATEGORICAL_FEATURES, MISSING_CATEGORY, NUMERIC_FEATURES
 
 # Callers may round what they derive; a number is wrong only if it is off by more than this.
 AUDIT_TOLERANCE = 0.01
@@ -18,16 +18,19 @@ AUDIT_TOLERANCE = 0.01
 
 def rejection_summary(checked: DataFrame) -> DataFrame:
     """How many of each caller's distinct requests fail on which field and why, and what share that is."""
-    failures = [
-        f"""IF({name} IS NULL, struct('{name}' AS field, CASE
-                WHEN sent.{name} IS NULL THEN 'absent'
-                WHEN is_variant_null(sent.{name}) THEN 'null'
-                ELSE 'wrong_type' END AS reason), NULL)"""
-        for name in FEATURES
-    ]
-    malformed = f"array(struct('{WHOLE_BODY}' AS field, 'malformed' AS reason))"
-    listed = f"IF(sent IS NULL, {malformed}, array_compact(array({', '.join(failures)})))"
-    requests = checked.selectExpr("request_id", "caller", f"{listed} AS failures").distinct()
+    sent = f"IF(valid, NULL, {parse_json('body', 'map<string, string>')})"
+    last_value = "try_element_at(filter(map_entries(sent), entry -> entry.key = field), -1)"
+    reason = f"""CASE WHEN field = '{WHOLE_BODY}' THEN 'malformed'
+                      WHEN {last_value} IS NULL THEN 'absent'
+                      WHEN {last_value}.value IS NULL THEN 'null'
+                      ELSE 'wrong_type' END"""
+    fields = "array_remove(split(bad_fields, ','), '')"
+    failures = f"transform({fields}, field -> struct(field AS field, {reason} AS reason))"
+    requests = (
+        checked.selectExpr("*", f"{sent} AS sent")
+        .selectExpr("request_id", "caller", f"{failures} AS failures")
+        .distinct()
+    )
 
     # The added null entry counts each request once, so the callers' totals come out of the same aggregation.
     counts = (

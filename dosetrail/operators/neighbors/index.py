@@ -8,18 +8,23 @@ come closer than that, and the nearest donors of all its visits are merged. The
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dosetrail.functions.sql import literal, literals, quoted, with_expressions
 from dosetrail.operators.joins import first_per_group, hot_keys, salted_join
 from dosetrail.operators.neighbors import tasks
 from dosetrail.operators.neighbors.tasks import RegionMap
-from dosetrail.workspace import materialize
+from dosetrail.workspace import materialize, small_table
 
 NEIGHBORS = 5
 
+# The search is heavy for its size in bytes, so its tasks are sized here and not by adaptive execution.
+DONORS_PER_TASK = 8_000
+
 
 @dataclass(frozen=True)
 class RegionSizes:
@@ -33,6 +38,14 @@ class RegionSizes:
     min_regions: int = 16
     max_regions: int = 8_192
     sample_per_region: int = 64
+    min_lane_visits: int = 8_000
+
+    def region_rows(self, total: int) -> int:
+        return min(max(total // self.min_regions, self.min_rows), self.max_rows)
+
+    def lane_visits(self, total: int) -> int:
+        """How many visits share a copy of a region: enough for searching it to cost more than copying it."""
+        return max(self.region_rows(total) // 4, self.min_lane_visits)
 
 
 def column_means(df: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, float]]:
@@ -41,8 +54,9 @@ def column_means(df: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str,
     return total, {name: mean for name, mean in zip(columns, means) if mean is not None}
 
 
-def _coordinates(columns: Sequence[str]) -> str:
-    return ", ".join(f"coalesce(double({quoted(name)}), double('nan'))" for name in columns)
+def _point(columns: Sequence[str]) -> str:
+    coordinates = ", ".join(f"coalesce(double({quoted(name)}), double('nan'))" for name in columns)
+    return f"CAST(array({coordinates}) AS array<double>)"
 
 
 def _digest(point: str) -> str:
@@ -61,6 +75,7 @@ class DonorIndex:
     means: dict[str, float]
     neighbors: int
     region_rows: int
+    lane_visits: int
     regions: RegionMap
     donors: DataFrame
 
@@ -73,27 +88,23 @@ class DonorIndex:
         neighbors: int = NEIGHBORS,
         sizes: RegionSizes = RegionSizes(),
     ) -> "DonorIndex":
-        """Index the rows of ``df``. Of equally near donors, the one with the smaller integer ``key`` wins.
-
-        Identical rows are equally near to everything, so only the first ``neighbors`` of them can ever be
-        chosen. Keeping just those changes no result, and no group of copies can swell a region.
-        """
+        """Index the rows of ``df``. Of equally near donors, the one with the smaller integer ``key`` wins."""
         total, means = column_means(df, columns)
-        region_rows = min(max(total // sizes.min_regions, sizes.min_rows), sizes.max_rows)
+        region_rows = sizes.region_rows(total)
         shards = max(math.ceil(total / (region_rows * sizes.max_regions)), 1)
-        rows = df.where(_any("IS NOT NULL", means)).selectExpr(
-            f"bigint({quoted(key)}) AS donor_id", f"CAST(array({_coordinates(means)}) AS array<double>) AS point"
-        )
+        usable = df.where(_any("IS NOT NULL", means))
+        rows = usable.selectExpr(f"bigint({quoted(key)}) AS donor_id", f"{_point(means)} AS point")
 
         one_in = max(region_rows * shards // sizes.sample_per_region, 1)
-        sample = rows.where(f"xxhash64(point) % {one_in} = 0").select("point").distinct()
-        bounded = sample.orderBy(F.xxhash64("point")).limit(2 * total // one_in + 1)
-        regions = RegionMap.from_sample(tasks.matrix(bounded.toArrow()), region_rows * shards // one_in, shards)
+        drawn = rows.where(f"xxhash64(donor_id) % {one_in} = 0").orderBy("donor_id").limit(2 * total // one_in + 1)
+        sample = drawn.selectExpr("point", "xxhash64(point) AS hash").toArrow()
+        hashes, firsts, copies = np.unique(sample["hash"], return_index=True, return_counts=True)
+        regions = RegionMap.from_sample(tasks.matrix(sample)[firsts], region_rows * shards // one_in, shards)
 
-        keyed = rows.selectExpr("*", f"{_digest('point')} AS digest", f"pmod(hash(donor_id), {shards}) AS shard")
-        useful = first_per_group(keyed, ["digest"], "donor_id", neighbors, "copy").drop("digest", "copy")
-        donors = materialize(useful.mapInArrow(regions.place_donors, tasks.DONOR_SCHEMA))
-        return cls(means, neighbors, region_rows, regions, donors)
+        useful = _without_spare_copies(rows, hashes[copies > 2].tolist(), neighbors)
+        sharded = useful.selectExpr("*", f"pmod(hash(donor_id), {shards}) AS shard")
+        donors = materialize(sharded.mapInArrow(regions.place_donors, tasks.DONOR_SCHEMA))
+        return cls(means, neighbors, region_rows, sizes.lane_visits(total), regions, donors)
 
     def fill_rows(self, df: DataFrame, slack: float = 0.0) -> DataFrame:
         """``df`` with the indexed columns as doubles, and each null replaced as ``fill_cells`` describes."""
@@ -126,9 +137,7 @@ class DonorIndex:
 
     def _incomplete_rows(self, df: DataFrame, slack: float) -> DataFrame:
         """The rows with a gap, their ``_point``, and ``_fills``: a map from axis to donors and value."""
-        points = df.where(_any("IS NULL", self.means)).selectExpr(
-            "*", f"CAST(array({_coordinates(self.means)}) AS array<double>) AS _point"
-        )
+        points = df.where(_any("IS NULL", self.means)).selectExpr("*", f"{_point(self.means)} AS _point")
         rows = materialize(points.selectExpr("*", f"{_digest('_point')} AS _digest"))
         distinct = rows.selectExpr("_digest AS digest", "_point AS point").dropDuplicates(["digest"])
         fills = self._fills(distinct, slack).toDF("_digest", "_fills")
@@ -150,19 +159,40 @@ class DonorIndex:
     def _search(self, visits: DataFrame) -> DataFrame:
         """Bring visits and donors together by region.
 
-        A busy region is split into lanes, each with a share of the visits and a copy of the donors, so both
-        sides of every task are bounded. The table of lanes has one row per region.
+        A busy region is split into lanes, each with a share of its visits and a copy of its donors, so both
+        sides of every group are bounded. All shards of a region get the same number of lanes, which keeps the
+        table of lanes within twice ``max_regions`` rows.
         """
-        lanes = visits.groupBy("region").agg(F.expr(f"ceil(count(*) / {self.region_rows}) AS lanes"))
-        left = visits.join(lanes, "region").selectExpr(*visits.columns, "pmod(xxhash64(digest), lanes) AS lane")
-        right = self.donors.join(lanes, "region").selectExpr(
-            "donor_id", "point", "region", "explode(sequence(0L, lanes - 1)) AS lane"
-        )
-        neighbors = self.neighbors
-        return (
-            left.groupBy("region", "lane")
-            .cogroup(right.groupBy("region", "lane"))
-            .applyInArrow(
-                lambda guests, hosts: tasks.search_region(guests.drop("lane"), hosts, neighbors), tasks.FOUND_SCHEMA
-            )
+        shards, neighbors = self.regions.shards, self.neighbors
+        area = F.expr(f"region div {shards}").alias("area")
+        demand = dict(visits.groupBy(area).count().collect())
+        lanes = [math.ceil(count / (shards * self.lane_visits)) for count in demand.values()]
+        *firsts, groups = accumulate([count * shards for count in lanes], initial=0)
+        layout = small_table(visits.sparkSession, zip(demand, lanes, firsts), "area bigint, lanes int, first int")
+        partitions = max(min(math.ceil(groups * self.region_rows / DONORS_PER_TASK), groups), 1)
+
+        def by_group(rows: DataFrame, lane: str) -> GroupedData:
+            placed = rows.select("*", area).join(F.broadcast(layout), "area").selectExpr("*", f"{lane} AS lane")
+            numbered = placed.selectExpr(*rows.columns, f"int(first + region % {shards} * lanes + lane) AS group")
+            return numbered.repartitionById(partitions, "group").groupBy("group")
+
+        guests = by_group(visits, "pmod(xxhash64(digest), lanes)")
+        hosts = by_group(self.donors, "explode(sequence(0, lanes - 1))")
+        return guests.cogroup(hosts).applyInArrow(
+            lambda left, right: tasks.search_region(left.drop("group"), right, neighbors), tasks.FOUND_SCHEMA
         )
+
+
+def _without_spare_copies(rows: DataFrame, frequent: list[int], neighbors: int) -> DataFrame:
+    """Thin out the points whose hash is ``frequent`` in the sample, so that their copies cannot swell a region.
+
+    Identical rows are equally near to everything, so only the first ``neighbors`` of them can ever be chosen.
+    Leaving out the others changes no result.
+    """
+    if not frequent:
+        return rows
+    hashes = F.broadcast(small_table(rows.sparkSession, zip(frequent), "hash bigint"))
+    is_frequent = F.expr("xxhash64(point) = hash")
+    copies = rows.join(hashes, is_frequent, "left_semi").selectExpr("*", f"{_digest('point')} AS digest")
+    firsts = first_per_group(copies, ["digest"], "donor_id", neighbors, "copy").select(rows.columns)
+    return rows.join(hashes, is_frequent, "left_anti").union(firsts)

@@ -1,24 +1,13 @@
-"""The geometry behind the neighbour search, for points whose missing coordinates are NaN.
+"""A k-d tree over points whose missing coordinates are NaN.
 
-The same tree cuts the whole space into regions, which Spark shuffles by, and a task's region into small blocks.
-A *distance* is always squared: the sum of squared differences over the coordinates that both points have,
-scaled up to the full number of coordinates.
+The same tree cuts the whole space into regions, which Spark shuffles by, and one region into small blocks.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK_SIZE = 512
-CUT_SAMPLE = 512
-PAIRS_PER_STEP = 1 << 18
-
-# Distances are rounded to this many significant bits, so that floating-point noise cannot decide a tie.
-DISTANCE_BITS = 34
-
-# Every pruning test is loosened by this share, which is far more than its rounding error.
-SAFETY = 1e-9
+CUT_SAMPLE = 256
 
 
 @dataclass(frozen=True)
@@ -102,83 +91,3 @@ def _choose_cut(sample: np.ndarray, worth: np.ndarray) -> tuple[int, float] | No
     means = np.nansum(sample, axis=0) / (~np.isnan(sample)).sum(axis=0).clip(1)
     axis = np.where(least < most, np.nansum((sample - means) ** 2, axis=0) * worth, -1).argmax()
     return int(axis), float(means[axis] if least[axis] <= means[axis] < most[axis] else least[axis])
-
-
-def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The distance of each row of ``left`` from the same row of ``right``; NaN if they share no coordinate."""
-    with np.errstate(invalid="ignore", over="ignore"):
-        squares = (left - right) ** 2
-        shared = ~np.isnan(squares)
-        exact = np.where(shared, squares, 0).sum(axis=-1) * left.shape[-1] / shared.sum(axis=-1)
-    mantissa, exponent = np.frexp(exact)
-    return np.ldexp(np.rint(np.ldexp(mantissa, DISTANCE_BITS)), exponent - DISTANCE_BITS)
-
-
-def square_limit(points: np.ndarray, radius: np.ndarray) -> np.ndarray:
-    """The largest plain sum of squared differences that a donor within each point's ``radius`` can have."""
-    return radius * (1 + SAFETY) * (~np.isnan(points)).mean(axis=1)
-
-
-def _terms(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which coordinates are present, and the coordinates with 0 in the gaps."""
-    present = ~np.isnan(points)
-    return present, np.where(present, points, 0)
-
-
-def nearest(
-    tree: KdTree, donors: np.ndarray, points: np.ndarray, wanted: np.ndarray, k: int, radius: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """(point, donor, distance) for each point's ``k`` nearest donors of its ``wanted`` axis within ``radius``.
-
-    One matrix product per block tells which pairs can be close enough, and only those are measured exactly.
-    A point's radius shrinks whenever a block offers more than ``k`` of them, starting with its own block.
-    """
-    has_x, x = _terms(points)
-    factors = np.hstack([(1 - SAFETY) * x * x, (1 - SAFETY) * has_x, -2 * x])
-    radius, limit = radius.copy(), square_limit(points, radius)
-
-    def candidates(block: np.ndarray, who: np.ndarray) -> np.ndarray:
-        has_y, y = _terms(donors[block])
-        squares = factors[who] @ np.hstack([has_y, y * y, y]).T
-        close = has_y.T.copy()[wanted[who]] & ~(squares > limit[who, None])
-        crowded = np.flatnonzero(close.sum(axis=1) > k)
-        if crowded.size:
-            them, squares = who[crowded], squares[crowded]
-            chosen = block[np.where(close[crowded], np.fmin(squares, 1e300), np.inf).argpartition(k)[:, :k]]
-            radius[them] = np.fmin(radius[them], distances(points[them, None], donors[chosen]).max(axis=1))
-            limit[them] = square_limit(points[them], radius[them])
-            close[crowded] &= ~(squares > limit[them, None])
-        return close
-
-    unbounded = np.flatnonzero(np.isinf(radius))
-    for block, visits in _by_leaf(tree, tree.leaf_of(points[unbounded], False), margin=BLOCK_SIZE // 8):
-        candidates(block, unbounded[visits])
-
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    visitors, leaves, gaps = tree.leaves_within(points, limit)
-    for block, visits in _by_leaf(tree, leaves):
-        who = visitors[visits][gaps[visits] <= limit[visitors[visits]]]
-        rows, columns = np.divmod(np.flatnonzero(candidates(block, who)), len(block))
-        point, donor = who[rows], block[columns]
-        distance = distances(points[point], donors[donor])
-        within = distance <= radius[point]
-        found.append(_best(point[within], donor[within], distance[within], k))
-    return _best(*map(np.concatenate, zip(*found)), k)
-
-
-def _by_leaf(tree: KdTree, leaves: np.ndarray, margin: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each visited leaf's points, widened by ``margin`` on both sides, with a bounded run of its visits."""
-    by_leaf = np.argsort(leaves)
-    visited, firsts = np.unique(leaves[by_leaf], return_index=True)
-    for leaf, visits in zip(visited, np.split(by_leaf, firsts[1:])):
-        block = tree.order[max(tree.start[leaf] - margin, 0) : tree.stop[leaf] + margin]
-        if block.size:
-            step = PAIRS_PER_STEP // len(block) + 1
-            yield from ((block, visits[first : first + step]) for first in range(0, len(visits), step))
-
-
-def _best(point: np.ndarray, donor: np.ndarray, distance: np.ndarray, k: int) -> tuple:
-    """Each point's first ``k`` pairs by distance and then by donor, sorted by point."""
-    order = np.lexsort((donor, distance, point))
-    kept = order[np.arange(len(order)) - np.searchsorted(point[order], point[order]) < k]
-    return point[kept], donor[kept], distance[kept]

@@ -10,7 +10,8 @@ from dataclasses import asdict, dataclass, replace
 import numpy as np
 import pyarrow as pa
 
-from dosetrail.operators.neighbors.kdtree import BLOCK_SIZE, KdTree, nearest, square_limit
+from dosetrail.operators.neighbors.blocks import BLOCK_SIZE, nearest, unscaling
+from dosetrail.operators.neighbors.kdtree import KdTree
 
 DONOR_SCHEMA = "donor_id bigint, point array<double>, region bigint"
 VISIT_SCHEMA = "digest string, point array<double>, region bigint, radii array<double>"
@@ -63,8 +64,7 @@ class RegionMap:
         for batch in batches:
             points = matrix(batch)
             regions = self.first_region[self.tree.leaf_of(points, follow_gaps=False)] + batch["shard"].to_numpy()
-            owners = np.nonzero(np.isnan(points))[0]
-            radii = _lists(owners, pa.array(np.full(len(owners), np.inf)), len(points))
+            radii = _radius_lists(points, np.full(points.shape, np.inf))
             yield pa.record_batch(
                 {"digest": batch["digest"], "point": batch["point"], "region": regions, "radii": radii}
             )
@@ -74,11 +74,10 @@ class RegionMap:
         span = self.first_region.max() + 1
         for batch in batches:
             for visits in _slices(batch, VISITS_PER_STEP // self.shards + 1):
-                points, radii = matrix(visits), visits["radii"]
-                reach = np.zeros(len(points))
-                np.maximum.at(reach, np.nonzero(np.isnan(points))[0], radii.flatten().to_numpy())
+                points, radii = _points_and_radii(visits)
                 with np.errstate(all="ignore"):
-                    who, leaves, _ = self.tree.leaves_within(points, square_limit(points, reach / (1 + slack) ** 2))
+                    reach = radii.max(axis=1) * unscaling(points) / (1 + slack) ** 2
+                    who, leaves, _ = self.tree.leaves_within(points, reach)
                 who, firsts = np.divmod(np.unique(who * span + self.first_region[leaves]), span)
                 who, regions = who.repeat(self.shards), (firsts[:, None] + np.arange(self.shards)).ravel()
                 away = regions != visits["region"].to_numpy()[who]
@@ -94,18 +93,16 @@ def search_region(visits: pa.Table, donors: pa.Table, k: int) -> pa.Table:
 
     answered = []
     for batch in visits.combine_chunks().to_batches(VISITS_PER_STEP):
-        points, radius = matrix(batch), batch["radii"].flatten().to_numpy().copy()
-        owner, axis = np.nonzero(np.isnan(points))
-        with np.errstate(all="ignore"):
-            gap, donor, distance = nearest(tree, donor_points, points[owner], axis, k, radius)
-        counts = np.bincount(gap, minlength=len(owner))
-        radius[counts == k] = distance[counts.cumsum()[counts == k] - 1]
+        points, radii = _points_and_radii(batch)
+        cell, donor, distance = nearest(tree, donor_points, points, radii, k)
+        owner, axis = np.divmod(cell, points.shape[1])
+        kth = np.arange(len(cell)) - np.searchsorted(cell, cell) == k - 1
+        radii[owner[kth], axis[kth]] = distance[kth]
         found = pa.StructArray.from_arrays(
-            [axis[gap], distance, donor_ids[donor], donor_points[donor, axis[gap]]],
-            ["axis", "distance", "donor_id", "value"],
+            [axis, distance, donor_ids[donor], donor_points[donor, axis]], ["axis", "distance", "donor_id", "value"]
         )
-        shrunk = batch.set_column(3, "radii", _lists(owner, pa.array(radius), len(points)))
-        answered.append(shrunk.append_column("found", _lists(owner[gap], found, len(points))))
+        shrunk = batch.set_column(3, "radii", _radius_lists(points, radii))
+        answered.append(shrunk.append_column("found", _lists(owner, found, len(points))))
     return pa.Table.from_batches(answered)
 
 
@@ -115,6 +112,19 @@ def matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return points.flatten().to_numpy().reshape(len(points), len(points[0]) if len(points) else 0)
 
 
+def _points_and_radii(visits: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The points, and a matrix of the same shape with a radius at each missing coordinate."""
+    points = matrix(visits)
+    radii = np.zeros(points.shape)
+    radii[np.isnan(points)] = visits["radii"].flatten().to_numpy()
+    return points, radii
+
+
+def _radius_lists(points: np.ndarray, radii: np.ndarray) -> pa.ListArray:
+    owners, axes = np.nonzero(np.isnan(points))
+    return _lists(owners, pa.array(radii[owners, axes]), len(points))
+
+
 def _lists(owners: np.ndarray, values: pa.Array, length: int) -> pa.ListArray:
     """Gather ``values`` into ``length`` lists, given the rising number of the list that each belongs to."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(length + 1)).astype(np.int32), values)

@@ -25,7 +25,7 @@ from dosetrail.operators.features import FeatureRoles, derive_features, labelled
 from dosetrail.operators.metrics import METRICS, binary_metrics, pick_best, scored_pairs
 from dosetrail.plans.serving import write_reports
 from dosetrail.sources.tables import replace_table
-from dosetrail.workspace import in_parallel, materialize, small_table
+from dosetrail.workspace import in_parallel, materialize, side_by_side, small_table
 
 log = logging.getLogger(__name__)
 
@@ -88,9 +88,12 @@ def tune_models(
     families = [family_named(name) for name in names]
     preprocessor = preprocessor or default_preprocessor(training, settings)
     fits = [fit for family in families for fit in needed_fits(family, settings)]
-    scores = cross_validate(training, preprocessor, fits, settings)
+    scores, rows = side_by_side(
+        spark,
+        lambda: cross_validate(training, preprocessor, fits, settings),
+        lambda: PreparedRows.of(preprocessor, training, held_out, settings.key, settings.target),
+    )
     winners = {row.model: row for row in rank_candidates(score_table(spark, scores)).where("is_best").collect()}
-    rows = PreparedRows.of(preprocessor, training, held_out, settings.key, settings.target)
 
     def refit(family) -> TunedModel:
         candidates, winner = settings.candidates(family), winners[family.name]

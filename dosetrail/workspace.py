@@ -89,3 +89,8 @@ def in_parallel(spark: SparkSession, action: Callable, items: Iterable, limit: i
             while wait(running, timeout=0.1).not_done:
                 spark.sparkContext.cancelJobsWithTag(tag)
     return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps at the same time, and return their results in order."""
+    return in_parallel(spark, lambda step: step(), steps)

@@ -5,8 +5,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from dosetrail.operators.neighbors.blocks import nearest
 from dosetrail.operators.neighbors.index import DonorIndex, RegionSizes
-from dosetrail.operators.neighbors.kdtree import KdTree, nearest
+from dosetrail.operators.neighbors.kdtree import KdTree
 from dosetrail.queries.inputs import holdout_features, training_features
 from dosetrail.queries.preprocessing import knn_impute, knn_impute_approx
 from dosetrail.queries.streams import stream_knn_impute
@@ -15,8 +16,8 @@ from dosetrail.workspace import small_table
 from tests.brute_force import as_matrix, neighbor_fills, squared_distances
 from tests.helpers import assert_same_rows, tuples
 
-TINY_REGIONS = RegionSizes(min_rows=30, max_rows=30, sample_per_region=10)
-SHARDED_REGIONS = RegionSizes(min_rows=30, max_rows=30, max_regions=6, sample_per_region=10)
+TINY_REGIONS = RegionSizes(min_rows=30, max_rows=30, sample_per_region=10, min_lane_visits=20)
+SHARDED_REGIONS = RegionSizes(min_rows=30, max_rows=30, max_regions=6, sample_per_region=10, min_lane_visits=20)
 
 
 def random_points(seed, rows, gaps):
@@ -45,11 +46,10 @@ def expected_cells(donors, points, keys, names):
 )
 def test_pruned_search_finds_what_all_pairs_find(seed, rows, gaps, leaf_size, k):
     donors, points = random_points(seed, rows, gaps), random_points(seed + 1, 30, 0.4)
-    owner, axis = np.nonzero(np.isnan(points))
-    gap, donor, _ = nearest(KdTree.grow(donors, leaf_size), donors, points[owner], axis, k, np.full(len(axis), np.inf))
+    cells, found, _ = nearest(KdTree.grow(donors, leaf_size), donors, points, np.full(points.shape, np.inf), k)
     expected = neighbor_fills(donors, points, k)
-    for number, cell in enumerate(zip(owner, axis)):
-        assert donor[gap == number].tolist() == (expected[cell][0].tolist() if cell in expected else [])
+    for number, cell in enumerate(np.ndindex(points.shape)):
+        assert found[cells == number].tolist() == (expected[cell][0].tolist() if cell in expected else [])
 
 
 def test_ties_go_to_the_smaller_key_and_strangers_get_the_mean(spark):
