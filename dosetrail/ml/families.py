@@ -94,11 +94,10 @@ def first_trees(ensemble: Model, count: int) -> Model:
 
     The Python API has no constructor that takes trees, so the JVM one is called.
     """
-    jvm, whole = SparkContext.getOrCreate()._jvm, ensemble._java_obj
-    models, first = jvm.org.apache.spark.ml.classification, jvm.java.util.Arrays.copyOf
-    trees = first(whole.trees(), count)
+    models, whole = SparkContext.getOrCreate()._jvm.org.apache.spark.ml.classification, ensemble._java_obj
+    trees = whole.trees()[:count]
     if isinstance(ensemble, GBTClassificationModel):
-        part = models.GBTClassificationModel(whole.uid(), trees, first(whole.treeWeights(), count))
+        part = models.GBTClassificationModel(whole.uid(), trees, whole.treeWeights()[:count])
     else:
         part = models.RandomForestClassificationModel(whole.uid(), trees, whole.numFeatures(), whole.numClasses())
     return type(ensemble)(part)
