@@ -42,6 +42,15 @@ def evaluated_once(value: str) -> str:
     return f"explode(array({value}))"
 
 
+def where_in_place(df: DataFrame, condition: str) -> DataFrame:
+    """Filter on many derived columns at once, without pushing the condition below their derivation.
+
+    Pushed down, it would compute each column twice, and Spark would track a copy of the condition for every
+    combination of their names, which takes minutes of planning.
+    """
+    return df.selectExpr("*", f"{evaluated_once(condition)} AS _kept").where("_kept").drop("_kept")
+
+
 def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """``withColumns`` for SQL text: existing columns are replaced in place and new ones appended."""
     columns = {name: quoted(name) for name in df.columns}

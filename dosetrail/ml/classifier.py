@@ -14,6 +14,7 @@ from dosetrail.ml.families import Family
 from dosetrail.ml.preprocessing import Preprocessor, slot_catalog
 from dosetrail.operators.features import labelled
 from dosetrail.schema import TARGET
+from dosetrail.sources.folders import Location
 from dosetrail.workspace import materialize, small_table
 
 TOP_FEATURES = 10
@@ -45,7 +46,9 @@ class Classifier:
 
     def save(self, path: str) -> None:
         """Store the model with its donors, scales and vocabularies, in place of an earlier one."""
-        PipelineModel([*self.preprocessing.stages, self.model]).write().overwrite().save(path)
+        writer = PipelineModel([*self.preprocessing.stages, self.model]).write()
+        Location(writer.sparkSession, path).require_replaceable("metadata,stages")
+        writer.overwrite().save(path)
 
     @classmethod
     def load(cls, path: str) -> "Classifier":

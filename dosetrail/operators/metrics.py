@@ -14,6 +14,7 @@ from dosetrail.functions.values import or_missing, ratio_or_zero
 from dosetrail.operators.features import labelled
 from dosetrail.operators.joins import hot_keys, latest_per_key, salted_join
 from dosetrail.schema import TARGET
+from dosetrail.workspace import materialize
 
 # A code other than 0 and 1 is always wrong, so the four cells may add up to less than n.
 COUNTS = {
@@ -82,7 +83,7 @@ def _cells(pairs: DataFrame) -> DataFrame:
 
 def confusion_table(pairs: DataFrame) -> DataFrame:
     """Each model's pairs counted by true and predicted class, with a 0 in every empty cell."""
-    cells = _cells(pairs)
+    cells = materialize(_cells(pairs))
     classes = cells.selectExpr("model_name", "explode(array(actual, predicted)) AS actual").distinct()
     grid = classes.join(classes.withColumnRenamed("actual", "predicted"), "model_name")
     return grid.join(cells, ["model_name", "actual", "predicted"], "left").fillna(0, ["n"])

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from dosetrail.functions.sql import literal, literals, quoted, with_expressions
+from dosetrail.functions.sql import literal, literals, quoted, where_in_place, with_expressions
 from dosetrail.operators.joins import first_per_group, hot_keys, salted_join
 from dosetrail.operators.neighbors import tasks
 from dosetrail.operators.neighbors.tasks import RegionMap
@@ -92,7 +92,7 @@ class DonorIndex:
         total, means = column_means(df, columns)
         region_rows = sizes.region_rows(total)
         shards = max(math.ceil(total / (region_rows * sizes.max_regions)), 1)
-        usable = df.where(_any("IS NOT NULL", means))
+        usable = where_in_place(df, _any("IS NOT NULL", means))
         rows = usable.selectExpr(f"bigint({quoted(key)}) AS donor_id", f"{_point(means)} AS point")
 
         one_in = max(region_rows * shards // sizes.sample_per_region, 1)
@@ -116,7 +116,7 @@ class DonorIndex:
             for axis, (name, mean) in enumerate(self.means.items())
         }
         filled = with_expressions(self._incomplete_rows(numbers, slack), fills).drop("_fills", "_point")
-        return numbers.where(f"NOT ({_any('IS NULL', self.means)})").unionByName(filled)
+        return where_in_place(numbers, f"NOT ({_any('IS NULL', self.means)})").unionByName(filled)
 
     def fill_cells(self, df: DataFrame, key: str, slack: float = 0.0) -> DataFrame:
         """One row per null cell: ``key``, ``feature``, the sorted ``donor_ids`` and their mean ``value``.
@@ -137,7 +137,7 @@ class DonorIndex:
 
     def _incomplete_rows(self, df: DataFrame, slack: float) -> DataFrame:
         """The rows with a gap, their ``_point``, and ``_fills``: a map from axis to donors and value."""
-        points = df.where(_any("IS NULL", self.means)).selectExpr("*", f"{_point(self.means)} AS _point")
+        points = where_in_place(df, _any("IS NULL", self.means)).selectExpr("*", f"{_point(self.means)} AS _point")
         rows = materialize(points.selectExpr("*", f"{_digest('_point')} AS _digest"))
         distinct = rows.selectExpr("_digest AS digest", "_point AS point").dropDuplicates(["digest"])
         fills = self._fills(distinct, slack).toDF("_digest", "_fills")

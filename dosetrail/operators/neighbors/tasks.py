@@ -17,7 +17,9 @@ DONOR_SCHEMA = "donor_id bigint, point array<double>, region bigint"
 VISIT_SCHEMA = "digest string, point array<double>, region bigint, radii array<double>"
 FOUND_SCHEMA = f"{VISIT_SCHEMA}, found array<struct<axis: bigint, distance: double, donor_id: bigint, value: double>>"
 
+# These bound a task's working memory, even if every point has to go everywhere.
 VISITS_PER_STEP = 8192
+ROUTES_PER_STEP = 1 << 23
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -72,8 +74,9 @@ class RegionMap:
     def visit_others(self, batches: Batches, slack: float) -> Batches:
         """Send each point on to every other region that comes closer than its radius, shrunk by ``slack``."""
         span = self.first_region.max() + 1
+        step = ROUTES_PER_STEP // (len(self.first_region) * self.shards) + 1
         for batch in batches:
-            for visits in _slices(batch, VISITS_PER_STEP // self.shards + 1):
+            for visits in _slices(batch, step):
                 points, radii = _points_and_radii(visits)
                 with np.errstate(all="ignore"):
                     reach = radii.max(axis=1) * unscaling(points) / (1 + slack) ** 2

@@ -10,7 +10,7 @@ from dosetrail.queries.inputs import stored_model, upload_folder
 from dosetrail.schema import RAW_COLUMNS, ddl
 from dosetrail.sources.csv_export import read_csv, write_csv
 from dosetrail.sources.tables import read_table
-from dosetrail.sources.uploads import infer_types, read_headers, read_lines, split_records, with_file_id
+from dosetrail.sources.uploads import archived_lines, infer_types, read_headers, split_records, with_file_id
 from dosetrail.workspace import work_folder
 
 
@@ -22,13 +22,14 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each upload has, judging by all of its values."""
-    return with_file_id(infer_types(split_records(read_lines(spark.read, upload_folder(spark, data_dir)))))
+    records = split_records(archived_lines(read_table(spark, data_dir, "upload_files")))
+    return infer_types(records).withColumnRenamed("file", "file_id")
 
 
 def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that each upload's header yields, and the role of each."""
-    headers = read_headers(read_lines(spark.read, upload_folder(spark, data_dir)))
-    return with_file_id(ingest.header_features(headers))
+    headers = read_headers(archived_lines(read_table(spark, data_dir, "upload_files")))
+    return ingest.header_features(headers).withColumnRenamed("file", "file_id")
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

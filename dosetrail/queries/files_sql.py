@@ -34,7 +34,8 @@ def _typed(name: str, kind: str) -> str:
 
 RECORDS = f"""
 WITH files AS (
-    SELECT file_id, list_filter(regexp_split_to_array(ltrim(content, chr(65279)), '\\r?\\n'), lambda l: l <> '') AS lines
+    SELECT file_id,
+        list_filter(regexp_split_to_array(ltrim(content, chr(65279)), '\\r?\\n'), lambda l: l <> '') AS lines
     FROM upload_files),
 split AS (
     SELECT file_id, (generate_subscripts(lines, 1) - 1)::int AS record_no,

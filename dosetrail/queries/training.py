@@ -40,6 +40,11 @@ LOGISTIC = "logistic_regression"
 BOOSTED = ("boosted_plain", "boosted_min_leaf", "boosted_subsampled")
 
 SHALLOW_FOREST_GRID = {"max_depth": (3, 5, 7), "trees": (100, 200)}
+SINGLE_CANDIDATES = {
+    LOGISTIC: {"c": [1.0]},
+    "random_forest": {"max_depth": [10], "trees": [100]},
+    **dict.fromkeys(BOOSTED, {"learning_rate": [0.1], "max_depth": [3], "rounds": [50]}),
+}
 
 
 def _prepared(spark: SparkSession, data_dir: str, exclude: tuple[str, ...] = ()) -> PreparedRows:
@@ -52,6 +57,11 @@ def _basic_preprocessor() -> BasicPreprocessor:
     return BasicPreprocessor(FeatureRoles.of(BASIC_FEATURES), zero_fill=True)
 
 
+def _compare(spark: SparkSession, data_dir: str, settings: SearchSettings) -> DataFrame:
+    training, test = read_table(spark, data_dir, "patient_days"), read_table(spark, data_dir, "holdout_days")
+    return compare_and_save(training, test, work_folder(spark, "comparison"), settings=settings)
+
+
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The converged weights of logistic regression on the older recipe, at three strengths of penalty."""
     training = basic_training_features(spark, data_dir)
@@ -150,8 +160,12 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_compare_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main run: tune all five families over their whole grids, compare them, and save the best."""
-    training, test = read_table(spark, data_dir, "patient_days"), read_table(spark, data_dir, "holdout_days")
-    return compare_and_save(training, test, work_folder(spark, "comparison")).drop("parameters")
+    return _compare(spark, data_dir, SearchSettings()).drop("parameters")
+
+
+def compare_untuned_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with one usual candidate per family: a quick baseline that shows what the tuning is worth."""
+    return _compare(spark, data_dir, SearchSettings(grids=SINGLE_CANDIDATES)).drop("candidates", "best_candidate")
 
 
 def train_save_serve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ def read_days(spark: SparkSession, path: str, key: str = "row_id") -> DataFrame:
     In CSV, unknown columns are read as numbers. Where it has no ``key`` column, ``entry_id`` serves as the key,
     and failing that the rows are numbered in the order of their files.
     """
-    if not any(str(entry).endswith(".csv") for entry in Location(spark, path).children()):
+    if not Location(spark, path).count("*.csv"):
         return spark.read.parquet(path)
 
     texts = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)

@@ -33,6 +33,16 @@ class Location:
         entries = self._system.listStatus(self._path) if self.exists() else []
         return [Location(self._spark, entry.getPath().toString()) for entry in entries]
 
+    def count(self, pattern: str) -> int:
+        """How many entries of this folder match a glob pattern. A file counts as its own only entry."""
+        matches = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        return len(self._system.listStatus(self._path, matches)) if self.exists() else 0
+
+    def require_replaceable(self, own_entries: str = "part-*") -> None:
+        """Refuse to let an overwrite wipe anything but an earlier output, which matches ``own_entries``."""
+        if self.count("*") != self.count(f"{{{own_entries},_*,.*.crc}}"):
+            raise FileExistsError(f"Will not replace {self}: it holds files that this job did not write")
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

@@ -49,5 +49,6 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as Parquet in place of an earlier result, and return a scan of what was stored."""
+    Location(df.sparkSession, path).require_replaceable()
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

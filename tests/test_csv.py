@@ -172,6 +172,14 @@ def test_export_spells_missing_values_and_replaces_the_folder(spark, tmp_path):
         read_csv(spark, str(folder), "id long, number double, text string").collect()
 
 
+def test_export_will_not_wipe_a_folder_of_other_files(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("mine")
+    for target in (tmp_path, tmp_path / "notes.csv"):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(target))
+    assert (tmp_path / "notes.csv").read_text() == "mine"
+
+
 def test_datasets_are_written_in_shuffled_order(spark, tmp_path):
     rows = [{} for _ in range(40)] + [{"entry_id": 1}, {"patient_id": None}, {"patient_id": 99}]
     entries = make_table(spark, "diary_entries", rows)

@@ -137,10 +137,16 @@ def test_boosted_search(spark, medium_dir):
     assert_sound_search(frame(training.grid_search_boosted(spark, medium_dir)), 27, medium_dir)
 
 
-@pytest.mark.full_grid
-def test_every_tuned_family_beats_always_saying_taken(spark, medium_dir):
-    models = frame(training.train_compare_save(spark, medium_dir)).sort_values("position", ignore_index=True)
-    assert list(zip(models.model, models.candidates)) == list(zip(FAMILY_NAMES, [3, 9, 27, 27, 27]))
+@pytest.mark.parametrize(
+    ("query", "candidates"),
+    [
+        pytest.param(training.compare_untuned_models, [1] * 5, id="untuned"),
+        pytest.param(training.train_compare_save, [3, 9, 27, 27, 27], id="tuned", marks=pytest.mark.full_grid),
+    ],
+)
+def test_every_family_beats_always_saying_taken(spark, medium_dir, query, candidates):
+    models = frame(query(spark, medium_dir)).sort_values("position", ignore_index=True)
+    assert list(zip(models.model, models.candidates)) == list(zip(FAMILY_NAMES, candidates))
     assert (models.tp + models.fp + models.fn + models.tn == models.n_test).all()
     assert (models.f1 > always_taken_f1(models.positives, models.n_test)).all()
     assert list(models.index[models.is_best]) == [models.f1.idxmax()]

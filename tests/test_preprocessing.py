@@ -72,7 +72,8 @@ def test_a_large_vocabulary_stays_a_table_and_can_be_saved(spark, tmp_path):
 
 def test_advanced_matrix_survives_saving(spark, tmp_path):
     schema = "row_id long, a int, empty double, b double, home string, flag int"
-    training = small_table(spark, [(1, 0, None, 10, "Solo", 1), (2, 2, None, None, None, 1), (3, 4, None, 30, None, 0)], schema)
+    rows = [(1, 0, None, 10, "Solo", 1), (2, 2, None, None, None, 1), (3, 4, None, 30, None, 0)]
+    training = small_table(spark, rows, schema)
     new = small_table(spark, [(1, 6, 5, None, "N/A ", None), (2, None, None, 40, None, 0)], schema)
     preprocessor = AdvancedPreprocessor(FeatureRoles(("a", "empty", "b"), ("home",), ("flag",)))
     preprocessor.fit(training).save(str(tmp_path / "state"))

@@ -43,7 +43,8 @@ def planted(spark, rows, seed):
 
 def stressed_days(spark, rows):
     """Raw days on which high stress, and nothing else, means a missed dose."""
-    days = [{"stress_level": 1 + n % 9, "taken": int(n % 9 < 6), "age": 40 + n % 7 if n % 11 else None} for n in range(rows)]
+    ages = [40 + n % 7 if n % 11 else None for n in range(rows)]
+    days = [{"stress_level": 1 + n % 9, "taken": int(n % 9 < 6), "age": age} for n, age in enumerate(ages)]
     return make_table(spark, "patient_days", days)
 
 
@@ -199,7 +200,8 @@ def test_comparison_from_csv_files_to_a_saved_model(spark, tmp_path):
         (5, 2, 180, 45, 1, False),
     ]
     assert column(stored("comparison"), "parameters", "position")[1] == '{"max_depth": 0, "trees": 2}'
-    assert [stored(name).count() for name in ("classification_report", "confusion_matrix", "top_features")] == [25, 20, 40]
+    sizes = {"classification_report": 25, "confusion_matrix": 20, "top_features": 40}
+    assert {name: stored(name).count() for name in sizes} == sizes
     (saved,) = (tmp_path / "out" / "models").iterdir()
     assert saved.name == "boosted_plain"
     scored = load_model(spark, str(saved)).predict(derive_features(stressed_days(spark, 20)))
