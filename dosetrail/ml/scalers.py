@@ -33,13 +33,24 @@ class ScalerModel(FittedStage):
     spreads: dict[str, float | None]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        types = dict(dataset.dtypes)
+
         def scaled(name: str) -> str:
-            value = f"({quoted(name)} - {literal(self.centers[name])}) / {literal(self.spreads[name] or 1.0)}"
+            center, spread = self.centers[name], self.spreads[name] or 1.0
+            value = f"({quoted(name)} - {literal(center)}) / {literal(spread)}"
+            # Leaving out the test where it cannot apply keeps the generated code small enough to be compiled.
+            if center is None or (types[name] == "int" and _gap_to_integers(center) / spread > NOISE):
+                return value
             return f"IF(abs({value}) < {literal(NOISE)}, 0D, {value})"
 
         return with_expressions(dataset, {name: scaled(name) for name in self.centers})
 
 
+def _gap_to_integers(number: float) -> float:
+    """How close an integer can come to ``number`` without being equal to it."""
+    return abs(number - round(number)) or 1.0
+
+
 @dataclass(eq=False)
 class StandardScaler(Stage):
     """Learns each column's mean and population standard deviation."""

@@ -1,14 +1,21 @@
 """A Spark session with the settings that suit these jobs."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# The JVM never compiles a method above this size, and a stage that converts dozens of columns can exceed it.
+COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+SETTINGS = COMPILABLE_METHODS | {
     "spark.ui.enabled": "false",
+    # A grid search runs many thousands of jobs, and Spark keeps their history even without its web page.
+    "spark.ui.retainedJobs": "100",
+    "spark.ui.retainedStages": "100",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The JVM never compiles a method above this size, and the wide projections here can exceed it.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Boosting checkpoints every few trees; let Spark drop the checkpoints that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -21,3 +28,16 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of ``settings`` that the session's owner has not chosen a value for."""
+    applied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in applied:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)

@@ -5,6 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dosetrail.plans.feature_table import merge_entries
 from dosetrail.plans.ingest import TRAINING_NEEDS, sort_records, training_rows
+from dosetrail.schema import FEATURES, TARGET, ddl
+from dosetrail.sources.tables import read_or_empty
 from dosetrail.sources.uploads import read_lines, split_records
 from dosetrail.streaming.runner import append_batch, start
 from dosetrail.workspace import cached
@@ -26,6 +28,12 @@ def watch_uploads(
     return start(read_lines(reader.option("maxFileAge", "36500d"), folder), output, store, every)
 
 
+def read_uploaded_rows(spark: SparkSession, output: str) -> DataFrame:
+    """The training rows that have been appended so far."""
+    schema = f"file string, record_no int, {ddl(FEATURES)}, {TARGET} int"
+    return read_or_empty(spark, f"{output}/rows", schema).drop("batch")
+
+
 def maintain_feature_table(
     entries: DataFrame, patients: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:

@@ -5,10 +5,14 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dosetrail.session import COMPILABLE_METHODS, defaulting_to
 from dosetrail.workspace import cached
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STREAM_SETTINGS = COMPILABLE_METHODS | {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start(
@@ -24,8 +28,7 @@ def start(
     No row is ever too late, so the ids seen so far are remembered for good. Unless the session names a state
     store of its own, that memory is RocksDB, which keeps it off the heap.
     """
-    conf = stream.sparkSession.conf
-    adaptive = conf.get("spark.sql.adaptive.enabled")
+    adaptive = stream.sparkSession.conf.get("spark.sql.adaptive.enabled")
 
     def handle_once(batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for a stateful stream, but what follows is ordinary batch work.
@@ -35,13 +38,8 @@ def start(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    if conf.get(STATE_STORE, None):
+    with defaulting_to(stream.sparkSession, STREAM_SETTINGS):
         return writer.foreachBatch(handle_once).start()
-    conf.set(STATE_STORE, ROCKSDB)
-    try:
-        return writer.foreachBatch(handle_once).start()
-    finally:
-        conf.unset(STATE_STORE)
 
 
 def append_batch(tables: Mapping[str, DataFrame], output: str, batch_id: int) -> None:

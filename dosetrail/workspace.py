@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dosetrail.session import COMPILABLE_METHODS, defaulting_to
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,7 +39,8 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage, where the loss of an executor cannot touch it."""
     shared_root(df.sparkSession)
-    return df.checkpoint()
+    with defaulting_to(df.sparkSession, COMPILABLE_METHODS):
+        return df.checkpoint()
 
 
 @contextmanager
