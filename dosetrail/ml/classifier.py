@@ -20,7 +20,7 @@ from dosetrail.workspace import materialize, small_table
 TOP_FEATURES = 10
 
 # A learner makes hundreds of passes, so a task must be large enough to be worth launching that often.
-MIN_ROWS_PER_TASK = 4_000
+MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 500_000
 
 # Tells the learners that there are two classes, which they would otherwise scan the labels for.

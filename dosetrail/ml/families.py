@@ -24,10 +24,14 @@ Grid = Mapping[str, Sequence]
 # Spark ML grows no tree deeper than this, so it stands in for an unlimited depth.
 DEEPEST = 30
 
+# Stop only when the objective has settled in nearly all its digits. Any sooner, and the order in which tasks
+# happen to finish would show in the predictions.
+CONVERGED = 1e-13
 
-def logistic_regression(rows: int, c: float = 1.0, tolerance: float = 1e-8) -> Estimator:
+
+def logistic_regression(rows: int, c: float = 1.0) -> Estimator:
     """Minimizes half the squared weights plus ``c`` times the summed log loss. The intercept is free."""
-    return LogisticRegression(regParam=1 / (c * rows), standardization=False, tol=tolerance, maxIter=5000)
+    return LogisticRegression(regParam=1 / (c * rows), standardization=False, tol=CONVERGED, maxIter=5000)
 
 
 def random_forest(rows: int, max_depth: int | None = 10, trees: int = 100) -> Estimator:

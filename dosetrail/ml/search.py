@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,31 +95,33 @@ def needed_fits(family: Family, settings: SearchSettings, done: Collection[tuple
     return list(fits.values())
 
 
-def cross_validate(
-    features: DataFrame,
-    preprocessor: Preprocessor,
-    fits: Sequence[Fit],
-    settings: SearchSettings,
-    on_finish: Callable[[list[FoldScore]], None] = lambda scores: None,
-) -> list[FoldScore]:
-    """Run the fits, several at a time. Each fold's preprocessing sees only the rows of the other folds."""
-    spark, key, target = features.sparkSession, settings.key, settings.target
-    used = features.select(*map(quoted, (key, target, *preprocessor.roles.names)))
-    rows = materialize(assign_folds(used, key, target, settings.folds))
-
-    def prepare(fold: int) -> PreparedRows:
-        others, own = rows.where(f"fold != {fold}"), rows.where(f"fold = {fold}")
-        return PreparedRows.of(preprocessor, others, own, key, target, MIN_ROWS_PER_TASK)
-
-    def run(fit: Fit) -> list[FoldScore]:
-        scores = fit.score(prepared[fit.fold], target)
-        on_finish(scores)
-        log.info("Scored %s candidates %s on fold %d", fit.family.name, list(fit.candidates), fit.fold)
-        return scores
-
-    folds = sorted({fit.fold for fit in fits})
-    prepared = dict(zip(folds, in_parallel(spark, prepare, folds)))
-    return [score for scores in in_parallel(spark, run, fits, settings.parallel_fits) for score in scores]
+class CrossValidation:
+    """The labelled rows of a table, computed once and cut into stratified folds."""
+
+    def __init__(self, features: DataFrame, preprocessor: Preprocessor, settings: SearchSettings):
+        self.preprocessor, self.settings = preprocessor, settings
+        used = features.select(*map(quoted, (settings.key, settings.target, *preprocessor.roles.names)))
+        self.rows = materialize(assign_folds(used, settings.key, settings.target, settings.folds))
+
+    def run(self, fits: Sequence[Fit], on_finish: Callable[[list[FoldScore]], None] | None = None) -> list[FoldScore]:
+        """Run the fits, several at a time, and hand the scores of each to ``on_finish`` as soon as it is done."""
+
+        def run_fit(fit: Fit) -> list[FoldScore]:
+            scores = fit.score(prepared[fit.fold], self.settings.target)
+            log.info("Scored %s candidates %s on fold %d", fit.family.name, list(fit.candidates), fit.fold)
+            if on_finish:
+                on_finish(scores)
+            return scores
+
+        spark, folds = self.rows.sparkSession, sorted({fit.fold for fit in fits})
+        prepared = dict(zip(folds, in_parallel(spark, self._prepare, folds)))
+        return list(chain.from_iterable(in_parallel(spark, run_fit, fits, self.settings.parallel_fits)))
+
+    def _prepare(self, fold: int) -> PreparedRows:
+        """A fold's preprocessing sees only the rows of the other folds."""
+        others, own = self.rows.where(f"fold != {fold}"), self.rows.where(f"fold = {fold}")
+        key, target = self.settings.key, self.settings.target
+        return PreparedRows.of(self.preprocessor, others, own, key, target, MIN_ROWS_PER_TASK)
 
 
 def score_table(spark: SparkSession, scores: Sequence[FoldScore]) -> DataFrame:

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosetrail.ml.classifier import Classifier, PreparedRows
-from dosetrail.ml.families import FAMILY_NAMES, family_named
+from dosetrail.ml.families import FAMILY_NAMES, Family, family_named
 from dosetrail.ml.preprocessing import AdvancedPreprocessor, Preprocessor, slot_catalog
 from dosetrail.ml.search import (
+    CrossValidation,
     SearchSettings,
-    cross_validate,
     needed_fits,
     rank_candidates,
     score_table,
@@ -24,14 +24,12 @@ from dosetrail.ml.search import (
 from dosetrail.operators.features import FeatureRoles, derive_features, labelled
 from dosetrail.operators.metrics import METRICS, binary_metrics, pick_best, scored_pairs
 from dosetrail.plans.serving import write_reports
+from dosetrail.schema import TARGET
 from dosetrail.sources.tables import replace_table
 from dosetrail.workspace import in_parallel, materialize, side_by_side, small_table
 
 log = logging.getLogger(__name__)
 
-# Stop only when the objective no longer moves in the last digits that a double can hold.
-CONVERGED = 1e-13
-
 SERVED_FAMILY = "boosted_subsampled"
 
 
@@ -69,7 +67,8 @@ def train_and_save(features: DataFrame, path: str, name: str = SERVED_FAMILY, **
 def search_grid(name: str, features: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """One row per candidate and fold of a family's grid, with its F1, its mean F1 and whether it is the best."""
     family = family_named(name)
-    scores = cross_validate(features, default_preprocessor(features, settings), needed_fits(family, settings), settings)
+    fits = needed_fits(family, settings)
+    scores = CrossValidation(features, default_preprocessor(features, settings), settings).run(fits)
     return search_report(score_table(features.sparkSession, scores), family, settings)
 
 
@@ -88,14 +87,15 @@ def tune_models(
     families = [family_named(name) for name in names]
     preprocessor = preprocessor or default_preprocessor(training, settings)
     fits = [fit for family in families for fit in needed_fits(family, settings)]
+    validation = CrossValidation(training, preprocessor, settings)
     scores, rows = side_by_side(
         spark,
-        lambda: cross_validate(training, preprocessor, fits, settings),
-        lambda: PreparedRows.of(preprocessor, training, held_out, settings.key, settings.target),
+        lambda: validation.run(fits),
+        lambda: PreparedRows.of(preprocessor, validation.rows, held_out, settings.key, settings.target),
     )
     winners = {row.model: row for row in rank_candidates(score_table(spark, scores)).where("is_best").collect()}
 
-    def refit(family) -> TunedModel:
+    def refit(family: Family) -> TunedModel:
         candidates, winner = settings.candidates(family), winners[family.name]
         parameters = candidates[winner.candidate]
         log.info("Chose %s for %s, with a mean F1 of %.4f", parameters, family.name, winner.mean_f1)
@@ -164,7 +164,7 @@ def logistic_weights(training: DataFrame, preprocessor: Preprocessor, strengths:
     schema = "c double, slot int, weight double, n_train bigint, objective double"
     names = small_table(spark, [(-1, "intercept")], "slot int, feature string")
     weights = []
-    if labelled(training).select("taken").distinct().count() == 2:
+    if labelled(training).select(TARGET).distinct().count() == 2:
         rows = PreparedRows.of(preprocessor, training)
         names = names.union(slot_catalog(spark, rows.preprocessing).select("slot", "feature"))
         weights = [row for fit in in_parallel(spark, lambda c: _converge(rows, c), strengths) for row in fit]
@@ -173,7 +173,7 @@ def logistic_weights(training: DataFrame, preprocessor: Preprocessor, strengths:
 
 
 def _converge(rows: PreparedRows, c: float) -> list[tuple]:
-    model = rows.fit(family_named("logistic_regression"), c=c, tolerance=CONVERGED).model
+    model = rows.fit(family_named("logistic_regression"), c=c).model
     margins = model.transform(rows.training).select("label", vector_to_array("rawPrediction")[1].alias("margin"))
     loss = margins.selectExpr("sum(log1p(exp(-abs(margin))) + greatest(margin, 0) - label * margin)").first()[0]
     objective = float(model.coefficients.norm(2)) ** 2 / 2 + c * loss

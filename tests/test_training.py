@@ -9,14 +9,7 @@ from dosetrail.cli import main
 from dosetrail.ml.classifier import Classifier, PreparedRows
 from dosetrail.ml.families import FAMILIES, FAMILY_NAMES, family_named, first_trees
 from dosetrail.ml.preprocessing import BasicPreprocessor
-from dosetrail.ml.search import (
-    FoldScore,
-    SearchSettings,
-    cross_validate,
-    needed_fits,
-    rank_candidates,
-    score_table,
-)
+from dosetrail.ml.search import CrossValidation, FoldScore, SearchSettings, needed_fits, rank_candidates, score_table
 from dosetrail.operators.features import FeatureRoles, derive_features
 from dosetrail.operators.splits import assign_folds
 from dosetrail.plans.resumable_search import continue_search
@@ -132,7 +125,7 @@ def test_saving_again_replaces_the_model(spark, prepared, tmp_path):
 def test_cross_validation_matches_fits_made_by_hand(spark):
     table = planted(spark, 242, 3).withColumnRenamed("taken", "outcome")
     settings = SearchSettings(target="outcome", folds=3, grids={"logistic_regression": {"c": [0.01, 5]}})
-    scores = cross_validate(table, STANDARDIZE, needed_fits(FAMILIES[0], settings), settings)
+    scores = CrossValidation(table, STANDARDIZE, settings).run(needed_fits(FAMILIES[0], settings))
 
     _, rows = as_matrix(assign_folds(table, "row_id", "outcome", 3), ["fold", "outcome", *NUMBERS])
     expected = []
