@@ -165,7 +165,7 @@ def train_compare_save(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_untuned_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same with one usual candidate per family: a quick baseline that shows what the tuning is worth."""
-    return _compare(spark, data_dir, SearchSettings(grids=SINGLE_CANDIDATES)).drop("candidates", "best_candidate")
+    return _compare(spark, data_dir, SearchSettings(grids=SINGLE_CANDIDATES))
 
 
 def train_save_serve(spark: SparkSession, data_dir: str) -> DataFrame:
