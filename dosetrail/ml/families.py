@@ -26,7 +26,7 @@ DEEPEST = 30
 
 # Stop only when the objective has settled in nearly all its digits. Any sooner, and the order in which tasks
 # happen to finish would show in the predictions.
-CONVERGED = 1e-13
+CONVERGED = 1e-12
 
 
 def logistic_regression(rows: int, c: float = 1.0) -> Estimator:

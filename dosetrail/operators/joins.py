@@ -9,16 +9,22 @@ from dosetrail.workspace import shuffle_partitions
 
 HOT_SHARE = 0.01
 
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 32
+MAX_SALTS = 8192
+
 
 def hot_keys(df: DataFrame, key: str) -> list:
-    """Every key with at least ``HOT_SHARE`` of the rows, and perhaps some others: 1 / ``HOT_SHARE`` at most.
+    """The keys that a sketch finds to hold ``HOT_SHARE`` of the rows or more, so 1 / ``HOT_SHARE`` at most.
 
     A stream cannot be looked at in advance and has none.
     """
     if df.isStreaming:
         return []
-    frequent = df.select(key).dropna().freqItems([key], HOT_SHARE).collect()[0][0]
-    return sorted(frequent or [])
+    most = round(1 / HOT_SHARE)
+    sketch = f"approx_top_k({quoted(key)}, {most}, {10 * most})"
+    total, frequent = df.selectExpr("count(*)", sketch).collect()[0]
+    return sorted(item for item, count in frequent if item is not None and count >= HOT_SHARE * total)
 
 
 def salted_join(many: DataFrame, one: DataFrame, key: str, hot: Sequence, how: str = "inner") -> DataFrame:
@@ -26,7 +32,7 @@ def salted_join(many: DataFrame, one: DataFrame, key: str, hot: Sequence, how: s
 
     Only the hot keys' rows of ``one`` are copied. The salt is a hash of the row, so a retried task repeats it.
     """
-    salts = shuffle_partitions(many.sparkSession)
+    salts = min(SALTS_PER_PARTITION * shuffle_partitions(many.sparkSession), MAX_SALTS)
     is_hot = f"{quoted(key)} IN ({literals(hot)})" if hot else "false"
     left = many.selectExpr("*", f"IF({quoted(key)} IS NULL OR {is_hot}, pmod(hash(*), {salts}), 0) AS _salt")
     right = one.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")

@@ -78,12 +78,13 @@ def cohort_metrics(pairs: DataFrame, cohorts: Sequence[str]) -> DataFrame:
 
 
 def _cells(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("model_name", "actual", "predicted").agg(F.expr("count(*) AS n"))
+    """The counts that the reports are made from. They read them several times, but the pairs only once."""
+    return materialize(pairs.groupBy("model_name", "actual", "predicted").agg(F.expr("count(*) AS n")))
 
 
 def confusion_table(pairs: DataFrame) -> DataFrame:
     """Each model's pairs counted by true and predicted class, with a 0 in every empty cell."""
-    cells = materialize(_cells(pairs))
+    cells = _cells(pairs)
     classes = cells.selectExpr("model_name", "explode(array(actual, predicted)) AS actual").distinct()
     grid = classes.join(classes.withColumnRenamed("actual", "predicted"), "model_name")
     return grid.join(cells, ["model_name", "actual", "predicted"], "left").fillna(0, ["n"])

@@ -11,6 +11,7 @@ from dosetrail.operators.features import AGE_RULES, PRESSURE_RULES, TIMING_RULES
 from dosetrail.operators.profiling import feature_list, melt
 from dosetrail.operators.requests import WHOLE_BODY, parse_json
 from dosetrail.schema import CATEGORICAL_FEATURES, MISSING_CATEGORY, NUMERIC_FEATURES
+from dosetrail.workspace import materialize
 
 # Callers may round what they derive; a number is wrong only if it is off by more than this.
 AUDIT_TOLERANCE = 0.01
@@ -97,7 +98,7 @@ def categories_not_in_training(
         [df.selectExpr(f"{literal(name)} AS source", *map(quoted, features)) for name, df in sources.items()],
     )
     known = melt(training, features, "string").fillna(MISSING_CATEGORY).distinct()
-    counts = (
+    counts = materialize(
         melt(rows, features, "string", ["source"])
         .fillna(MISSING_CATEGORY)
         .groupBy("source", "feature", "value")
@@ -106,7 +107,6 @@ def categories_not_in_training(
     sizes = counts.groupBy("source").agg(F.expr(f"sum(n) div {len(features)} AS size"))
     return (
         counts.join(F.broadcast(sizes), "source")
-        .join(known.withColumn("seen", F.lit(True)), ["feature", "value"], "left")
-        .where("seen IS NULL")
+        .join(known, ["feature", "value"], "left_anti")
         .selectExpr("source", "feature", "value AS category", "n", "n / size AS share")
     )

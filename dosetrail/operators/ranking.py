@@ -35,7 +35,7 @@ def running_total(
     totals = bucketed.groupBy(*by, "_bucket").agg(F.expr(f"sum({weight}) AS _total"))
     offsets = totals.selectExpr("*", f"sum(_total) OVER ({per_group} ORDER BY _bucket) - _total AS _offset")
     within_run = f"sum({weight}) OVER ({per_run} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
-    return bucketed.join(offsets, [*by, "_bucket"]).selectExpr(
+    return bucketed.join(offsets.hint("shuffle_hash"), [*by, "_bucket"]).selectExpr(
         *map(quoted, df.columns), f"_offset + {within_run} AS {quoted(name)}"
     )
 

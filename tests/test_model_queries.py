@@ -61,7 +61,11 @@ def test_logistic_weights_reach_the_minimum(spark, medium_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [training.train_random_forest, training.train_without_leaks, training.train_model],
+    [
+        training.train_random_forest,
+        training.train_without_leaks,
+        pytest.param(training.train_model, marks=pytest.mark.slow),
+    ],
     ids=lambda query: query.__name__,
 )
 def test_predictions_beat_stress_alone(spark, medium_dir, query):
@@ -90,6 +94,7 @@ def test_stress_and_sleep_are_among_the_top_features(spark, medium_dir):
         assert {"num__stress_level", "num__sleep_hours"} <= set(top.feature)
 
 
+@pytest.mark.slow
 def test_older_recipe_gives_the_outcome_away(spark, medium_dir):
     (result,) = training.train_basic_recipe(spark, medium_dir).collect()
     assert result.tp + result.fp + result.fn + result.tn == result.n_test
@@ -106,6 +111,7 @@ def test_served_model_answers_alike_in_batch_and_stream(spark, medium_dir):
     assert rows.probability[rows.stress_level > 7].mean() < rows.probability[rows.stress_level <= 7].mean()
 
 
+@pytest.mark.slow
 def test_whole_cycle_accounts_for_every_entry_and_request(spark, medium_dir):
     (result,) = training.retrain_and_serve(spark, medium_dir).collect()
     entries = run_sql("SELECT DISTINCT entry_id, taken FROM diary_entries JOIN patients USING (patient_id)", medium_dir)
@@ -117,10 +123,12 @@ def test_whole_cycle_accounts_for_every_entry_and_request(spark, medium_dir):
     assert result.f1 > always_taken_f1((taken == 1).sum(), taken.isin([0, 1]).sum())
 
 
+@pytest.mark.slow
 def test_logistic_search(spark, medium_dir):
     assert_sound_search(frame(training.grid_search_logistic(spark, medium_dir)), 3, medium_dir)
 
 
+@pytest.mark.slow
 def test_search_in_two_sittings(spark, medium_dir):
     report = frame(training.grid_search_resume(spark, medium_dir))
     assert_sound_search(report, 6, medium_dir)
@@ -140,7 +148,7 @@ def test_boosted_search(spark, medium_dir):
 @pytest.mark.parametrize(
     ("query", "candidates"),
     [
-        pytest.param(training.compare_untuned_models, [1] * 5, id="untuned"),
+        pytest.param(training.compare_untuned_models, [1] * 5, id="untuned", marks=pytest.mark.slow),
         pytest.param(training.train_compare_save, [3, 9, 27, 27, 27], id="tuned", marks=pytest.mark.full_grid),
     ],
 )
