@@ -26,9 +26,6 @@ from dosetrail.workspace import in_parallel, materialize, small_table
 
 log = logging.getLogger(__name__)
 
-# Many fits share the cores during a search, so each does best with fewer and larger tasks than on its own.
-MIN_ROWS_PER_TASK = 20_000
-
 SCORE_SCHEMA = "model string, candidate int, fold int, positives bigint, negatives bigint, tp bigint, fp bigint"
 
 
@@ -120,8 +117,7 @@ class CrossValidation:
     def _prepare(self, fold: int) -> PreparedRows:
         """A fold's preprocessing sees only the rows of the other folds."""
         others, own = self.rows.where(f"fold != {fold}"), self.rows.where(f"fold = {fold}")
-        key, target = self.settings.key, self.settings.target
-        return PreparedRows.of(self.preprocessor, others, own, key, target, MIN_ROWS_PER_TASK)
+        return PreparedRows.of(self.preprocessor, others, own, self.settings.key, self.settings.target)
 
 
 def score_table(spark: SparkSession, scores: Sequence[FoldScore]) -> DataFrame:

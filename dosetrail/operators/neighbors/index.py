@@ -95,6 +95,7 @@ class DonorIndex:
         usable = where_in_place(df, _any("IS NOT NULL", means))
         rows = usable.selectExpr(f"bigint({quoted(key)}) AS donor_id", f"{_point(means)} AS point")
 
+        # The sample only decides where the borders of the regions run. Every row is a donor.
         one_in = max(region_rows * shards // sizes.sample_per_region, 1)
         drawn = rows.where(f"xxhash64(donor_id) % {one_in} = 0").orderBy("donor_id").limit(2 * total // one_in + 1)
         sample = drawn.selectExpr("point", "xxhash64(point) AS hash").toArrow()

@@ -39,7 +39,7 @@ def merge_entries(entries: DataFrame, patients: DataFrame, folder: str) -> None:
     spark = entries.sparkSession
     with cached(with_profiles(entries, patients).selectExpr("*", f"{REJECTION_REASON} AS reason")) as rows:
         _table(spark, folder).merge(derive_features(rows.where("reason IS NULL")))
-        rejected = rows.where("reason IS NOT NULL").select(*entries.columns, "reason").distinct()
+        rejected = rows.where("reason IS NOT NULL").select(*entries.columns, "reason")
         unseen = rejected.join(read_quarantine(spark, folder), "entry_id", "left_anti")
         unseen.write.mode("append").parquet(f"{folder}/quarantine")
 

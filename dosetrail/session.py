@@ -16,7 +16,9 @@ SETTINGS = COMPILABLE_METHODS | {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Boosting checkpoints every few trees; let Spark drop the checkpoints that nothing refers to any more.
+    # Folds and stream batches repeat the same plans, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Intermediate results are checkpointed; let Spark drop those that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,11 +9,11 @@ from dosetrail.operators.features import add_pressure_features
 from dosetrail.operators.metrics import COUNTS, add_metrics, count_outcomes, logged_pairs
 from dosetrail.operators.requests import answer_checked, check_requests
 from dosetrail.plans.feature_table import ENTRY_SCHEMA
-from dosetrail.schema import MISSING_CATEGORY
+from dosetrail.schema import MISSING_CATEGORY, ddl
 from dosetrail.sources.latest_table import WEEK, LatestTable, replace_weeks
 from dosetrail.sources.models import load_model
 from dosetrail.sources.tables import read_or_empty, replace_table
-from dosetrail.streaming.runner import append_batch, read_appended, start
+from dosetrail.streaming.runner import start
 
 ADHERENCE_COUNTS = {
     "patient_count": "count(*)",
@@ -46,15 +46,18 @@ def track_request_health(
 def track_model_metrics(log: DataFrame, outcomes: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep ``metrics``: each model's confusion counts and metrics per day, against the static ``outcomes``.
 
-    The join runs batch by batch, where it can be salted. Only each batch's counts are kept, and summed up anew.
+    The join runs batch by batch, where it can be salted. Each batch adds its counts to the stored totals of
+    the batch before it, so repeating a batch gives the same totals again.
     """
     day = ["model_name", "scored_date"]
+    schema = f"model_name string, scored_date date, {ddl(dict.fromkeys(COUNTS, 'bigint'))}"
 
     def store(batch: DataFrame, batch_id: int) -> None:
         pairs = logged_pairs(batch, outcomes).selectExpr("*", "date(scored_at) AS scored_date")
-        append_batch({"increments": count_outcomes(pairs.groupBy(*day))}, output, batch_id)
-        increments = read_appended(batch.sparkSession, output, "increments")
-        totals = increments.groupBy(*day).agg(*[F.expr(f"sum({name}) AS {name}") for name in COUNTS])
+        before = read_or_empty(batch.sparkSession, f"{output}/totals/batch={batch_id - 1}", schema)
+        counts = count_outcomes(pairs.groupBy(*day)).unionByName(before)
+        summed = counts.groupBy(*day).agg(*[F.expr(f"sum({name}) AS {name}") for name in COUNTS])
+        totals = replace_table(summed, f"{output}/totals/batch={batch_id}")
         replace_table(add_metrics(totals), f"{output}/metrics")
 
     return start(log.dropDuplicates(["prediction_id"]), output, store, every)
@@ -79,6 +82,6 @@ def track_daily_adherence(entries: DataFrame, output: str, every: str | None = N
 
 
 def read_daily_adherence(spark: SparkSession, output: str) -> DataFrame:
-    counts = ", ".join(f"{name} bigint" for name in ADHERENCE_COUNTS)
+    counts = ddl(dict.fromkeys(ADHERENCE_COUNTS, "bigint"))
     schema = f"obs_date date, bp_category string, {counts}, {WEEK} date"
     return read_or_empty(spark, f"{output}/adherence", schema).drop(WEEK)

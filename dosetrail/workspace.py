@@ -45,8 +45,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` cached while several outputs are written from it."""
-    df.persist()
+    """Keep ``df`` cached while several outputs are written from it, in partitions that are sized at run time."""
+    with defaulting_to(df.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        df.persist()
     try:
         yield df
     finally:
