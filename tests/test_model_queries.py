@@ -1,4 +1,4 @@
-"""The model queries on the standard tables, judged by held-out accuracy and by what must add up."""
+"""The model queries on the standard tables, checked by held-out accuracy and by what must add up."""
 
 import numpy as np
 import pytest
