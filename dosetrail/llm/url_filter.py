@@ -64,7 +64,7 @@ def judge_urls(
     scores = reputation.select(F.col("site").alias(key), "bad_share", "bad_share_bound")
     keyed = pages.drop("bad_share", "bad_share_bound").withColumn(key, _site_of(url))
     spread = F.xxhash64(*(name for name in ("url", "page_id") if name in pages.columns))
-    scored = salted_join(keyed, scores, [key], hot_keys(keyed, key), spread)
+    scored = salted_join(keyed, scores, [key], hot_keys(keyed, key), spread).drop(key)
 
     rule = _longest_rule(rules, F.col("host"), F.col("path"))
     by_reputation = F.when(F.col("bad_share_bound") > max_bad_share, BLOCK).otherwise(ALLOW)
@@ -104,7 +104,7 @@ def host_reputation(
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
     """The value that a beta variable exceeds with the given probability, by Paulson's cube-root approximation.
 
-    That breaks down for parameters below one half, so these are raised to it.
+    It is off by about 0.01 for the flat distribution and by less with more evidence. Parameters are raised to one half.
     """
     z = NormalDist().inv_cdf(confidence)
     alpha, beta = F.greatest(alpha, F.lit(0.5)), F.greatest(beta, F.lit(0.5))
