@@ -87,7 +87,7 @@ def bounded_sample(df: DataFrame, limit: int, draw: Column, stratum: Column | No
     spark = df.sparkSession
     stratum = F.lit("") if stratum is None else stratum.cast("string")
     rows = df.withColumns({"_draw": F.shiftrightunsigned(draw, 11) / 2.0**53, "_stratum": stratum})
-    sizes = rows.groupBy("_stratum").count().limit(MAX_STRATA + 1).collect()
+    sizes = rows.groupBy("_stratum").agg(F.approx_count_distinct("_draw")).limit(MAX_STRATA + 1).collect()
     if len(sizes) > MAX_STRATA:
         raise ValueError(f"Cannot learn more than {MAX_STRATA} classes")
     quota = max(limit // max(len(sizes), 1), 1)
@@ -96,7 +96,7 @@ def bounded_sample(df: DataFrame, limit: int, draw: Column, stratum: Column | No
         limits = F.broadcast(small_table(spark, cuts, "_stratum string, _cut double"))
         return table.join(limits, "_stratum").where("_draw <= _cut").drop("_cut")
 
-    ample = quota + 6 * math.sqrt(quota) + 10
+    ample = 1.2 * quota + 6 * math.sqrt(quota) + 10
     thinned = up_to(rows, [(name, ample / size) for name, size in sizes])
     thinned = materialize(thinned.dropDuplicates(["_stratum", "_draw"]))
     draws = thinned.select("_stratum", "_draw").toArrow().to_pandas().groupby("_stratum")["_draw"]
