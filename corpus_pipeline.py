@@ -18,7 +18,7 @@ from dosetrail.workspace import spread, work_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that have a ``lang``, and drop the texts that are not clearly in one of them.
 
-    Null, empty and letterless texts go. Repeated rows share their fate. If no row has a ``lang``, none is kept.
+    Null, empty and letterless texts go. Repeated rows share their fate. If no row has a ``lang``, all others stay.
     """
     return keep_languages(spread(docs), fit_language_model(docs))
 

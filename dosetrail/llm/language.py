@@ -133,7 +133,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(
     docs: DataFrame, model: LanguageModel, wanted: Collection[str] | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The unchanged rows that are in a ``wanted`` language, by default any learned one, with at least ``min_score``."""
+    """The unchanged rows that are in a ``wanted`` language, by default any learned one, with at least ``min_score``.
+
+    A model without any language has no grounds to reject more than the texts without a letter.
+    """
+    if wanted is None and not model.languages:
+        return docs.where(readable_text().rlike(LETTER))
     row = unused_name()
     identified = identify_languages(docs.select("text", F.struct("*").alias(row)), model)
     is_wanted = F.col("lang_pred").isin(list(model.languages if wanted is None else wanted))
