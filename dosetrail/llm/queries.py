@@ -4,18 +4,22 @@ They report on every row. Long results, such as token ids, are given as SHA-256
 """
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dosetrail.llm import personal_data, secret_scan
 from dosetrail.llm.byte_pairs import Vocabulary, decode_documents, encode_documents, packed_ids
 from dosetrail.llm.decontamination import find_contamination
 from dosetrail.llm.exact_dedup import find_exact_duplicates
 from dosetrail.llm.frames import text_or_empty
 from dosetrail.llm.language import fit_language_model, identify_languages
 from dosetrail.llm.near_dedup import Similarity, find_near_duplicates
+from dosetrail.llm.quality import classify_documents
 from dosetrail.llm.sharding import place, rebalance, with_slots
 from dosetrail.llm.skew import hot_keys, salted_join
+from dosetrail.llm.spans import Rule
 from dosetrail.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, path_of
 from dosetrail.sources.tables import table_path
 from dosetrail.workspace import materialize, spread, work_folder
@@ -23,6 +27,9 @@ from dosetrail.workspace import materialize, spread, work_folder
 SHARDS = 40
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# The fifth of the documents whose labels no model sees, so that its accuracy can be measured.
+HELD_OUT = "(crc32(CAST(string(doc_id) AS binary)) % 5 <=> 0)"
+
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
     UrlRule(BLOCK, "example.org", "/es/"),
@@ -63,6 +70,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_report(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The spans of personal data in each document, with a tagger that has learned from the ``labelled`` texts."""
+    found = personal_data.find_personal_data(spread(docs), personal_data.fit_tagger(labelled))
+    return _span_report(found, personal_data.RULES)
+
+
+def secrets_report(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """The spans of secrets in each document, with a network that has learned from the labelled ``findings``."""
+    found = secret_scan.find_secrets(spread(docs), secret_scan.fit_secret_model(findings))
+    return _span_report(found, secret_scan.RULES)
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard, of 40 that are near equal in bytes, and its gapless ``slot`` within that shard."""
     checksum = F.crc32(text_or_empty().cast("binary")).alias("text_crc32")
@@ -93,8 +112,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, from a model that has not seen the fifth of them that is ``held_out``."""
-    held_out = F.expr("crc32(CAST(string(doc_id) AS binary)) % 5 <=> 0")
-    docs = read_corpus(spark, data_dir).select("doc_id", "text", "lang", held_out.alias("held_out"))
+    docs = read_corpus(spark, data_dir).selectExpr("doc_id", "text", "lang", f"{HELD_OUT} AS held_out")
     model = fit_language_model(docs.where("NOT held_out"))
     return identify_languages(spread(docs), model).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -120,10 +138,34 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_duplicates(read_corpus(spark, data_dir)).withColumnRenamed("digest", "text_sha256")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good and of being toxic, and whether it is ``kept``: if good and not toxic."""
+    docs, labels = spread(read_corpus(spark, data_dir)), read_corpus(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+    scores = classify_documents(docs, labels, linked_pages(spark, data_dir), targets=("quality", "toxic"))
+    return scores.selectExpr("*", "quality_score >= 0.5 AND toxic_score <= 0.5 AS kept", f"{HELD_OUT} AS held_out")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the smallest id that it reaches through texts sharing 85% of their five-word shingles."""
     return find_near_duplicates(spread(read_corpus(spark, data_dir)), Similarity(percent=85))
 
 
+def _span_report(found: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The number and a digest of the spans that the rules found, then all spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+
+    base = F.expr("filter(spans, span -> span.by_rule)")
+    counts = [f"bigint(size(filter(spans, span -> span.by_rule AND span.kind = '{rule.kind}')))" for rule in rules]
+    return found.select(
+        "doc_id",
+        *(F.expr(count).alias(f"n_{rule.kind}") for count, rule in zip(counts, rules)),
+        _joined_digest(listed(base)).alias("base_sha256"),
+        F.array_join(listed(F.col("spans")), ",").alias("spans"),
+        (F.size("spans") - F.size(base)).cast("bigint").alias("n_added"),
+    )
+
+
 def _joined_digest(values: Column) -> Column:
     return F.sha2(F.array_join(values, ","), 256)
