@@ -4,15 +4,15 @@ import math
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dosetrail.functions.sql import mapped
 from dosetrail.llm.arrays import BLOCK_BYTES, BLOCK_ROWS, blocks
 from dosetrail.sources.folders import Location
-from dosetrail.workspace import materialize, shared_root, small_table
+from dosetrail.workspace import materialize, shared_root
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
@@ -64,18 +64,20 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return df.withColumns({field: F.col(name)[field] for field in df.schema[name].dataType.names}).drop(name)
 
 
-def stored(df: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write ``df`` as a new Parquet table in shared storage and scan it. Unlike a checkpoint, it prunes columns."""
-    path = f"{folder or shared_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
-    """A ``stored`` whose tables are removed after the block."""
+    """A function that writes a DataFrame to shared storage and scans it. Its tables are removed after the block.
+
+    Like a checkpoint, such a table outlives any executor, but a scan of it also prunes columns and knows its size.
+    """
     with Location(spark, shared_root(spark)).new_subfolder() as folder:
-        yield partial(stored, folder=str(folder))
+
+        def store(df: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            df.write.parquet(path)
+            return spark.read.schema(df.schema).parquet(path)
+
+        yield store
 
 
 def bounded_sample(df: DataFrame, limit: int, draw: Column, stratum: Column | None = None) -> DataFrame:
@@ -84,7 +86,6 @@ def bounded_sample(df: DataFrame, limit: int, draw: Column, stratum: Column | No
     Rows with the same draw count once, and every stratum gets at least one row. The sample does not depend on
     the partitioning, and hardly more rows than it holds are shuffled.
     """
-    spark = df.sparkSession
     stratum = F.lit("") if stratum is None else stratum.cast("string")
     rows = df.withColumns({"_draw": F.shiftrightunsigned(draw, 11) / 2.0**53, "_stratum": stratum})
     sizes = rows.groupBy("_stratum").agg(F.approx_count_distinct("_draw")).limit(MAX_STRATA + 1).collect()
@@ -92,12 +93,11 @@ def bounded_sample(df: DataFrame, limit: int, draw: Column, stratum: Column | No
         raise ValueError(f"Cannot learn more than {MAX_STRATA} classes")
     quota = max(limit // max(len(sizes), 1), 1)
 
-    def up_to(table: DataFrame, cuts: list[tuple[str, float]]) -> DataFrame:
-        limits = F.broadcast(small_table(spark, cuts, "_stratum string, _cut double"))
-        return table.join(limits, "_stratum").where("_draw <= _cut").drop("_cut")
+    def up_to(table: DataFrame, cuts: dict[str, float]) -> DataFrame:
+        return table.where(f"_draw <= {mapped('_stratum', cuts)}")
 
     ample = 1.2 * quota + 6 * math.sqrt(quota) + 10
-    thinned = up_to(rows, [(name, ample / size) for name, size in sizes])
+    thinned = up_to(rows, {name: ample / size for name, size in sizes})
     thinned = materialize(thinned.dropDuplicates(["_stratum", "_draw"]))
     draws = thinned.select("_stratum", "_draw").toArrow().to_pandas().groupby("_stratum")["_draw"]
-    return up_to(thinned, [(name, own.nsmallest(quota).max()) for name, own in draws]).drop("_stratum", "_draw")
+    return up_to(thinned, {name: own.nsmallest(quota).max() for name, own in draws}).drop("_stratum", "_draw")
