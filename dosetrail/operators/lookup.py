@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from dosetrail.functions.sql import literal, mapped, quoted, with_expressions
+from dosetrail.functions.sql import literal, literals, mapped, quoted, with_expressions
 from dosetrail.operators.joins import hot_keys, salted_join
 
 INLINE_LIMIT = 1000
@@ -22,7 +22,8 @@ def look_up(df: DataFrame, entries: Entries, outputs: Mapping[str, str], kind: s
     """For each feature in ``outputs``, set its output column to the number listed for the row's category.
 
     ``entries`` are unique ``(feature, category, value)`` rows. A null category matches null, and an unlisted
-    one gives null. A list becomes part of the projection; a table is joined, one feature at a time.
+    one gives null. A list becomes part of the projection, and so does each feature of a table that has few
+    categories. The other features are joined, one at a time.
     """
     if not isinstance(entries, DataFrame):
         values = {}
@@ -31,6 +32,11 @@ def look_up(df: DataFrame, entries: Entries, outputs: Mapping[str, str], kind: s
             values[output] = f"CAST({mapped(quoted(feature), listed)} AS {kind})"
         return with_expressions(df, values)
 
+    sizes = dict(entries.groupBy("feature").count().collect())
+    few = {feature: output for feature, output in outputs.items() if sizes.get(feature, 0) <= INLINE_LIMIT}
+    if few:
+        df = look_up(df, entries.where(f"feature IN ({literals(few)})").collect(), few, kind)
+    outputs = {feature: output for feature, output in outputs.items() if feature not in few}
     hot = {
         feature: hot_keys(df.selectExpr(f"{_join_key(quoted(feature))} AS _category"), "_category")
         for feature in outputs
