@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,9 @@ SETTINGS = COMPILABLE_METHODS | {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many open blocks rely on each session's defaulted setting.
+_holders, _holders_lock = Counter(), Lock()
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -34,12 +39,21 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
 
 @contextmanager
 def defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, apply those of ``settings`` that the session's owner has not chosen a value for."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
+    """For the length of a block, apply those of ``settings`` that the session's owner has not chosen a value for.
+
+    Where the blocks of several threads overlap, a setting stays until the last of them ends.
+    """
+    with _holders_lock:
+        held = [name for name in settings if _holders[spark, name] or spark.conf.get(name, None) is None]
+        for name in held:
+            spark.conf.set(name, settings[name])
+            _holders[spark, name] += 1
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        with _holders_lock:
+            for name in held:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)

@@ -1,6 +1,7 @@
 """How the work is spread over a cluster: plan shapes, hot keys, shared storage and cancellation."""
 
 import time
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -78,6 +79,16 @@ def test_defaults_neither_override_a_choice_nor_outlast_their_block(spark):
     assert spark.conf.get(open_setting, None) is None
 
 
+def test_a_default_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    setting = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as first:
+        first.enter_context(defaulting_to(spark, {setting: "5"}))
+        with defaulting_to(spark, {setting: "5"}):
+            first.close()
+            assert spark.conf.get(setting) == "5"
+    assert spark.conf.get(setting, None) is None
+
+
 def test_parallel_results_keep_their_order(spark):
     assert in_parallel(spark, lambda size: spark.range(size).count(), [5, 3, 4], limit=2) == [5, 3, 4]
 
