@@ -13,12 +13,14 @@ def read_days(spark: SparkSession, path: str, key: str = "row_id") -> DataFrame:
     """Raw patient-days from a Parquet table, a CSV file, or a folder of CSV files that share one header.
 
     In CSV, unknown columns are read as numbers. Where it has no ``key`` column, ``entry_id`` serves as the key,
-    and failing that the rows are numbered in the order of their files.
+    and failing that the rows are numbered in the order of their files. A large file is split over many tasks,
+    unless a quoted field holds a line break; then only a reader that starts at the top can tell records apart.
     """
     if not Location(spark, path).count("*.csv"):
         return spark.read.parquet(path)
 
-    texts = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
+    open_quotes = spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""")
+    texts = spark.read.csv(path, header=True, multiLine=not open_quotes.isEmpty(), escape='"', enforceSchema=False)
     types = {name: RAW_COLUMNS.get(name, "double") for name in texts.columns if name not in (key, "entry_id")}
     if key not in texts.columns:
         texts = texts.withColumnRenamed("entry_id", key) if "entry_id" in texts.columns else _numbered(texts, key)
@@ -26,6 +28,6 @@ def read_days(spark: SparkSession, path: str, key: str = "row_id") -> DataFrame:
 
 
 def _numbered(texts: DataFrame, key: str) -> DataFrame:
-    placed = texts.selectExpr("*", "struct(_metadata.file_name, monotonically_increasing_id()) AS _place")
+    placed = texts.selectExpr("*", "struct(_metadata.file_path, monotonically_increasing_id()) AS _place")
     in_order = placed.orderBy("_place").drop("_place")
     return materialize(in_order.selectExpr(f"monotonically_increasing_id() AS {quoted(key)}", "*"))

@@ -45,6 +45,16 @@ def scanned(spark, folder, *names):
     return [tuple(row) for row in typed.orderBy("file", "record_no").select(*names).collect()]
 
 
+def test_files_of_the_same_name_in_different_subfolders_stay_apart(spark, tmp_path):
+    for clinic, content in (("a", "age,gender\n50,0\n"), ("b", "gender,age\n1,61\n")):
+        (tmp_path / f"clinic={clinic}").mkdir()
+        (tmp_path / f"clinic={clinic}" / "export.csv").write_text(content)
+    expected = [("clinic=a/export.csv", 1, 50, 0), ("clinic=b/export.csv", 1, 61, 1)]
+    for folder in (str(tmp_path), f"{tmp_path}/*/*.csv"):
+        assert scanned(spark, folder, "file", "record_no", "age", "gender") == expected
+    assert scanned(spark, f"{tmp_path}/clinic=a/export.csv", "file", "age") == [("export.csv", 50)]
+
+
 def test_each_file_is_read_by_its_own_header(spark, folder_of):
     folder = folder_of(
         a="\ufeffage,occupation\r\n\r\n61,Carer\r\n",
