@@ -26,22 +26,21 @@ def read_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The entries that were set aside, each with its ``reason``."""
-    return read_or_empty(spark, f"{folder}/quarantine", f"{DIARY_SCHEMA}, reason string")
+    """The entries that were set aside, each with its ``reason``, and once however often it was delivered."""
+    return read_or_empty(spark, f"{folder}/quarantine", f"{DIARY_SCHEMA}, reason string").dropDuplicates(["entry_id"])
 
 
 def merge_entries(entries: DataFrame, patients: DataFrame, folder: str) -> None:
     """Merge one batch. A correction replaces the earlier entry whole, and an older entry changes nothing.
 
-    Entries without a date or a registered patient go to the quarantine, once each. Merging a batch again is
+    Entries without a date or a registered patient are appended to the quarantine. Merging a batch again is
     harmless, so a merge that stopped midway is simply repeated.
     """
     spark = entries.sparkSession
     with cached(with_profiles(entries, patients).selectExpr("*", f"{REJECTION_REASON} AS reason")) as rows:
         _table(spark, folder).merge(derive_features(rows.where("reason IS NULL")))
         rejected = rows.where("reason IS NOT NULL").select(*entries.columns, "reason")
-        unseen = rejected.join(read_quarantine(spark, folder), "entry_id", "left_anti")
-        unseen.write.mode("append").parquet(f"{folder}/quarantine")
+        rejected.write.mode("append").parquet(f"{folder}/quarantine")
 
 
 def by_arrival(entries: DataFrame, batches: int) -> Iterator[DataFrame]:

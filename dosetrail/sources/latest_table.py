@@ -1,17 +1,20 @@
 """Upserts on plain Parquet, for clusters without a table format that has MERGE."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dosetrail.operators.joins import latest_per_key
 from dosetrail.sources.folders import Location
 from dosetrail.sources.tables import read_or_empty
 
 WEEK = "week"
+MAX_APPENDS = 32
 
 
 def replace_weeks(df: DataFrame, path: str) -> None:
@@ -23,9 +26,10 @@ def replace_weeks(df: DataFrame, path: str) -> None:
 class LatestTable:
     """Keeps, for each ``key``, the row that is greatest in ``version``. There must be one writer at a time.
 
-    Rows lie in ``<path>/rows``, partitioned by the week of the key column ``day``, and a merge rewrites only the
-    weeks that it touches. Replacing a partition is not atomic, so the new weeks are first written in full to
-    ``<path>/staged``. If a merge stops after that, the next one completes it before doing its own work.
+    Rows lie in ``<path>/rows``, partitioned by the week of the key column ``day``. A merge only appends its batch, and
+    reading picks each key's latest row. A week that has had over ``MAX_APPENDS`` appends is compacted. Replacing a
+    partition is not atomic, so the compacted weeks are first written in full to ``<path>/staged``. If a merge stops
+    after that, the next one completes it before doing its own work.
     """
 
     spark: SparkSession
@@ -36,9 +40,10 @@ class LatestTable:
     day: str
 
     def read(self, weeks: Sequence[date] | None = None) -> DataFrame:
-        """The stored rows with their ``week``: all of them, or those of some weeks."""
+        """The current rows with their ``week``: all of them, or those of some weeks."""
         rows = read_or_empty(self.spark, f"{self.path}/rows", f"{self.schema}, {WEEK} date")
-        return rows if weeks is None else rows.where(F.col(WEEK).isin(list(weeks)))
+        rows = rows if weeks is None else rows.where(F.col(WEEK).isin(list(weeks)))
+        return latest_per_key(rows, (WEEK, *self.key), self.version)
 
     def merge(self, batch: DataFrame) -> list[date]:
         """Insert new keys and update those that ``batch`` has a later row for. Returns the weeks touched."""
@@ -50,14 +55,20 @@ class LatestTable:
         incoming = batch.selectExpr("*", f"trunc({self.day}, 'week') AS {WEEK}")
         weeks = [row[WEEK] for row in incoming.select(WEEK).distinct().collect()]
         if weeks:
-            stored = self.read(weeks)
-            merged = latest_per_key(stored.union(incoming.select(stored.columns)), self.key, self.version)
+            latest = latest_per_key(incoming.select(*StructType.fromDDL(self.schema).names, WEEK), self.key, self.version)
+            latest.hint("rebalance", WEEK).write.mode("append").partitionBy(WEEK).parquet(f"{self.path}/rows")
+        if crowded := [week for week in weeks if self._appends(week) > MAX_APPENDS]:
             with staging.new_subfolder() as staged:
-                merged.hint("rebalance", WEEK).write.parquet(str(staged))
+                self.read(crowded).hint("rebalance", WEEK).write.parquet(str(staged))
                 (staged / "_READY").touch()
                 self._publish(staged)
         return weeks
 
+    def _appends(self, week: date) -> int:
+        """How many writes a week's files come from. Spark puts the id of a write into the name of each of its files."""
+        files = self.spark.read.schema(self.schema).parquet(f"{self.path}/rows/{WEEK}={week}").inputFiles()
+        return len({re.search(r"part-\d+-(.{36})[^/]*$", name)[1] for name in files})
+
     def _publish(self, staged: Location) -> None:
         rows = self.spark.read.schema(f"{self.schema}, {WEEK} date").parquet(str(staged))
         replace_weeks(rows, f"{self.path}/rows")
