@@ -20,6 +20,7 @@ from dosetrail.plans.feature_table import merge_entries
 from dosetrail.plans.resumable_search import continue_search
 from dosetrail.plans.retraining import retrain
 from dosetrail.plans.training import SERVED_FAMILY, compare_and_save, train_and_save
+from dosetrail.plans.upload_training import train_from_table, train_layouts
 from dosetrail.queries import evaluation, features, files, preprocessing, reports, scoring, streams, training
 from dosetrail.session import get_session
 from dosetrail.sources.days import read_days
@@ -84,6 +85,17 @@ def train(spark: SparkSession, days: str, model: str, family: str) -> None:
     train_and_save(derive_features(read_days(spark, days), training=True), model, family)
 
 
+def train_table(spark: SparkSession, table: str, model: str, family: str, settings: SearchSettings) -> None:
+    """Tune one family on the feature table that load-uploads stored, and save it."""
+    if not train_from_table(spark, table, model, family, settings):
+        raise SystemExit(f"Nothing was saved: {table} does not hold both classes")
+
+
+def train_by_layout(spark: SparkSession, folder: str, output: str) -> None:
+    """Fit and save one logistic model for each set of columns in a folder of CSV uploads."""
+    train_layouts(spark, folder, output)
+
+
 def search(
     spark: SparkSession, days: str, output: str, family: str, settings: SearchSettings, max_fits: int | None
 ) -> DataFrame:
@@ -154,6 +166,8 @@ COMMANDS = (
     watch,
     merge_diary,
     train,
+    train_table,
+    train_by_layout,
     search,
     compare,
     evaluate,

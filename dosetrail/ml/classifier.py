@@ -1,6 +1,7 @@
 """A trained classifier together with the preprocessing that it was trained behind."""
 
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model, PipelineModel
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 
 from dosetrail.functions.labels import flag
 from dosetrail.functions.sql import quoted, with_expressions
-from dosetrail.ml.families import Family
+from dosetrail.ml.families import Family, TreeLimits
+from dosetrail.ml.imputers import NeighborImputerModel
 from dosetrail.ml.preprocessing import Preprocessor, slot_catalog
+from dosetrail.ml.trees.ensemble import TreeEnsemble, probabilities
 from dosetrail.operators.features import labelled
+from dosetrail.operators.splits import shuffle_order
 from dosetrail.schema import TARGET
 from dosetrail.sources.folders import Location
 from dosetrail.workspace import materialize, small_table
@@ -22,15 +26,40 @@ TOP_FEATURES = 10
 # A learner makes hundreds of passes, so a task must be large enough to be worth launching that often.
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 500_000
+TASKS_BEFORE_GROWING = 64
 
 # Tells the learners that there are two classes, which they would otherwise scan the labels for.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+_PREDICTION = {"prediction": flag("probability > 0.5")}
+_PUBLISHED = "_PUBLISHED"
+
 
 def apply_model(model: Model, matrix: DataFrame) -> DataFrame:
     """Replace ``features`` by the ``probability`` of class 1 and the ``prediction``, 1 where it exceeds 0.5."""
-    chances = model.transform(matrix).withColumn("probability", vector_to_array("probability")[1])
-    return with_expressions(chances.drop("features", "rawPrediction"), {"prediction": flag("probability > 0.5")})
+    chances = model.transform(matrix)
+    if not isinstance(model, TreeEnsemble):
+        chances = chances.withColumn("probability", vector_to_array("probability")[1])
+    return with_expressions(chances.drop("features", "rawPrediction"), _PREDICTION)
+
+
+def apply_models(models: Sequence[Model], matrix: DataFrame) -> DataFrame:
+    """The same for the models of one fit, in a single pass: a row for each, with its ``place`` in the list."""
+    if len(models) == 1:
+        return apply_model(models[0], matrix).withColumn("place", F.lit(0))
+    chances = matrix.select("*", F.posexplode(probabilities(models)).alias("place", "probability"))
+    return with_expressions(chances.drop("features"), _PREDICTION)
+
+
+def published_version(folder: Location) -> Location | None:
+    """The latest complete save in a model's folder."""
+    versions = (folder / f"version={number}" for number in range(_last_version(folder), 0, -1))
+    return next((version for version in versions if (version / _PUBLISHED).exists()), None)
+
+
+def _last_version(folder: Location) -> int:
+    names = (str(entry).rpartition("/")[2] for entry in folder.children())
+    return max((int(name.removeprefix("version=")) for name in names if name.startswith("version=")), default=0)
 
 
 @dataclass(frozen=True)
@@ -44,11 +73,28 @@ class Classifier:
         """Add ``probability`` and ``prediction``. The feature columns are left in their preprocessed form."""
         return apply_model(self.model, self.preprocessing.transform(features))
 
+    def predict_with_fills(self, features: DataFrame) -> DataFrame:
+        """Also add the struct ``filled`` of the numbers before scaling, and how many were missing as ``n_filled``."""
+        imputer, *later = self.preprocessing.stages
+        if not isinstance(imputer, NeighborImputerModel):
+            raise ValueError("This model does not fill numbers from neighbours")
+        names = list(map(quoted, imputer.columns))
+        gaps = with_expressions(features, {"n_filled": f"{len(names)} - size(array_compact(array({', '.join(names)})))"})
+        filled = with_expressions(imputer.transform(gaps), {"filled": f"struct({', '.join(names)})"})
+        return apply_model(self.model, PipelineModel(later).transform(filled))
+
     def save(self, path: str) -> None:
-        """Store the model with its donors, scales and vocabularies, in place of an earlier one."""
+        """Store the model with its donors, scales and vocabularies as the one that ``path`` serves from now on.
+
+        Each save is a new version that counts only once it is complete. Earlier versions are left untouched, so a
+        failed save loses nothing, and a job that has loaded one of them keeps working.
+        """
         writer = PipelineModel([*self.preprocessing.stages, self.model]).write()
-        Location(writer.sparkSession, path).require_replaceable("metadata,stages")
-        writer.overwrite().save(path)
+        folder = Location(writer.sparkSession, path)
+        folder.require_replaceable("version=*,metadata,stages")
+        version = folder / f"version={_last_version(folder) + 1}"
+        writer.save(str(version))
+        (version / _PUBLISHED).touch()
 
     @classmethod
     def load(cls, path: str) -> "Classifier":
@@ -57,7 +103,7 @@ class Classifier:
 
     def top_features(self, spark: SparkSession, count: int = TOP_FEATURES) -> DataFrame:
         """The slots with the largest share of the impurity reduction. A model without trees gives no rows."""
-        shares = self.model.featureImportances.toArray() if hasattr(type(self.model), "featureImportances") else []
+        shares = self.model.importances if isinstance(self.model, TreeEnsemble) else []
         slots = sorted(range(len(shares)), key=lambda slot: -shares[slot])[:count]
         ranked = [(rank, slot, float(shares[slot])) for rank, slot in enumerate(slots, 1)]
         top = small_table(spark, ranked, "rank int, slot int, importance double")
@@ -84,9 +130,10 @@ class PreparedRows:
     ) -> "PreparedRows":
         """Fit on the labelled rows of ``training``, and transform them and all of ``held_out``.
 
-        Training rows are laid out by their key, so that a seeded learner draws the same samples in every run.
+        A learner samples by ``draw``, a seeded hash of the key, and the layout follows from the number of rows
+        alone. So the same rows give the same model on any cluster.
         """
-        columns = [quoted(name) for name in (key, target, *preprocessor.roles.names)]
+        columns = [quoted(name) for name in (key, target, *preprocessor.inputs)]
         rows = labelled(training, target).selectExpr(*columns, "true AS _training")
         size = rows.count()
         if not size:
@@ -95,20 +142,23 @@ class PreparedRows:
             rows = rows.union(held_out.selectExpr(*columns, "false AS _training"))
         preprocessing, matrix = preprocessor.fit_transform(rows, "_training")
 
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(math.ceil(size / MIN_ROWS_PER_TASK), cores), math.ceil(size / MAX_ROWS_PER_TASK))
+        tasks = max(min(math.ceil(size / MIN_ROWS_PER_TASK), TASKS_BEFORE_GROWING), math.ceil(size / MAX_ROWS_PER_TASK))
         label = F.expr(f"double({quoted(target)})").alias("label", metadata=_TWO_CLASSES)
         laid_out = matrix.where("_training").repartition(tasks, key).sortWithinPartitions(key)
         others = matrix.where("NOT _training").select(key, target, "features")
         return cls(
             preprocessing,
-            materialize(laid_out.select(label, "features")),
+            materialize(laid_out.select(label, "features", F.expr(shuffle_order(key)).alias("draw"))),
             size,
             others if held_out is None else materialize(others),
         )
 
-    def fit(self, family: Family, **parameters) -> Classifier:
-        return Classifier(self.preprocessing, family.learner(self.size, **parameters).fit(self.training))
+    def fit(self, family: Family, limits: TreeLimits = TreeLimits(), **parameters) -> Classifier:
+        """Fit one candidate. Parameters that are not given have their untuned values."""
+        return Classifier(self.preprocessing, *self.fit_all(family, [{**family.untuned, **parameters}], limits))
+
+    def fit_all(self, family: Family, candidates: Sequence[Mapping], limits: TreeLimits = TreeLimits()) -> list[Model]:
+        return family.learner(self.training, self.size, candidates, limits)
 
     def predict_held_out(self, classifier: Classifier) -> DataFrame:
         """The key, target, ``probability`` and ``prediction`` of every held-out row."""

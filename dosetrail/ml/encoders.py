@@ -6,11 +6,10 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosetrail.functions.sql import mapped, quoted
+from dosetrail.functions.sql import literals, mapped, quoted
 from dosetrail.ml.stage import FittedStage, Stage
 from dosetrail.operators.lookup import INLINE_LIMIT, Entries, inline_if_small, look_up
 from dosetrail.operators.profiling import melt
@@ -85,7 +84,7 @@ class CategoryEncoder(Stage):
 
 @dataclass(eq=False)
 class MatrixAssembler(FittedStage):
-    """Adds the vector ``features``: the numbers, then each encoded category's indicators, then the flags.
+    """Adds the vector ``features``: the numbers, each encoded category's indicators, the flags, then the remainder.
 
     A missing number becomes NaN.
     """
@@ -93,6 +92,7 @@ class MatrixAssembler(FittedStage):
     numeric: Sequence[str]
     widths: dict[str, int]
     binary: Sequence[str]
+    remainder: Sequence[str] = ()
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         widths = {name: width for name, width in self.widths.items() if width}
@@ -107,7 +107,7 @@ class MatrixAssembler(FittedStage):
             ]
             dataset = dataset.select("*", *marked)
             dataset = OneHotEncoder(inputCols=places, outputCols=indicators).fit(dataset).transform(dataset)
-        blocks = [*self.numeric, *indicators, *self.binary]
+        blocks = [*self.numeric, *indicators, *self.binary, *self.remainder]
         assembler = VectorAssembler(inputCols=blocks, outputCol="features", handleInvalid="keep")
         return assembler.transform(dataset).drop(*places, *indicators)
 
@@ -116,6 +116,8 @@ class MatrixAssembler(FittedStage):
         *starts, end = accumulate(self.widths.values(), initial=len(self.numeric))
         plain = [(slot, f"num__{name}", name, "numeric") for slot, name in enumerate(self.numeric)]
         plain += [(slot, f"binary__{name}", name, "binary") for slot, name in enumerate(self.binary, end)]
+        rest = enumerate(self.remainder, end + len(self.binary))
+        plain += [(slot, f"remainder__{name}", name, "remainder") for slot, name in rest]
         indicators = vocabulary.selectExpr(
             f"{mapped('feature', dict(zip(self.widths, starts)))} + value",
             f"concat('cat__', feature, '_', coalesce(category, '{NULL_CATEGORY_NAME}'))",
@@ -127,7 +129,12 @@ class MatrixAssembler(FittedStage):
 
     def cells(self, matrix: DataFrame, key: str) -> DataFrame:
         """The matrix as ``key``, ``slot`` and ``value``, without the indicators that are 0. NaN shows as null."""
-        first, last = len(self.numeric), len(self.numeric) + sum(self.widths.values()) - 1
-        cells = matrix.select(key, F.posexplode(vector_to_array("features")).alias("slot", "value"))
-        listed = cells.where(f"value != 0 OR slot NOT BETWEEN {first} AND {last}")
-        return listed.selectExpr(key, "slot", "nanvl(value, NULL) AS value")
+        end = len(self.numeric) + sum(self.widths.values())
+        plain = [*range(len(self.numeric)), *range(end, end + len(self.binary) + len(self.remainder))]
+        # A sparse vector lists only its values other than 0, so its width costs nothing here.
+        stored = matrix.select(key, F.unwrap_udt("features").alias("vector")).selectExpr(
+            key, "vector.values", "coalesce(vector.indices, sequence(0, size(vector.values) - 1)) AS indices"
+        )
+        slots = f"array_union(array({literals(plain)}), filter(indices, (slot, at) -> values[at] != 0))"
+        value = "coalesce(get(values, int(array_position(indices, slot)) - 1), 0D)"
+        return stored.selectExpr(key, f"inline(transform({slots}, slot -> (slot AS slot, nanvl({value}, NULL) AS value)))")

@@ -1,6 +1,6 @@
-"""The five model families, their default grids, and how their parameters map to Spark ML's learners.
+"""The five model families, their learners and their default grids.
 
-The three boosted families are presets of the one gradient-boosting learner that Spark ML has.
+The three boosted families are presets of one gradient-boosting learner.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -8,59 +8,66 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import product
 
-from pyspark import SparkContext
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml import Model
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import DataFrame
 
-from dosetrail.operators.splits import SEED
+from dosetrail.ml.trees.boosting import fit_boosted
+from dosetrail.ml.trees.forest import fit_forests
 
 Grid = Mapping[str, Sequence]
 
-# Spark ML grows no tree deeper than this, so it stands in for an unlimited depth.
-DEEPEST = 30
-
 # Stop only when the objective has settled in nearly all its digits. Any sooner, and the order in which tasks
 # happen to finish would show in the predictions.
 CONVERGED = 1e-12
 
 
-def logistic_regression(rows: int, c: float = 1.0) -> Estimator:
+@dataclass(frozen=True)
+class TreeLimits:
+    """What bounds the memory of the tree learners.
+
+    A slot is cut into at most ``max_bins`` bins. A forest's tree is grown from a repeatable sample of about
+    ``forest_rows`` labelled rows if there are more, and different trees get different samples. Boosting always uses
+    all rows; a task holds at most ``block_cells`` of their values, which changes its plan but not its result.
+    """
+
+    max_bins: int = 256
+    forest_rows: int = 100_000
+    block_cells: int = 20_000_000
+
+
+def logistic_regression(training: DataFrame, size: int, candidates: Sequence[Mapping], _: TreeLimits) -> list[Model]:
     """Minimizes half the squared weights plus ``c`` times the summed log loss. The intercept is free."""
-    return LogisticRegression(regParam=1 / (c * rows), standardization=False, tol=CONVERGED, maxIter=5000)
+    learner = partial(LogisticRegression, standardization=False, tol=CONVERGED, maxIter=5000)
+    return [learner(regParam=1 / (each["c"] * size)).fit(training) for each in candidates]
 
 
-def random_forest(rows: int, max_depth: int | None = 10, trees: int = 100) -> Estimator:
+def random_forest(training: DataFrame, size: int, candidates: Sequence[Mapping], limits: TreeLimits) -> list[Model]:
     """Bootstrap samples, and the square root of the slots at each split."""
-    return RandomForestClassifier(
-        numTrees=trees,
-        maxDepth=DEEPEST if max_depth is None else min(max_depth, DEEPEST),
-        featureSubsetStrategy="sqrt",
-        seed=SEED,
-        # Without this, the whole unfinished forest is sent to every task at every level.
-        cacheNodeIds=True,
-    )
+    return fit_forests(training, size, candidates, limits.max_bins, limits.forest_rows)
 
 
 def boosted_trees(
-    rows: int, learning_rate: float = 0.1, max_depth: int = 3, rounds: int = 50, **preset
-) -> Estimator:
+    training: DataFrame, size: int, candidates: Sequence[Mapping], limits: TreeLimits, **preset
+) -> list[Model]:
     """Gradient boosting on the log loss."""
-    return GBTClassifier(stepSize=learning_rate, maxDepth=max_depth, maxIter=rounds, seed=SEED, **preset)
+    return fit_boosted(training, size, candidates, limits.max_bins, limits.block_cells, **preset)
 
 
 @dataclass(frozen=True)
 class Family:
-    """A learner with its default grid. ``size_parameter`` is the one that sets the number of trees, if any."""
+    """A learner with its default grid and its ``untuned`` candidate.
+
+    If it ``shares_work``, fitting several candidates together costs less than fitting them in turn. No more than
+    ``parallel_fits`` of its fits run at once, so that large models do not pile up.
+    """
 
     name: str
-    learner: Callable[..., Estimator]
+    learner: Callable[[DataFrame, int, Sequence[Mapping], TreeLimits], list[Model]]
     grid: Grid
-    size_parameter: str | None = None
+    untuned: Mapping
+    shares_work: bool = True
+    parallel_fits: int = 16
 
     def candidates(self, grid: Grid | None = None) -> dict[int, dict]:
         """The points of a grid, numbered from 1 with the last parameter varying fastest."""
@@ -70,17 +77,20 @@ class Family:
         return {number: dict(zip(grid, values)) for number, values in enumerate(product(*grid.values()), 1)}
 
 
-# The values that each boosted family is tuned over.
+# The values that the tree families are tuned over.
+FORESTS = {"max_depth": (None, 10, 20), "trees": (50, 100, 200)}
 RATES = {"learning_rate": (0.01, 0.1, 0.3)}
 DEPTHS = {"max_depth": (3, 5, 7)}
 ROUNDS = {"rounds": (50, 100, 200)}
 
+UNTUNED_BOOSTING = {"learning_rate": 0.1, "max_depth": 3, "rounds": 50}
+
 FAMILIES = (
-    Family("logistic_regression", logistic_regression, {"c": (0.1, 1.0, 10.0)}),
-    Family("random_forest", random_forest, {"max_depth": (None, 10, 20), "trees": (50, 100, 200)}, "trees"),
-    Family("boosted_plain", boosted_trees, RATES | DEPTHS | ROUNDS, "rounds"),
-    Family("boosted_min_leaf", partial(boosted_trees, minInstancesPerNode=20), RATES | DEPTHS | ROUNDS, "rounds"),
-    Family("boosted_subsampled", partial(boosted_trees, subsamplingRate=0.8), DEPTHS | ROUNDS | RATES, "rounds"),
+    Family("logistic_regression", logistic_regression, {"c": (0.1, 1.0, 10.0)}, {"c": 1.0}, shares_work=False),
+    Family("random_forest", random_forest, FORESTS, {"max_depth": 10, "trees": 100}, parallel_fits=2),
+    Family("boosted_plain", boosted_trees, RATES | DEPTHS | ROUNDS, UNTUNED_BOOSTING),
+    Family("boosted_min_leaf", partial(boosted_trees, min_leaf=20), RATES | DEPTHS | ROUNDS, UNTUNED_BOOSTING),
+    Family("boosted_subsampled", partial(boosted_trees, subsample=0.8), DEPTHS | ROUNDS | RATES, UNTUNED_BOOSTING),
 )
 FAMILY_NAMES = tuple(family.name for family in FAMILIES)
 
@@ -91,17 +101,3 @@ def family_named(name: str) -> Family:
     if name not in FAMILY_NAMES:
         raise ValueError(f"Unknown model family {name!r}; choose one of: {', '.join(FAMILY_NAMES)}")
     return FAMILIES[FAMILY_NAMES.index(name)]
-
-
-def first_trees(ensemble: Model, count: int) -> Model:
-    """The smaller forest or boosted model that consists of an ensemble's first ``count`` trees.
-
-    The Python API has no constructor that takes trees, so the JVM one is called.
-    """
-    models, whole = SparkContext.getOrCreate()._jvm.org.apache.spark.ml.classification, ensemble._java_obj
-    trees = whole.trees()[:count]
-    if isinstance(ensemble, GBTClassificationModel):
-        part = models.GBTClassificationModel(whole.uid(), trees, whole.treeWeights()[:count])
-    else:
-        part = models.RandomForestClassificationModel(whole.uid(), trees, whole.numFeatures(), whole.numClasses())
-    return type(ensemble)(part)

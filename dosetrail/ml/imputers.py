@@ -51,7 +51,7 @@ class NeighborImputerModel(FittedStage):
     """Fills numbers from the nearest training rows. Saving it stores those rows' numbers, which are patient data."""
 
     index: DonorIndex
-    slack: float
+    probes: int | None
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -59,15 +59,15 @@ class NeighborImputerModel(FittedStage):
         return tuple(self.index.means)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.index.fill_rows(dataset, self.slack)
+        return self.index.fill_rows(dataset, self.probes)
 
     def state(self) -> dict:
-        return vars(self.index) | {"regions": self.index.regions.to_dict(), "slack": self.slack}
+        return vars(self.index) | {"regions": self.index.regions.to_dict(), "probes": self.probes}
 
     @classmethod
     def from_state(cls, state: dict) -> "NeighborImputerModel":
-        slack = state.pop("slack")
-        return cls(DonorIndex(**state | {"regions": RegionMap.from_dict(state["regions"])}), slack)
+        probes = state.pop("probes")
+        return cls(DonorIndex(**state | {"regions": RegionMap.from_dict(state["regions"])}), probes)
 
 
 @dataclass(eq=False)
@@ -77,7 +77,7 @@ class NeighborImputer(Stage):
     columns: Sequence[str]
     key: str = "row_id"
     neighbors: int = NEIGHBORS
-    slack: float = 0.0
+    probes: int | None = None
 
     def _fit(self, dataset: DataFrame) -> NeighborImputerModel:
-        return NeighborImputerModel(DonorIndex.build(dataset, self.columns, self.key, self.neighbors), self.slack)
+        return NeighborImputerModel(DonorIndex.build(dataset, self.columns, self.key, self.neighbors), self.probes)

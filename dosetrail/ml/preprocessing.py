@@ -20,6 +20,11 @@ class Preprocessor(Stage):
 
     roles: FeatureRoles
 
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The columns that the vector is made from."""
+        return self.roles.names
+
     @abstractmethod
     def fit_transform(self, rows: DataFrame, training: str = "true") -> tuple[PipelineModel, DataFrame]:
         """Fit on the rows where the SQL condition ``training`` holds, and transform all rows."""
@@ -30,26 +35,37 @@ class Preprocessor(Stage):
 
 @dataclass(eq=False)
 class AdvancedPreprocessor(Preprocessor):
-    """Numbers are filled from neighbours and scaled robustly, categories encoded, and flags filled by mode."""
+    """Numbers are filled from neighbours and scaled robustly, categories encoded, and flags filled by mode.
+
+    Any role may be empty. The numbers in ``passthrough`` are appended as they are, and affect nothing else.
+    ``probes`` makes the neighbour search approximate; see ``DonorIndex.fill_cells``.
+    """
 
     roles: FeatureRoles
     key: str = "row_id"
-    slack: float = 0.0
+    probes: int | None = None
+    passthrough: tuple[str, ...] = ()
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        return self.roles.names + self.passthrough
 
     def fit_transform(self, rows: DataFrame, training: str = "true") -> tuple[PipelineModel, DataFrame]:
         """One neighbour search serves both the fit of the later stages and the returned matrix."""
-        imputer = NeighborImputer(self.roles.numeric, self.key, slack=self.slack).fit(rows.where(training))
+        imputer = NeighborImputer(self.roles.numeric, self.key, probes=self.probes).fit(rows.where(training))
         filled = materialize(imputer.transform(rows))
-        stages = [RobustScaler(imputer.columns), ModeImputer(self.roles.binary), *self._category_stages()]
+        # A flag that no training row has keeps its slot and counts as 0.
+        flags = [ModeImputer(self.roles.binary), ConstantImputer(dict.fromkeys(self.roles.binary, 0.0))]
+        stages = [RobustScaler(imputer.columns), *flags, *self._category_stages()]
         fitted = Pipeline(stages=stages).fit(filled.where(training))
-        assembler = MatrixAssembler(imputer.columns, fitted.stages[-1].widths, self.roles.binary)
+        assembler = MatrixAssembler(imputer.columns, fitted.stages[-1].widths, self.roles.binary, self.passthrough)
         return PipelineModel([imputer, *fitted.stages, assembler]), assembler.transform(fitted.transform(filled))
 
     def catalog(self, rows: DataFrame) -> DataFrame:
         """The slots that a fit on ``rows`` would give. They are known without filling or scaling anything."""
         encoder = Pipeline(stages=self._category_stages()).fit(rows).stages[-1]
         _, means = column_means(rows, self.roles.numeric)
-        assembler = MatrixAssembler(tuple(means), encoder.widths, self.roles.binary)
+        assembler = MatrixAssembler(tuple(means), encoder.widths, self.roles.binary, self.passthrough)
         return assembler.catalog(encoder.vocabulary(rows.sparkSession))
 
     def _category_stages(self) -> list:

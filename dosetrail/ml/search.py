@@ -1,25 +1,25 @@
 """Grid search by cross-validated F1.
 
 Spark ML's ``CrossValidator`` would refit the preprocessing for every candidate and report only averages. Here
-each fold is preprocessed once for all families, and candidates that differ only in their number of trees are
-read off a single fit of the largest.
+each fold is preprocessed once for all families, and all candidates of a tree family are fitted and scored together.
 """
 
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 from itertools import chain
+from threading import Semaphore
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dosetrail.functions.sql import mapped, quoted
 from dosetrail.functions.values import ratio_or_zero
-from dosetrail.ml.classifier import PreparedRows, apply_model
-from dosetrail.ml.families import PARAMETER_TYPES, Family, Grid, first_trees
+from dosetrail.ml.classifier import PreparedRows, apply_models
+from dosetrail.ml.families import PARAMETER_TYPES, Family, Grid, TreeLimits
 from dosetrail.ml.preprocessing import Preprocessor
 from dosetrail.operators.metrics import count_outcomes
+from dosetrail.operators.neighbors.index import PROBES
 from dosetrail.operators.splits import FOLDS, assign_folds
 from dosetrail.schema import TARGET
 from dosetrail.workspace import in_parallel, materialize, small_table
@@ -42,18 +42,27 @@ class FoldScore(NamedTuple):
 
 
 @dataclass(frozen=True)
-class SearchSettings:
-    """What to tune and how. ``grids`` replaces the default grid of the families that it names."""
+class SearchSettings(TreeLimits):
+    """What to tune and how. ``grids`` replaces the default grid of the families that it names.
+
+    Gaps are filled from nearly nearest rows, in ``probes`` regions besides a row's own; None asks for the nearest.
+    """
 
     key: str = "row_id"
     target: str = TARGET
     folds: int = FOLDS
     grids: Mapping[str, Grid] = field(default_factory=dict)
+    probes: int | None = PROBES
     parallel_fits: int = 16
 
     def candidates(self, family: Family) -> dict[int, dict]:
         return family.candidates(self.grids.get(family.name))
 
+    def describe(self, family: Family) -> list:
+        """All that a family's results depend on, apart from the rows."""
+        limits = [self.max_bins, self.forest_rows, self.probes]
+        return [family.name, self.key, self.target, self.folds, limits, self.candidates(family)]
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -63,21 +72,16 @@ class Fit:
     fold: int
     candidates: dict[int, dict]
 
-    def score(self, rows: PreparedRows, target: str) -> list[FoldScore]:
-        size = self.family.size_parameter
-        largest = max(self.candidates.values(), key=lambda parameters: parameters.get(size, 0))
-        fitted = rows.fit(self.family, **largest).model
-        pairs = [
-            apply_model(first_trees(fitted, parameters[size]) if size else fitted, rows.held_out).selectExpr(
-                f"{number} AS candidate", f"{quoted(target)} AS actual", "prediction AS predicted"
-            )
-            for number, parameters in self.candidates.items()
-        ]
-        outcomes = count_outcomes(reduce(DataFrame.union, pairs).groupBy("candidate")).collect()
-        counts = {row.candidate: (row.tp + row.fn, row.fp + row.tn, row.tp, row.fp) for row in outcomes}
+    def score(self, rows: PreparedRows, settings: SearchSettings) -> list[FoldScore]:
+        models = rows.fit_all(self.family, list(self.candidates.values()), settings)
+        pairs = apply_models(models, rows.held_out).selectExpr(
+            "place", f"{quoted(settings.target)} AS actual", "prediction AS predicted"
+        )
+        outcomes = count_outcomes(pairs.groupBy("place")).collect()
+        counts = {row.place: (row.tp + row.fn, row.fp + row.tn, row.tp, row.fp) for row in outcomes}
         return [
-            FoldScore(self.family.name, number, self.fold, *counts.get(number, (0, 0, 0, 0)))
-            for number in self.candidates
+            FoldScore(self.family.name, number, self.fold, *counts.get(place, (0, 0, 0, 0)))
+            for place, number in enumerate(self.candidates)
         ]
 
 
@@ -85,10 +89,10 @@ def needed_fits(family: Family, settings: SearchSettings, done: Collection[tuple
     """The fits that cover every ``(candidate, fold)`` that is not yet ``done``."""
     fits = {}
     for number, parameters in settings.candidates(family).items():
-        shape = tuple(value for name, value in parameters.items() if name != family.size_parameter)
+        group = None if family.shares_work else number
         for fold in range(settings.folds):
             if (number, fold) not in done:
-                fits.setdefault((shape, fold), Fit(family, fold, {})).candidates[number] = parameters
+                fits.setdefault((group, fold), Fit(family, fold, {})).candidates[number] = parameters
     return list(fits.values())
 
 
@@ -97,20 +101,22 @@ class CrossValidation:
 
     def __init__(self, features: DataFrame, preprocessor: Preprocessor, settings: SearchSettings):
         self.preprocessor, self.settings = preprocessor, settings
-        used = features.select(*map(quoted, (settings.key, settings.target, *preprocessor.roles.names)))
+        used = features.select(*map(quoted, (settings.key, settings.target, *preprocessor.inputs)))
         self.rows = materialize(assign_folds(used, settings.key, settings.target, settings.folds))
 
     def run(self, fits: Sequence[Fit], on_finish: Callable[[list[FoldScore]], None] | None = None) -> list[FoldScore]:
         """Run the fits, several at a time, and hand the scores of each to ``on_finish`` as soon as it is done."""
 
         def run_fit(fit: Fit) -> list[FoldScore]:
-            scores = fit.score(prepared[fit.fold], self.settings.target)
+            with turns[fit.family.name]:
+                scores = fit.score(prepared[fit.fold], self.settings)
             log.info("Scored %s candidates %s on fold %d", fit.family.name, list(fit.candidates), fit.fold)
             if on_finish:
                 on_finish(scores)
             return scores
 
         spark, folds = self.rows.sparkSession, sorted({fit.fold for fit in fits})
+        turns = {fit.family.name: Semaphore(fit.family.parallel_fits) for fit in fits}
         prepared = dict(zip(folds, in_parallel(spark, self._prepare, folds)))
         return list(chain.from_iterable(in_parallel(spark, run_fit, fits, self.settings.parallel_fits)))
 

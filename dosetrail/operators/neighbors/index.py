@@ -2,12 +2,14 @@
 
 Donors are assigned to spatial regions of bounded size. Each distinct incomplete row first visits its own
 region, which tells how far away its k-th neighbour is at most. It then visits only those other regions that
-come closer than that, and the nearest donors of all its visits are merged. The result is exact.
+come closer than that, and the nearest donors of all its visits are merged. The result is exact, unless the
+number of further visits is limited.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -21,10 +23,13 @@ from dosetrail.operators.neighbors.tasks import RegionMap
 from dosetrail.workspace import materialize, small_table
 
 NEIGHBORS = 5
+PROBES = 12
 
 # The search is heavy for its size in bytes, so its tasks are sized here and not by adaptive execution.
 DONORS_PER_TASK = 8_000
 
+BROADCAST_VISITS = 200_000
+
 
 @dataclass(frozen=True)
 class RegionSizes:
@@ -107,7 +112,7 @@ class DonorIndex:
         donors = materialize(sharded.mapInArrow(regions.place_donors, tasks.DONOR_SCHEMA))
         return cls(means, neighbors, region_rows, sizes.lane_visits(total), regions, donors)
 
-    def fill_rows(self, df: DataFrame, slack: float = 0.0) -> DataFrame:
+    def fill_rows(self, df: DataFrame, probes: int | None = None) -> DataFrame:
         """``df`` with the indexed columns as doubles, and each null replaced as ``fill_cells`` describes."""
         numbers = with_expressions(df, {name: f"double({quoted(name)})" for name in self.means})
         if not any(df.schema[name].nullable for name in self.means):
@@ -116,17 +121,17 @@ class DonorIndex:
             name: f"coalesce({quoted(name)}, try_element_at(_fills, {axis}L).value, {literal(mean)})"
             for axis, (name, mean) in enumerate(self.means.items())
         }
-        filled = with_expressions(self._incomplete_rows(numbers, slack), fills).drop("_fills", "_point")
+        filled = with_expressions(self._incomplete_rows(numbers, probes), fills).drop("_fills", "_point")
         return where_in_place(numbers, f"NOT ({_any('IS NULL', self.means)})").unionByName(filled)
 
-    def fill_cells(self, df: DataFrame, key: str, slack: float = 0.0) -> DataFrame:
+    def fill_cells(self, df: DataFrame, key: str, probes: int | None = None) -> DataFrame:
         """One row per null cell: ``key``, ``feature``, the sorted ``donor_ids`` and their mean ``value``.
 
         The donors are the nearest rows that have the feature and share a column with the row. If there is
-        none, the value is the training mean. With ``slack`` above 0 fewer regions are searched, and a donor may
-        be up to ``1 + slack`` times as far away as the one that it stands in for.
+        none, the value is the training mean. With ``probes``, a row that has found enough donors in its own region
+        looks for nearer ones in only that many others, however many regions there are.
         """
-        rows = self._incomplete_rows(df.select(key, *self.means), slack)
+        rows = self._incomplete_rows(df.select(key, *self.means), probes)
         gaps = rows.selectExpr(quoted(key), "_fills", "posexplode(_point) AS (axis, _value)").where("isnan(_value)")
         fill = "try_element_at(_fills, bigint(axis))"
         return gaps.selectExpr(
@@ -136,19 +141,19 @@ class DonorIndex:
             f"coalesce({fill}.value, array({literals(self.means.values())})[axis]) AS value",
         )
 
-    def _incomplete_rows(self, df: DataFrame, slack: float) -> DataFrame:
+    def _incomplete_rows(self, df: DataFrame, probes: int | None) -> DataFrame:
         """The rows with a gap, their ``_point``, and ``_fills``: a map from axis to donors and value."""
         points = where_in_place(df, _any("IS NULL", self.means)).selectExpr("*", f"{_point(self.means)} AS _point")
         rows = materialize(points.selectExpr("*", f"{_digest('_point')} AS _digest"))
         distinct = rows.selectExpr("_digest AS digest", "_point AS point").dropDuplicates(["digest"])
-        fills = self._fills(distinct, slack).toDF("_digest", "_fills")
+        fills = self._fills(distinct, probes).toDF("_digest", "_fills")
         return salted_join(rows, fills, "_digest", hot_keys(rows, "_digest"), "left").drop("_digest")
 
-    def _fills(self, points: DataFrame, slack: float) -> DataFrame:
+    def _fills(self, points: DataFrame, probes: int | None) -> DataFrame:
         regions = self.regions
         sharded = points.selectExpr("*", f"pmod(hash(digest), {regions.shards}) AS shard")
         at_home = materialize(self._search(sharded.mapInArrow(regions.visit_home, tasks.VISIT_SCHEMA)))
-        onward = at_home.drop("found").mapInArrow(lambda rows: regions.visit_others(rows, slack), tasks.VISIT_SCHEMA)
+        onward = at_home.drop("found").mapInArrow(lambda rows: regions.visit_others(rows, probes), tasks.VISIT_SCHEMA)
         found = at_home.union(self._search(onward)).selectExpr("digest", "inline(found)").repartition("digest")
 
         nearest = first_per_group(found, ["digest", "axis"], "distance, donor_id", self.neighbors, "place")
@@ -184,6 +189,30 @@ class DonorIndex:
         )
 
 
+class ResidentIndex(DonorIndex):
+    """An index for many small searches, such as a stream's. Its donors are stored by region and stay where they are.
+
+    Up to ``BROADCAST_VISITS`` visits are sent to them. Only a larger search is worth shuffling the donors for.
+    """
+
+    @classmethod
+    def of(cls, index: DonorIndex) -> "ResidentIndex":
+        regions = int(index.regions.first_region.max()) + index.regions.shards
+        partitions = min(math.ceil(regions * index.region_rows / DONORS_PER_TASK), regions)
+        # A donor without any number is never chosen, but it lets an otherwise empty region answer its visits.
+        blank = f"CAST(array_repeat(double('nan'), {len(index.means)}) AS array<double>)"
+        donors = index.donors.union(index.donors.sparkSession.range(regions).selectExpr("0L", blank, "id"))
+        by_region = donors.repartitionById(partitions, F.expr("int(region)")).sortWithinPartitions("region")
+        return cls(**vars(index) | {"donors": materialize(by_region)})
+
+    def _search(self, visits: DataFrame) -> DataFrame:
+        few = visits.limit(BROADCAST_VISITS + 1).toArrow()
+        if len(few) > BROADCAST_VISITS:
+            return super()._search(visits)
+        search = partial(tasks.search_in_place, visits=few.sort_by("region"), k=self.neighbors)
+        return self.donors.mapInArrow(search, tasks.FOUND_SCHEMA)
+
+
 def _without_spare_copies(rows: DataFrame, frequent: list[int], neighbors: int) -> DataFrame:
     """Thin out the points whose hash is ``frequent`` in the sample, so that their copies cannot swell a region.
 

@@ -6,6 +6,7 @@ coordinate in turn, the distance beyond which a donor is of no more interest.
 
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -71,17 +72,24 @@ class RegionMap:
                 {"digest": batch["digest"], "point": batch["point"], "region": regions, "radii": radii}
             )
 
-    def visit_others(self, batches: Batches, slack: float) -> Batches:
-        """Send each point on to every other region that comes closer than its radius, shrunk by ``slack``."""
+    def visit_others(self, batches: Batches, probes: int | None) -> Batches:
+        """Send each point on to the other regions that come closer than its radius: all, or the ``probes`` closest."""
         span = self.first_region.max() + 1
         step = ROUTES_PER_STEP // (len(self.first_region) * self.shards) + 1
         for batch in batches:
             for visits in _slices(batch, step):
                 points, radii = _points_and_radii(visits)
                 with np.errstate(all="ignore"):
-                    reach = radii.max(axis=1) * unscaling(points) / (1 + slack) ** 2
-                    who, leaves, _ = self.tree.leaves_within(points, reach)
-                who, firsts = np.divmod(np.unique(who * span + self.first_region[leaves]), span)
+                    reach = radii.max(axis=1) * unscaling(points)
+                    who, leaves, gaps = self.tree.leaves_within(points, reach)
+                by_gap = np.argsort(gaps, kind="stable")
+                routes, closeness = np.unique((who * span + self.first_region[leaves])[by_gap], return_index=True)
+                who, firsts = np.divmod(routes[np.lexsort((closeness, routes // span))], span)
+                if probes is not None:
+                    home = visits["region"].to_numpy()[who] // self.shards == firsts // self.shards
+                    earlier = np.cumsum(~home) - ~home
+                    kept = home | np.isinf(reach[who]) | (earlier - earlier[np.searchsorted(who, who)] < probes)
+                    who, firsts = who[kept], firsts[kept]
                 who, regions = who.repeat(self.shards), (firsts[:, None] + np.arange(self.shards)).ravel()
                 away = regions != visits["region"].to_numpy()[who]
                 yield visits.take(who[away]).set_column(2, "region", pa.array(regions[away]))
@@ -109,6 +117,20 @@ def search_region(visits: pa.Table, donors: pa.Table, k: int) -> pa.Table:
     return pa.Table.from_batches(answered)
 
 
+def search_in_place(donors: Batches, visits: pa.Table, k: int) -> Batches:
+    """Answer the visits to each region whose donors pass by. Both are sorted by region."""
+    wanted = visits["region"].to_numpy()
+    pieces = (
+        batch.slice(first, size)
+        for batch in donors
+        for _, first, size in zip(*np.unique(batch["region"], return_index=True, return_counts=True))
+    )
+    for region, own in groupby(pieces, lambda piece: piece["region"][0].as_py()):
+        first, last = np.searchsorted(wanted, [region, region + 1])
+        if first < last:
+            yield from search_region(visits[first:last], pa.Table.from_batches(own), k).to_batches()
+
+
 def matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The ``point`` column as a matrix with one row per point."""
     points = rows["point"].combine_chunks() if isinstance(rows, pa.Table) else rows["point"]

@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dosetrail.functions.sql import quoted
 from dosetrail.ml.classifier import Classifier, PreparedRows
 from dosetrail.ml.families import FAMILY_NAMES, Family, family_named
 from dosetrail.ml.preprocessing import AdvancedPreprocessor, Preprocessor, slot_catalog
@@ -30,8 +31,11 @@ from dosetrail.workspace import in_parallel, materialize, side_by_side, small_ta
 
 log = logging.getLogger(__name__)
 
+LOGISTIC = "logistic_regression"
 SERVED_FAMILY = "boosted_subsampled"
 
+WEIGHT_SCHEMA = "c double, slot int, feature string, weight double, n_train bigint, objective double"
+
 
 @dataclass(frozen=True)
 class TunedModel:
@@ -53,13 +57,13 @@ def default_preprocessor(
     if unknown:
         raise ValueError(f"Cannot exclude features that the input lacks: {', '.join(sorted(unknown))}")
     roles = FeatureRoles.of(features.columns, settings.target, (settings.key, *exclude))
-    return AdvancedPreprocessor(roles, settings.key)
+    return AdvancedPreprocessor(roles, settings.key, settings.probes)
 
 
 def train_and_save(features: DataFrame, path: str, name: str = SERVED_FAMILY, **parameters) -> Classifier:
-    """Fit one family without tuning, and save it with its preprocessing in place of an earlier model."""
-    family = family_named(name)
-    classifier = PreparedRows.of(default_preprocessor(features), features).fit(family, **parameters)
+    """Fit one family without tuning, and save it in place of an earlier model. It fills gaps exactly."""
+    family, preprocessor = family_named(name), default_preprocessor(features, SearchSettings(probes=None))
+    classifier = PreparedRows.of(preprocessor, features).fit(family, **parameters)
     classifier.save(path)
     return classifier
 
@@ -99,7 +103,7 @@ def tune_models(
         candidates, winner = settings.candidates(family), winners[family.name]
         parameters = candidates[winner.candidate]
         log.info("Chose %s for %s, with a mean F1 of %.4f", parameters, family.name, winner.mean_f1)
-        classifier = rows.fit(family, **parameters)
+        classifier = rows.fit(family, settings, **parameters)
         return TunedModel(family.name, len(candidates), winner.candidate, parameters, winner.mean_f1, classifier)
 
     return in_parallel(spark, refit, families), rows
@@ -161,21 +165,28 @@ def logistic_weights(training: DataFrame, preprocessor: Preprocessor, strengths:
     ``objective`` is the minimized expression at those weights. Without both classes there are no rows.
     """
     spark = training.sparkSession
-    schema = "c double, slot int, weight double, n_train bigint, objective double"
-    names = small_table(spark, [(-1, "intercept")], "slot int, feature string")
-    weights = []
-    if labelled(training).select(TARGET).distinct().count() == 2:
-        rows = PreparedRows.of(preprocessor, training)
-        names = names.union(slot_catalog(spark, rows.preprocessing).select("slot", "feature"))
-        weights = [row for fit in in_parallel(spark, lambda c: _converge(rows, c), strengths) for row in fit]
-    named = small_table(spark, weights, schema).join(names, "slot")
-    return named.select("c", "slot", "feature", "weight", "n_train", "objective")
+    if not has_both_classes(training):
+        return small_table(spark, [], WEIGHT_SCHEMA)
+    rows = PreparedRows.of(preprocessor, training)
+    tables = in_parallel(spark, lambda c: weight_table(rows, rows.fit(family_named(LOGISTIC), c=c), c), strengths)
+    return reduce(DataFrame.union, tables)
 
 
-def _converge(rows: PreparedRows, c: float) -> list[tuple]:
-    model = rows.fit(family_named("logistic_regression"), c=c).model
+def has_both_classes(rows: DataFrame, target: str = TARGET) -> bool:
+    """Whether both outcomes occur. The search for each stops at its first row."""
+    return not any(rows.where(f"{quoted(target)} = {code}").isEmpty() for code in (0, 1))
+
+
+def weight_table(rows: PreparedRows, classifier: Classifier, c: float) -> DataFrame:
+    """The named weights of a logistic model that was fitted on ``rows`` at the strength ``c``, and its objective."""
+    model = classifier.model
     margins = model.transform(rows.training).select("label", vector_to_array("rawPrediction")[1].alias("margin"))
     loss = margins.selectExpr("sum(log1p(exp(-abs(margin))) + greatest(margin, 0) - label * margin)").first()[0]
     objective = float(model.coefficients.norm(2)) ** 2 / 2 + c * loss
     weights = [model.intercept, *model.coefficients.toArray().tolist()]
-    return [(c, slot, weight, rows.size, objective) for slot, weight in enumerate(weights, -1)]
+    spark = rows.training.sparkSession
+    names = small_table(spark, [(-1, "intercept")], "slot int, feature string")
+    names = names.union(slot_catalog(spark, rows.preprocessing).select("slot", "feature"))
+    fitted = [(c, slot, None, weight, rows.size, objective) for slot, weight in enumerate(weights, -1)]
+    unnamed = small_table(spark, fitted, WEIGHT_SCHEMA)
+    return unnamed.drop("feature").join(names, "slot").select(unnamed.columns)

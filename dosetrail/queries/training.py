@@ -9,15 +9,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from dosetrail.ml.classifier import PreparedRows
-from dosetrail.ml.families import family_named
+from dosetrail.ml.families import FAMILIES, family_named
 from dosetrail.ml.preprocessing import BasicPreprocessor
 from dosetrail.ml.search import SearchSettings
 from dosetrail.operators.features import FeatureRoles
 from dosetrail.operators.metrics import METRICS, binary_metrics, scored_pairs
+from dosetrail.plans.ingest import load_features, load_trained_predictions
 from dosetrail.plans.resumable_search import continue_search
 from dosetrail.plans.retraining import retrain
 from dosetrail.plans.serving import answer_backlog
 from dosetrail.plans.training import (
+    LOGISTIC,
     compare_and_save,
     default_preprocessor,
     logistic_weights,
@@ -25,26 +27,24 @@ from dosetrail.plans.training import (
     train_and_save,
     tune_models,
 )
+from dosetrail.plans.upload_training import train_from_table, train_layouts
 from dosetrail.queries.inputs import (
     basic_holdout_features,
     basic_training_features,
     holdout_features,
     training_features,
+    upload_folder,
 )
 from dosetrail.schema import BASIC_FEATURES, LEAKING_FEATURES
 from dosetrail.sources.models import load_model
 from dosetrail.sources.tables import read_table, table_path
-from dosetrail.workspace import in_parallel, work_folder
+from dosetrail.sources.uploads import with_file_id
+from dosetrail.workspace import in_parallel, small_table, work_folder
 
-LOGISTIC = "logistic_regression"
 BOOSTED = ("boosted_plain", "boosted_min_leaf", "boosted_subsampled")
 
 SHALLOW_FOREST_GRID = {"max_depth": (3, 5, 7), "trees": (100, 200)}
-SINGLE_CANDIDATES = {
-    LOGISTIC: {"c": [1.0]},
-    "random_forest": {"max_depth": [10], "trees": [100]},
-    **dict.fromkeys(BOOSTED, {"learning_rate": [0.1], "max_depth": [3], "rounds": [50]}),
-}
+SINGLE_CANDIDATES = {family.name: {name: [value] for name, value in family.untuned.items()} for family in FAMILIES}
 
 
 def _prepared(spark: SparkSession, data_dir: str, exclude: tuple[str, ...] = ()) -> PreparedRows:
@@ -146,7 +146,7 @@ def grid_search_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A search over shallow forests, done in two sittings: the second takes up where the first one stopped."""
     training, folder = training_features(spark, data_dir), work_folder(spark, "search")
     settings = SearchSettings(grids={"random_forest": SHALLOW_FOREST_GRID})
-    continue_search("random_forest", training, folder, settings, max_fits=6)
+    continue_search("random_forest", training, folder, settings, max_fits=2)
     return continue_search("random_forest", training, folder, settings)
 
 
@@ -175,6 +175,35 @@ def train_save_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_backlog(spark, table_path(data_dir, "score_requests"), f"{folder}/model", folder)["answers"]
 
 
+def score_uploads_trained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same model's prediction for every uploaded record, with its gaps filled from the nearest training rows."""
+    path, output = work_folder(spark, "model"), work_folder(spark, "predictions")
+    train_and_save(training_features(spark, data_dir), path)
+    scored = load_trained_predictions(spark, upload_folder(spark, data_dir), load_model(spark, path), output)
+    return with_file_id(scored).selectExpr(
+        "file_id", "record_no", "taken", "n_filled", "filled.time_taken_min", "probability", "prediction", "label"
+    )
+
+
+def train_from_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test day's prediction from logistic regression that was tuned on the uploads' stored feature table."""
+    table, path = work_folder(spark, "features"), work_folder(spark, "model")
+    load_features(spark, upload_folder(spark, data_dir), table)
+    trained = train_from_table(spark, table, path, LOGISTIC)
+    if trained is None:
+        fit = "n_train bigint, best_c double, cv_f1 double"
+        return small_table(spark, [], f"row_id bigint, taken int, {fit}, probability double, prediction int")
+    tuned, size = trained
+    fit = f"{size}L AS n_train", f"{tuned.parameters['c']}D AS best_c", f"{tuned.cv_f1}D AS cv_f1"
+    scored = load_model(spark, path).predict(holdout_features(spark, data_dir))
+    return scored.selectExpr("row_id", "taken", *fit, "probability", "prediction")
+
+
+def train_per_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights of one logistic model for each set of columns that the uploads bring, unknown ones included."""
+    return train_layouts(spark, upload_folder(spark, data_dir), work_folder(spark, "layout-models"))
+
+
 def retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on a whole cycle with logistic regression: datasets, training, evaluation and answers."""
     entries, patients = read_table(spark, data_dir, "diary_entries"), read_table(spark, data_dir, "patients")

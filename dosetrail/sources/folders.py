@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,9 +46,18 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def touch(self) -> None:
-        """Create an empty marker file."""
-        self._system.create(self._path, True).close()
+    def touch(self, note: str = "") -> None:
+        """Create a marker file that holds a short note."""
+        stream = self._system.create(self._path, True)
+        stream.write(note.encode())
+        stream.close()
+
+    def note(self) -> str | None:
+        """What a marker file holds, or None if there is no such file."""
+        if not self.exists():
+            return None
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     @contextmanager
     def new_subfolder(self) -> Iterator["Location"]:

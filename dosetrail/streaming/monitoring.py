@@ -1,19 +1,26 @@
 """Streams that keep daily figures up to date. A late row counts towards its own day, however late it is."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dosetrail.operators.diary import ENTRY_VERSION, PATIENT_DAY
-from dosetrail.operators.features import add_pressure_features
-from dosetrail.operators.metrics import COUNTS, add_metrics, count_outcomes, logged_pairs
+from dosetrail.operators.features import add_pressure_features, labelled
+from dosetrail.operators.metrics import add_metrics, count_outcomes, logged_pairs
 from dosetrail.operators.requests import answer_checked, check_requests
 from dosetrail.plans.feature_table import ENTRY_SCHEMA
-from dosetrail.schema import MISSING_CATEGORY, ddl
+from dosetrail.schema import MISSING_CATEGORY, TARGET, ddl
 from dosetrail.sources.latest_table import WEEK, LatestTable, replace_weeks
 from dosetrail.sources.models import load_model
 from dosetrail.sources.tables import read_or_empty, replace_table
 from dosetrail.streaming.runner import start
+from dosetrail.workspace import work_folder
+
+LABELS_PER_BUCKET = 100_000
+MAX_BUCKETS = 4096
 
 ADHERENCE_COUNTS = {
     "patient_count": "count(*)",
@@ -28,41 +35,52 @@ def track_request_health(
 ) -> StreamingQuery:
     """Keep ``health``: distinct requests, rejections and predicted classes per day and caller."""
     model = load_model(requests.sparkSession, model_path)
-    counts = (
-        answer_checked(check_requests(requests), model)
-        .selectExpr("request_id", "date(sent_at) AS sent_date", "caller", "valid", "prediction")
-        .dropDuplicates(["request_id"])
-        .groupBy("sent_date", "caller")
-        .agg(
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        answered = answer_checked(check_requests(batch), model)
+        counts = answered.groupBy(F.expr("date(sent_at) AS sent_date"), "caller").agg(
             F.expr("count(*) AS requests"),
             F.expr("count_if(NOT valid) AS rejected"),
             F.expr("count_if(prediction = 1) AS predicted_taken"),
             F.expr("count_if(prediction = 0) AS predicted_missed"),
         )
-    )
-    return start(counts, output, lambda totals, _: replace_table(totals, f"{output}/health"), every, "complete")
+        replace_table(_add_to_totals(counts, ["sent_date", "caller"], output, batch_id), f"{output}/health")
+
+    return start(requests.dropDuplicates(["request_id"]), output, store, every)
 
 
 def track_model_metrics(log: DataFrame, outcomes: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep ``metrics``: each model's confusion counts and metrics per day, against the static ``outcomes``.
 
-    The join runs batch by batch, where it can be salted. Each batch adds its counts to the stored totals of
-    the batch before it, so repeating a batch gives the same totals again.
+    The labels are stored once, in buckets by ``row_id``. Each batch joins only the buckets that it touches.
     """
+    labels, folder = labelled(outcomes).select("row_id", TARGET), work_folder(log.sparkSession, "labels")
+    buckets = min(math.ceil((labels.count() + 1) / LABELS_PER_BUCKET), MAX_BUCKETS)
+    bucket = f"pmod(hash(bigint(row_id)), {buckets}) AS bucket"
+    labels = labels.selectExpr("*", bucket)
+    labels.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+    labels = log.sparkSession.read.schema(labels.schema).parquet(folder)
     day = ["model_name", "scored_date"]
-    schema = f"model_name string, scored_date date, {ddl(dict.fromkeys(COUNTS, 'bigint'))}"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        pairs = logged_pairs(batch, outcomes).selectExpr("*", "date(scored_at) AS scored_date")
-        before = read_or_empty(batch.sparkSession, f"{output}/totals/batch={batch_id - 1}", schema)
-        counts = count_outcomes(pairs.groupBy(*day)).unionByName(before)
-        summed = counts.groupBy(*day).agg(*[F.expr(f"sum({name}) AS {name}") for name in COUNTS])
-        totals = replace_table(summed, f"{output}/totals/batch={batch_id}")
-        replace_table(add_metrics(totals), f"{output}/metrics")
+        touched = [row.bucket for row in batch.selectExpr(bucket).distinct().collect()]
+        pairs = logged_pairs(batch, labels.where(labels.bucket.isin(touched)))
+        counts = count_outcomes(pairs.selectExpr("*", "date(scored_at) AS scored_date").groupBy(*day))
+        replace_table(add_metrics(_add_to_totals(counts, day, output, batch_id)), f"{output}/metrics")
 
     return start(log.dropDuplicates(["prediction_id"]), output, store, every)
 
 
+def _add_to_totals(counts: DataFrame, keys: Sequence[str], output: str, batch_id: int) -> DataFrame:
+    """Add a batch's counts to the totals of the batch before it, so that repeating a batch gives the same totals.
+
+    Even and odd batches take turns with two folders, and no older totals are kept.
+    """
+    before = read_or_empty(counts.sparkSession, f"{output}/totals/turn={(batch_id - 1) % 2}", counts.schema.toDDL())
+    sums = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
+    return replace_table(counts.unionByName(before).groupBy(*keys).agg(*sums), f"{output}/totals/turn={batch_id % 2}")
+
+
 def track_daily_adherence(entries: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep the counts of taken and missed doses per day and pressure band.
 

@@ -25,7 +25,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+        if not folder and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="dosetrail-"))
     return context.getCheckpointDir()
@@ -60,6 +60,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def fingerprint(df: DataFrame) -> str:
+    """A table's columns, number of rows and a hash of all values. It does not depend on the order of the rows."""
+    rows, total = df.selectExpr("count(*)", "sum(CAST(xxhash64(to_json(struct(*))) AS decimal(28, 0)))").first()
+    return f"{df.schema.simpleString()} {rows} {total}"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from dosetrail.schema import FEATURES
+from dosetrail.schema import FEATURES, RAW_COLUMNS
 from dosetrail.sources.tables import TABLE_SCHEMAS, table_path
 from dosetrail.workspace import small_table
 
@@ -129,6 +129,12 @@ def request_body(**changes):
     return "{" + ", ".join(f'"{name}": {value}' for name, value in fields.items() if value is not None) + "}"
 
 
+def csv_text(rows, *without):
+    """An upload with all raw columns but those named. Each record is ordinary, except in the columns that it names."""
+    names = [name for name in RAW_COLUMNS if name not in without]
+    return "\n".join([",".join(names), *(",".join(str((ORDINARY_ROW | row)[name]) for name in names) for row in rows)])
+
+
 def write_linear_model(spark, path):
     """Store a model whose margin is 5 minus the stress level."""
     term = {"feature": "stress_level", "center": 5.0, "spread": 1.0, "weight": -1.0}

@@ -6,7 +6,7 @@ from dosetrail.cli import main
 from dosetrail.ml.search import SearchSettings
 from dosetrail.plans import retraining
 from dosetrail.sources.days import read_days
-from tests.helpers import column, make_table, request_body, tuples, write_linear_model
+from tests.helpers import column, configured, make_table, request_body, tuples, write_linear_model
 
 
 def test_csv_rows_without_a_key_are_numbered_in_file_order(spark, tmp_path):
@@ -18,6 +18,16 @@ def test_csv_rows_without_a_key_are_numbered_in_file_order(spark, tmp_path):
     assert column(read_days(spark, str(tmp_path / "a.csv")), "pulse") == [None, 7.5]
 
 
+def test_a_large_csv_file_is_split_unless_a_field_spans_lines(spark, tmp_path):
+    records = "row_id,occupation\n" + "".join(f'{key},"a, ""b"""\n' for key in range(2000))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "1k"}):
+        for name, last, is_split in (("plain.csv", "c", True), ("spanning.csv", "c\nd", False)):
+            (tmp_path / name).write_text(f'{records}2000,"{last}"\n')
+            days = read_days(spark, str(tmp_path / name))
+            assert column(days, "occupation") == ['a, "b"'] * 2000 + [last]
+            assert (days.rdd.getNumPartitions() > 1) == is_split
+
+
 def test_a_named_query_is_shown_or_saved(spark, small_dir, tmp_path, capsys):
     main(["query", "adherence_by_band", small_dir])
     assert "taken_share" in capsys.readouterr().out
@@ -36,7 +46,7 @@ def test_requests_are_answered_with_the_chosen_labels(spark, tmp_path, command):
 
 
 def test_a_stopped_cycle_carries_on_from_what_is_stored(spark, tmp_path, monkeypatch):
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     entries = make_table(spark, "diary_entries", [{"stress_level": n % 2 * 8, "taken": 1 - n % 2} for n in range(50)])
@@ -53,3 +63,10 @@ def test_a_stopped_cycle_carries_on_from_what_is_stored(spark, tmp_path, monkeyp
     monkeypatch.setattr(retraining, "tune_models", stop)
     summary = retraining.retrain(*arguments, str(tmp_path / "cycle"), settings)
     assert tuples(summary.drop("parameters")) == [(40, 10, 1, 1, 1, 1, 2, 1, 1)]
+
+    # With other settings or other entries, the stored stages no longer count.
+    with pytest.raises(InterruptedError):
+        retraining.retrain(*arguments, str(tmp_path / "cycle"), SearchSettings(folds=3, grids=settings.grids))
+    with pytest.raises(InterruptedError):
+        retraining.retrain(entries.limit(49), *arguments[1:], str(tmp_path / "cycle"), settings)
+    assert not (tmp_path / "cycle" / "datasets" / "_FINISHED").read_text()

@@ -6,13 +6,14 @@ import pytest
 from dosetrail.ml.classifier import PreparedRows
 from dosetrail.ml.families import FAMILY_NAMES
 from dosetrail.ml.preprocessing import BasicPreprocessor
-from dosetrail.operators.features import FeatureRoles
+from dosetrail.operators.features import FeatureRoles, labelled
 from dosetrail.queries import streams, training
 from dosetrail.queries.features_sql import STRATIFIED_FOLDS
-from dosetrail.queries.inputs import basic_training_features
+from dosetrail.queries.files_sql import UPLOAD_SCORES, UPLOADED_FEATURES
+from dosetrail.queries.inputs import basic_training_features, training_features
 from dosetrail.queries.scoring_sql import CHECKED
-from dosetrail.schema import BASIC_FEATURES
-from tests.brute_force import logistic_objective, logistic_optimum
+from dosetrail.schema import BASIC_FEATURES, CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from tests.brute_force import as_matrix, filled, logistic_objective, logistic_optimum
 from tests.helpers import area_under_curve, assert_same_table, run_sql
 
 
@@ -64,7 +65,7 @@ def test_logistic_weights_reach_the_minimum(spark, medium_dir):
     [
         training.train_random_forest,
         training.train_without_leaks,
-        pytest.param(training.train_model, marks=pytest.mark.slow),
+        training.train_model,
     ],
     ids=lambda query: query.__name__,
 )
@@ -94,7 +95,6 @@ def test_stress_and_sleep_are_among_the_top_features(spark, medium_dir):
         assert {"num__stress_level", "num__sleep_hours"} <= set(top.feature)
 
 
-@pytest.mark.slow
 def test_older_recipe_gives_the_outcome_away(spark, medium_dir):
     (result,) = training.train_basic_recipe(spark, medium_dir).collect()
     assert result.tp + result.fp + result.fn + result.tn == result.n_test
@@ -111,7 +111,36 @@ def test_served_model_answers_alike_in_batch_and_stream(spark, medium_dir):
     assert rows.probability[rows.stress_level > 7].mean() < rows.probability[rows.stress_level <= 7].mean()
 
 
-@pytest.mark.slow
+def test_uploads_are_scored_with_exact_fills(spark, medium_dir):
+    scored = frame(training.score_uploads_trained(spark, medium_dir))
+    accepted = run_sql(UPLOAD_SCORES, medium_dir).to_pandas()
+    assert sorted(zip(scored.file_id, scored.record_no)) == sorted(zip(accepted.file_id, accepted.record_no))
+    features = run_sql(UPLOADED_FEATURES, medium_dir).to_pandas()
+    rows = features.merge(scored, on=["file_id", "record_no"], suffixes=("", "_out"))
+    known = rows[rows.taken.isin([0, 1])]
+    assert area_under_curve(known.taken, known.probability) > area_under_curve(known.taken, -known.stress_level) + 0.1
+
+    _, donors = as_matrix(labelled(training_features(spark, medium_dir)), NUMERIC_FEATURES)
+    points = rows[list(NUMERIC_FEATURES)].to_numpy(dtype=float)
+    assert (rows.n_filled == np.isnan(points).sum(axis=1)).all()
+    assert np.allclose(rows.time_taken_min_out, filled(donors, points)[:, NUMERIC_FEATURES.index("time_taken_min")])
+
+
+def test_the_stored_feature_table_trains_a_useful_model(spark, medium_dir):
+    scored = frame(training.train_from_feature_table(spark, medium_dir))
+    assert_ranks_better_than_stress(scored, medium_dir)
+    assert set(scored.n_train) == {run_sql(UPLOADED_FEATURES, medium_dir).to_pandas().taken.isin([0, 1]).sum()}
+
+
+def test_every_layout_has_weights_for_just_its_own_features(spark, medium_dir):
+    weights = frame(training.train_per_layout(spark, medium_dir))
+    assert not weights.duplicated(["layout", "feature"]).any() and weights.layout.nunique() > 1
+    for layout, own in weights.groupby("layout"):
+        plain = {name.partition("__")[2] or name for name in own.feature if not name.startswith("cat__")}
+        assert plain == {"intercept", *layout.split(",")} - set(CATEGORICAL_FEATURES)
+        assert 0 < own.objective.iloc[0] < own.n_train.iloc[0] * np.log(2)
+
+
 def test_whole_cycle_accounts_for_every_entry_and_request(spark, medium_dir):
     (result,) = training.retrain_and_serve(spark, medium_dir).collect()
     entries = run_sql("SELECT DISTINCT entry_id, taken FROM diary_entries JOIN patients USING (patient_id)", medium_dir)
@@ -123,24 +152,20 @@ def test_whole_cycle_accounts_for_every_entry_and_request(spark, medium_dir):
     assert result.f1 > always_taken_f1((taken == 1).sum(), taken.isin([0, 1]).sum())
 
 
-@pytest.mark.slow
 def test_logistic_search(spark, medium_dir):
     assert_sound_search(frame(training.grid_search_logistic(spark, medium_dir)), 3, medium_dir)
 
 
-@pytest.mark.slow
 def test_search_in_two_sittings(spark, medium_dir):
     report = frame(training.grid_search_resume(spark, medium_dir))
     assert_sound_search(report, 6, medium_dir)
     assert set(report.run) == {1, 2}
 
 
-@pytest.mark.full_grid
 def test_forest_search(spark, medium_dir):
     assert_sound_search(frame(training.grid_search_forest(spark, medium_dir)), 9, medium_dir)
 
 
-@pytest.mark.full_grid
 def test_boosted_search(spark, medium_dir):
     assert_sound_search(frame(training.grid_search_boosted(spark, medium_dir)), 27, medium_dir)
 
@@ -148,8 +173,8 @@ def test_boosted_search(spark, medium_dir):
 @pytest.mark.parametrize(
     ("query", "candidates"),
     [
-        pytest.param(training.compare_untuned_models, [1] * 5, id="untuned", marks=pytest.mark.slow),
-        pytest.param(training.train_compare_save, [3, 9, 27, 27, 27], id="tuned", marks=pytest.mark.full_grid),
+        pytest.param(training.compare_untuned_models, [1] * 5, id="untuned"),
+        pytest.param(training.train_compare_save, [3, 9, 27, 27, 27], id="tuned"),
     ],
 )
 def test_every_family_beats_always_saying_taken(spark, medium_dir, query, candidates):

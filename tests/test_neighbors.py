@@ -5,8 +5,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from dosetrail.operators.neighbors import index as neighbor_index
 from dosetrail.operators.neighbors.blocks import nearest
-from dosetrail.operators.neighbors.index import DonorIndex, RegionSizes
+from dosetrail.operators.neighbors.index import PROBES, DonorIndex, RegionSizes, ResidentIndex
 from dosetrail.operators.neighbors.kdtree import KdTree
 from dosetrail.queries.inputs import holdout_features, training_features
 from dosetrail.queries.preprocessing import knn_impute, knn_impute_approx
@@ -60,11 +61,15 @@ def test_ties_go_to_the_smaller_key_and_strangers_get_the_mean(spark):
 
 
 @pytest.mark.parametrize("sizes", [TINY_REGIONS, SHARDED_REGIONS], ids=["tiny", "sharded"])
-def test_result_does_not_depend_on_the_regions(spark, sizes):
+@pytest.mark.parametrize("resident", [False, True], ids=["shuffled", "resident"])
+def test_result_does_not_depend_on_the_regions(spark, monkeypatch, sizes, resident):
+    # Few enough for the visits to the home regions to be broadcast, but not those to all the others.
+    monkeypatch.setattr(neighbor_index, "BROADCAST_VISITS", 400)
     points = random_points(5, 600, np.array([0.1, 0.2, 0.3, 0.98]))
     points[::3] = [200, 3, np.nan, np.nan]
     table = as_table(spark, points).repartition(5)
-    cells = DonorIndex.build(table, "abcd", "id", sizes=sizes).fill_cells(table, "id")
+    index = DonorIndex.build(table, "abcd", "id", sizes=sizes)
+    cells = (ResidentIndex.of(index) if resident else index).fill_cells(table, "id")
     expected = [
         (int(row), "abcd"[gap], sorted(chosen.tolist()), value)
         for (row, gap), (chosen, value) in neighbor_fills(points, points).items()
@@ -104,6 +109,26 @@ def test_arriving_rows_are_filled_from_training_rows_only(spark, medium_dir):
     assert_same_rows(cells, expected_cells(donors, points, keys, NUMERIC_FEATURES))
 
 
+@pytest.mark.parametrize("region_rows", [6250, 380], ids=["16 regions", "over 250 regions"])
+def test_probes_bound_the_visits_however_many_regions_there_are(spark, large_dir, monkeypatch, region_rows):
+    history, searches, search = training_features(spark, large_dir), [], DonorIndex._search
+    monkeypatch.setattr(DonorIndex, "_search", lambda index, visits: searches.append(visits) or search(index, visits))
+    index = DonorIndex.build(history, NUMERIC_FEATURES, "row_id", sizes=RegionSizes(region_rows, region_rows))
+    cells = tuples(index.fill_cells(history.where("hash(row_id) % 80 = 0"), "row_id", PROBES))
+    assert index.regions.first_region.max() + 1 >= 0.96 * 100_000 / region_rows
+
+    # Only a row that found too few donors at home may go everywhere, and hardly any does.
+    visits = searches[1].groupBy("digest").count().toArrow()["count"].to_numpy()
+    assert np.mean(visits <= PROBES) > 0.98 and visits.sum() / searches[0].count() <= PROBES + 1
+    keys, points = as_matrix(history, NUMERIC_FEATURES)
+    near_enough = []
+    for key, feature, donor_ids, _ in cells[::3]:
+        distances = squared_distances(points[keys.searchsorted(key)], points)
+        fifth = np.sort(distances[~np.isnan(points[:, NUMERIC_FEATURES.index(feature)])])[4]
+        near_enough += list(distances[keys.searchsorted(donor_ids)] <= fifth)
+    assert np.mean(near_enough) >= 0.9
+
+
 def test_approximate_donors_are_nearly_all_true_neighbours(spark, medium_dir):
     keys, points = as_matrix(training_features(spark, medium_dir), NUMERIC_FEATURES)
     exact = neighbor_fills(points, points)

@@ -12,8 +12,8 @@ from dosetrail.ml.preprocessing import AdvancedPreprocessor, BasicPreprocessor,
 from dosetrail.ml.scalers import RobustScaler, StandardScaler
 from dosetrail.operators.features import FeatureRoles
 from dosetrail.queries.inputs import holdout_features, training_features
-from dosetrail.queries.preprocessing import feature_catalog, preprocess_advanced
-from dosetrail.schema import BINARY_FEATURES, CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from dosetrail.queries.preprocessing import feature_catalog, preprocess_advanced, preprocess_passthrough
+from dosetrail.schema import BINARY_FEATURES, CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, REPORTED_FLAGS
 from dosetrail.workspace import small_table
 from tests.brute_force import as_matrix, filled
 from tests.helpers import assert_same_rows, column, tuples
@@ -103,6 +103,22 @@ def test_basic_matrix_keeps_gaps_unless_told_to_fill_them(spark):
     assert math.isnan(vectors(BasicPreprocessor(roles).fit_transform(rows)[1])[2][0])
 
 
+def test_unlisted_features_are_appended_unchanged_and_enter_no_distance(spark, small_dir):
+    listed = [name for name in NUMERIC_FEATURES if name not in REPORTED_FLAGS]
+    unlisted = [name for name in FEATURES if name in REPORTED_FLAGS + BINARY_FEATURES]
+    _, donors = as_matrix(training_features(spark, small_dir), listed)
+    (_, points), (_, remainder) = (as_matrix(holdout_features(spark, small_dir), names) for names in (listed, unlisted))
+    lower, median, upper = np.quantile(filled(donors, donors), [0.25, 0.5, 0.75], axis=0)
+    scaled = (filled(donors, points) - median) / np.where(upper > lower, upper - lower, 1)
+
+    cells = preprocess_passthrough(spark, small_dir).toArrow().to_pandas().sort_values(["row_id", "slot"])
+    plain = cells[~cells.feature.str.startswith("cat__")]
+    names = [f"num__{name}" for name in listed] + [f"remainder__{name}" for name in unlisted]
+    assert list(plain.feature) == names * len(points) and np.isnan(remainder).any()
+    assert np.allclose(plain.value, np.hstack([scaled, remainder]).ravel(), equal_nan=True)
+    assert set(cells.drop(plain.index).value) == {1}
+
+
 def test_advanced_matrix_matches_brute_force(spark, small_dir):
     _, donors = as_matrix(training_features(spark, small_dir), NUMERIC_FEATURES)
     keys, points = as_matrix(holdout_features(spark, small_dir), NUMERIC_FEATURES)

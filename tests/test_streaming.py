@@ -12,7 +12,7 @@ from dosetrail.sources import latest_table
 from dosetrail.sources.tables import TABLE_SCHEMAS
 from dosetrail.streaming import ingest, monitoring, scoring
 from dosetrail.streaming.runner import STATE_STORE, read_appended
-from tests.helpers import make_table, request_body, tuples, write_linear_model
+from tests.helpers import column, make_table, request_body, tuples, write_linear_model
 
 MONDAY, LATER_MONDAY = date(2026, 1, 5), date(2026, 3, 2)
 JANUARY, MARCH = datetime(2026, 1, 6, 23, 59), datetime(2026, 3, 3)
@@ -81,7 +81,19 @@ def test_merges_can_come_in_any_order_and_more_than_once(spark, patients, tmp_pa
     for rows in (LATER_ENTRIES, [], FIRST_ENTRIES, FIRST_ENTRIES):
         merge_entries(make_table(spark, "diary_entries", rows), patients, str(tmp_path))
     assert_table_is_current(spark, str(tmp_path))
-    assert not list((tmp_path / "features" / "staged").iterdir())
+    assert not list(tmp_path.glob("features/staged/*"))
+
+
+def test_a_small_batch_is_appended_and_weeks_are_compacted_only_now_and_then(spark, patients, tmp_path, monkeypatch):
+    def files_after(entry_id):
+        merge_entries(make_table(spark, "diary_entries", [{"entry_id": entry_id}]), patients, str(tmp_path))
+        assert column(read_features(spark, str(tmp_path)), "entry_id") == [entry_id]
+        return set(tmp_path.glob("features/rows/*/*.parquet"))
+
+    monkeypatch.setattr(latest_table, "MAX_APPENDS", 2)
+    first, second, third = map(files_after, (1, 2, 3))
+    assert first < second and len(third) == 1 and not third & second
+    assert not list(tmp_path.glob("features/staged/*"))
 
 
 def test_a_merge_that_dies_while_replacing_a_week_loses_nothing(spark, patients, tmp_path, monkeypatch):
@@ -93,6 +105,7 @@ def test_a_merge_that_dies_while_replacing_a_week_loses_nothing(spark, patients,
     merge_entries(make_table(spark, "diary_entries", FIRST_ENTRIES), patients, str(tmp_path))
     later = make_table(spark, "diary_entries", LATER_ENTRIES)
     with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(latest_table, "MAX_APPENDS", 1)
         patch.setattr(latest_table, "replace_weeks", lose_the_old_rows_and_die)
         merge_entries(later, patients, str(tmp_path))
     merge_entries(later, patients, str(tmp_path))
@@ -143,6 +156,18 @@ def test_each_request_is_answered_once_however_late(spark, deliver, model):
     assert spark.conf.get(STATE_STORE, None) is None
 
 
+def test_a_stream_is_scored_with_a_vocabulary_too_large_to_inline(spark, deliver, tmp_path):
+    def job(stream, output):
+        return scoring.serve_requests(stream, str(tmp_path / "terms"), output)
+
+    terms = [{"feature": "occupation", "category": f"job {n}", "weight": float(n)} for n in range(1500)]
+    terms.append({"feature": "income_level", "category": "text", "weight": 0.5})
+    make_table(spark, "model_terms", terms).write.parquet(str(tmp_path / "terms"))
+    jobs = [7 if n % 3 == 0 else 20 * n for n in range(90)]
+    output = deliver("score_requests", job, [{"body": request_body(occupation=f'"job {n}"')} for n in jobs])
+    assert column(read_appended(spark, output, "answers"), "margin") == [n * (n < 1500) + 0.5 for n in jobs]
+
+
 def test_health_counts_a_late_request_on_its_own_day(spark, deliver, model):
     def job(stream, output):
         return monitoring.track_request_health(stream, model, output)
@@ -159,15 +184,17 @@ def test_no_stream_starts_without_a_model(spark, tmp_path):
     assert not spark.streams.active
 
 
-def test_metrics_count_a_repeated_prediction_once(spark, deliver):
+def test_metrics_count_a_repeated_prediction_once(spark, deliver, tmp_path, monkeypatch):
     def job(stream, output):
         return monitoring.track_model_metrics(stream, make_table(spark, "holdout_days", [{}, {"taken": 0}]), output)
 
+    monkeypatch.setattr(monitoring, "LABELS_PER_BUCKET", 1)
     first = [{"model_name": "m", "row_id": 1, "predicted": 1, "scored_at": MARCH}]
     later = [*first, first[0] | {"row_id": 2}, first[0] | {"predicted": 0, "scored_at": JANUARY}]
-    metrics = spark.read.parquet(f"{deliver('prediction_log', job, first, later)}/metrics")
+    metrics = spark.read.parquet(f"{deliver('prediction_log', job, first, later, first)}/metrics")
     expected = [(JANUARY.date(), 1, 0, 0, 1, 0), (MARCH.date(), 2, 1, 1, 0, 2 / 3)]
     assert tuples(metrics.select("scored_date", "n", "tp", "fp", "fn", "f1")) == expected
+    assert len(list(tmp_path.glob("output/totals/*"))) == 2
 
 
 def test_each_arriving_gap_is_filled_once(spark, deliver):

@@ -6,14 +6,23 @@ import numpy as np
 import pytest
 
 from dosetrail.cli import main
-from dosetrail.ml.classifier import Classifier, PreparedRows
-from dosetrail.ml.families import FAMILIES, FAMILY_NAMES, family_named, first_trees
+from dosetrail.functions.sql import with_expressions
+from dosetrail.ml.classifier import Classifier, PreparedRows, apply_models
+from dosetrail.ml.families import FAMILIES, FAMILY_NAMES, family_named
 from dosetrail.ml.preprocessing import BasicPreprocessor
 from dosetrail.ml.search import CrossValidation, FoldScore, SearchSettings, needed_fits, rank_candidates, score_table
+from dosetrail.ml.trees.ensemble import TreeEnsemble
 from dosetrail.operators.features import FeatureRoles, derive_features
 from dosetrail.operators.splits import assign_folds
 from dosetrail.plans.resumable_search import continue_search
-from dosetrail.plans.training import compare_and_save, default_preprocessor, logistic_weights, tune_models
+from dosetrail.plans.training import (
+    compare_and_save,
+    default_preprocessor,
+    logistic_weights,
+    train_and_save,
+    tune_models,
+)
+from dosetrail.queries.training import train_without_leaks
 from dosetrail.schema import LEAKING_FEATURES, RAW_COLUMNS
 from dosetrail.sources.csv_export import write_csv
 from dosetrail.sources.models import load_model
@@ -57,8 +66,8 @@ def test_default_grids_and_their_numbering():
     assert family_named("boosted_subsampled").candidates()[4] == {"learning_rate": 0.01, "max_depth": 3, "rounds": 100}
 
 
-def test_candidates_that_differ_only_in_size_share_a_fit():
-    assert [len(needed_fits(family, SearchSettings())) for family in FAMILIES] == [15, 15, 45, 45, 45]
+def test_the_candidates_of_a_tree_family_share_a_fit():
+    assert [len(needed_fits(family, SearchSettings())) for family in FAMILIES] == [15, 5, 5, 5, 5]
     done = {(number, fold) for number in range(1, 10) for fold in range(5)} - {(4, 2), (6, 2)}
     (fit,) = needed_fits(family_named("random_forest"), SearchSettings(), done)
     assert (fit.fold, list(fit.candidates)) == (2, [4, 6])
@@ -83,7 +92,7 @@ def test_the_lowest_candidate_wins_a_tie(spark):
 
 @pytest.mark.parametrize("family", FAMILIES[1:], ids=FAMILY_NAMES[1:])
 def test_trees_find_the_planted_rule(spark, prepared, family):
-    classifier = prepared.fit(family, **{family.size_parameter: 10})
+    classifier = prepared.fit(family, **{"rounds" if "rounds" in family.grid else "trees": 10})
     scored = prepared.predict_held_out(classifier)
     assert area_under_curve(column(scored, "taken"), column(scored, "probability")) > 0.9
     top = classifier.top_features(spark)
@@ -95,15 +104,20 @@ def test_a_linear_model_has_no_importances(spark, prepared):
     assert prepared.fit(family_named("logistic_regression")).top_features(spark).count() == 0
 
 
-def test_first_boosted_trees_are_the_shorter_fit(prepared):
-    long, short = (prepared.fit(family_named("boosted_subsampled"), rounds=rounds).model for rounds in (6, 3))
-    assert chances(prepared, first_trees(long, 3)) == chances(prepared, short) != chances(prepared, long)
-
-
-def test_first_forest_trees_vote_on_their_own(prepared):
-    forest = prepared.fit(family_named("random_forest"), trees=5, max_depth=3).model
-    votes = [chances(prepared, tree) for tree in forest.trees[:2]]
-    assert chances(prepared, first_trees(forest, 2)) == pytest.approx(np.mean(votes, axis=0))
+@pytest.mark.parametrize(
+    ("name", "grid"),
+    [
+        ("boosted_subsampled", {"max_depth": [2, 3], "rounds": [3, 6], "learning_rate": [0.1]}),
+        ("random_forest", {"max_depth": [2, None], "trees": [3, 30]}),
+    ],
+)
+def test_a_candidate_of_a_shared_fit_is_its_own_direct_fit(prepared, name, grid):
+    family = family_named(name)
+    candidates = list(family.candidates(grid).values())
+    together = apply_models(prepared.fit_all(family, candidates), prepared.held_out)
+    direct = [chances(prepared, prepared.fit(family, **candidate).model) for candidate in candidates]
+    assert [column(together.where(f"place = {place}"), "probability") for place in range(4)] == direct
+    assert len(set(map(tuple, direct))) == 4
 
 
 def test_a_fit_depends_neither_on_partitioning_nor_on_held_out_rows(spark, prepared):
@@ -122,6 +136,21 @@ def test_saving_again_replaces_the_model(spark, prepared, tmp_path):
     assert column(loaded, "probability") == chances(prepared, boosted.model)
 
 
+def test_a_loaded_model_can_be_saved_in_place_and_outlives_a_failed_save(spark, tmp_path, monkeypatch):
+    def probabilities():
+        return column(load_model(spark, path).predict(days), "probability")
+
+    path, days = str(tmp_path), derive_features(stressed_days(spark, 45))
+    train_and_save(days, path, rounds=2)
+    before = probabilities()
+    load_model(spark, path).save(path)
+    monkeypatch.setattr(TreeEnsemble, "state", lambda _: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        load_model(spark, path).save(path)
+    assert [marker.parent.name for marker in sorted(tmp_path.glob("*/_PUBLISHED"))] == ["version=1", "version=2"]
+    assert probabilities() == before
+
+
 def test_cross_validation_matches_fits_made_by_hand(spark):
     table = planted(spark, 242, 3).withColumnRenamed("taken", "outcome")
     settings = SearchSettings(target="outcome", folds=3, grids={"logistic_regression": {"c": [0.01, 5]}})
@@ -150,6 +179,19 @@ def test_excluded_features_reach_no_preprocessing_step(spark):
     assert not [name for name in names if name.startswith("bp_") or name in ("time_taken_min", "time_deviation")]
 
 
+def test_dose_times_and_readings_cannot_change_the_leak_free_model(spark, tmp_path):
+    days = stressed_days(spark, 45)
+    leaks = {"time_taken": "IF(taken = 1, '08:01', NULL)", "blood_pressure_systolic": "170 - 50 * taken"}
+    leaks["blood_pressure_diastolic"] = "int(row_id)"
+
+    def probabilities(folder, rows):
+        for table in ("patient_days", "holdout_days"):
+            rows.write.parquet(f"{folder}/{table}.parquet")
+        return column(train_without_leaks(spark, str(folder)), "probability")
+
+    assert probabilities(tmp_path / "plain", days) == probabilities(tmp_path / "leaky", with_expressions(days, leaks))
+
+
 def test_a_continued_search_keeps_what_is_stored(spark, tmp_path):
     table, folder = planted(spark, 102, 4), str(tmp_path)
     settings = SearchSettings(folds=2, grids={"random_forest": {"max_depth": [None, 2], "trees": [2, 4]}})
@@ -159,7 +201,7 @@ def test_a_continued_search_keeps_what_is_stored(spark, tmp_path):
 
     assert tuples(report.where("run = 1").drop("mean_f1", "is_best")) == first_rows
     assert first_files < set(tmp_path.rglob("*.parquet"))
-    assert tuples(report.groupBy("run").count()) == [(1, 2), (2, 6)]
+    assert tuples(report.groupBy("run").count()) == [(1, 4), (2, 4)]
     assert tuples(report.select("candidate", "max_depth", "trees").distinct()) == [
         (1, None, 2),
         (2, None, 4),
@@ -169,6 +211,8 @@ def test_a_continued_search_keeps_what_is_stored(spark, tmp_path):
     assert tuples(continue_search("random_forest", table, folder, settings)) == tuples(report)
     with pytest.raises(ValueError, match="other settings"):
         continue_search("random_forest", table, folder)
+    with pytest.raises(ValueError, match="other rows"):
+        continue_search("random_forest", planted(spark, 102, 5), folder, settings)
 
 
 def test_comparison_from_csv_files_to_a_saved_model(spark, tmp_path):
