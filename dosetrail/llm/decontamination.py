@@ -83,8 +83,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BENCHMARK_BLOCK_BYTES
 ) -> DataFrame:
     """The unchanged rows that have no match with the benchmark."""
-    found = find_contamination(docs.select("doc_id", "text", F.struct("*").alias("row")), benchmark, window, block_bytes)
-    return found.where("NOT contaminated").select("row.*")
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return find_contamination(rows, benchmark, window, block_bytes).where("NOT contaminated").select("row.*")
 
 
 def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Items]:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosetrail.llm.arrays import as_lists, blocks, bounds_of, distinct, flattened, owners_of
+from dosetrail.llm.arrays import as_lists, blocks, distinct, flattened, owners_of
 from dosetrail.llm.frames import bounded_sample, readable_text, text_function, unused_name, with_fields
 
 UNDETERMINED = "und"
@@ -176,7 +176,7 @@ def _normal_equations(
     """One task's share of K'[K Y], for the kernel K against the landmarks and the one-hot languages Y."""
     total, one_hot = np.zeros((len(norms), len(norms) + len(languages))), np.eye(len(languages))
     for batch in batches:
-        kernel = np.vstack([landmarks.times_presence(block) for block in blocks(batch["text"], BLOCK_BYTES, BLOCK_ROWS)])
-        kernel /= norms
+        texts = blocks(batch["text"], BLOCK_BYTES, BLOCK_ROWS)
+        kernel = np.vstack([landmarks.times_presence(block) for block in texts]) / norms
         total += kernel.T @ np.hstack([kernel, one_hot[pc.index_in(batch["lang"], pa.array(languages)).to_numpy()]])
     yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})

@@ -1,4 +1,4 @@
-"""Logistic regression on a small dense matrix, which serves to fit and to calibrate classifiers."""
+"""Logistic regression by Newton steps on a small dense matrix, which serves to fit and to calibrate classifiers."""
 
 import numpy as np
 
@@ -10,7 +10,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(inputs: np.ndarray, targets: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """The weights and intercept that minimize the log loss plus ``penalty / 2`` times their squares, by Newton steps."""
+    """The weights and intercept that minimize the log loss plus ``penalty / 2`` times the squared weights."""
     design = np.column_stack([inputs, np.ones(len(inputs))])
     penalties = np.append(np.full(design.shape[1] - 1, penalty), 1e-3)
 

@@ -32,7 +32,7 @@ SIGNIFICANT = 10.8
 
 @dataclass(frozen=True)
 class CoTraining:
-    """A view learns from ``max_labelled`` rows, sampled evenly by class, and each round's share of ``pseudo_labels``."""
+    """The views learn from ``max_labelled`` rows, sampled evenly by class, and ``pseudo_labels`` more per round."""
 
     rounds: int = 3
     confidence: float = 0.97
@@ -92,9 +92,10 @@ def classify_documents(
     metadata: Sequence[str] = ("source", "lang"),
     settings: CoTraining = CoTraining(),
 ) -> DataFrame:
-    """Each row's ``doc_id`` and, per target, its chance of 1: combined (``_score``) and by view (``_text``, ``_metadata``).
+    """Each row's ``doc_id`` and its chance of 1 as ``<target>_score``, ``<target>_text`` and ``<target>_metadata``.
 
-    A target without any label gives every row one half. See ``document_views`` for the inputs.
+    The first combines the other two. A target without any label gives every row one half.
+    See ``document_views`` for the inputs.
     """
     with scratch_tables(docs.sparkSession) as store:
         views = store(document_views(docs, labels, pages, targets, metadata))
@@ -104,7 +105,8 @@ def classify_documents(
             names = [f"{target}_{view.removesuffix('_view')}" for view in VIEWS]
             odds += [column.alias(name) for column, name in zip(_log_odds(model.classifiers), names)]
             combined = sum(weight * F.col(name) for weight, name in zip(model.weights, names)) + model.intercept
-            chances += [_chance(combined).alias(f"{target}_score"), *(_chance(F.col(name)).alias(name) for name in names)]
+            chances.append(_chance(combined).alias(f"{target}_score"))
+            chances += [_chance(F.col(name)).alias(name) for name in names]
         return materialize(views.select("doc_id", *odds).select("doc_id", *chances))
 
 
@@ -124,7 +126,7 @@ def document_views(
     rows = docs.select(key, "doc_id", text_view().alias("text_view"), column_view(metadata).alias("columns"))
     hot = hot_keys(docs.select(key), "key")
     joined = salted_join(rows, known.join(page, "key", "full"), ["key"], hot, F.hash("text_view"))
-    return joined.selectExpr("doc_id", "text_view", "concat(columns, coalesce(page, array())) AS metadata_view", "labels")
+    return joined.selectExpr("doc_id", "text_view", "columns || coalesce(page, array()) AS metadata_view", "labels")
 
 
 def co_train(views: DataFrame, label: Column, settings: CoTraining = CoTraining()) -> CoTrainedModel:
@@ -160,7 +162,7 @@ def co_train(views: DataFrame, label: Column, settings: CoTraining = CoTraining(
 def _confident_labels(
     unlabelled: DataFrame, classifiers: Sequence[ViewClassifier], settings: CoTraining, number: int
 ) -> pa.Table:
-    """A sample, even over views and classes, of each ``student``'s ``view`` where the other is sure of the ``label``."""
+    """An even sample of each ``student``'s ``view`` of the documents whose ``label`` the other view is sure of."""
     odds = [column.alias(f"by_{view}") for column, view in zip(_log_odds(classifiers), VIEWS)]
     offers = ", ".join(f"'{student}', {student}, by_{teacher}" for teacher, student in (VIEWS, VIEWS[::-1]))
     offered = unlabelled.select("*", *odds).selectExpr("draw", f"stack(2, {offers}) AS (student, view, odds)")
@@ -173,7 +175,7 @@ def _examples(table: pa.Table, view: str) -> pa.Table:
     return pa.table({"view": table[view].cast(pa.list_(pa.int32())), "label": table["label"]})
 
 
-def _most_telling(values: np.ndarray, in_positive: np.ndarray, labels: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+def _most_telling(values: np.ndarray, in_positive: np.ndarray, labels: np.ndarray, count: int) -> tuple:
     """The sorted features with the highest significant chi-squared values (after Yates), and their log ratios."""
     occurrences = np.bincount(values, minlength=FEATURES)
     seen = np.flatnonzero(occurrences > 1)
@@ -183,7 +185,8 @@ def _most_telling(values: np.ndarray, in_positive: np.ndarray, labels: np.ndarra
     chi_squared = np.maximum(np.abs(positive - rows * share) - 0.5, 0) ** 2 / np.maximum(variance, 1e-9)
     best = np.argsort(-chi_squared, kind="stable")[:count]
     best = np.sort(best[chi_squared[best] >= SIGNIFICANT])
-    return seen[best].astype(np.int32), np.log((positive[best] / share + 1) / ((rows - positive)[best] / (1 - share) + 1))
+    ratios = (positive[best] / share + 1) / ((rows - positive)[best] / (1 - share) + 1)
+    return seen[best].astype(np.int32), np.log(ratios)
 
 
 def _log_odds(classifiers: Sequence[ViewClassifier]) -> list[Column]:

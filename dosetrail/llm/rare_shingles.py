@@ -75,5 +75,5 @@ def _prefixes(texts: pa.Array, counts: np.ndarray, width: int, percent: int) ->
         sizes.append(size)
         typicalities.append(frequency.mean(dtype=np.float64))
     lengths = [len(rest) for rest in rests]
-    fields = [np.concatenate(buckets), np.concatenate(rests), np.repeat(sizes, lengths), np.repeat(typicalities, lengths)]
+    fields = [*map(np.concatenate, (buckets, rests)), np.repeat(sizes, lengths), np.repeat(typicalities, lengths)]
     return as_lists(pa.StructArray.from_arrays(fields, ["bucket", "rest", "size", "typicality"]), bounds_of(lengths))

@@ -89,7 +89,7 @@ def fit_secret_model(
     """Learn from rows that say whether the part of ``text`` from ``start`` to ``end`` ``is_secret``.
 
     The sample holds ``max_findings`` of those with up to ``max_chars`` characters. Rows with a null teach nothing,
-    and repeated ones count once. Unless both verdicts are left for training and for calibration, the model finds nothing.
+    and repeated ones count once. Without both verdicts in training and in calibration, the model finds nothing.
     """
     start, end, text = F.col("start"), F.col("end"), readable_text()
     usable = findings.dropna(subset=["text", "is_secret"]).where((start >= 0) & (end - start).between(1, max_chars))

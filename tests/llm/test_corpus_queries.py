@@ -38,7 +38,8 @@ def test_query_equals_its_sql(spark, small_dir, query):
 def test_shard_assignment(spark, medium_dir, docs):
     placed = queries.shard_assignment(spark, medium_dir).collect()
     texts = {number: row.text.encode() for number, row in docs.items()}
-    assert {row.doc_id: row[1:3] for row in placed} == {at: (len(own) + 16, zlib.crc32(own)) for at, own in texts.items()}
+    expected = {number: (len(text) + 16, zlib.crc32(text)) for number, text in texts.items()}
+    assert {row.doc_id: row[1:3] for row in placed} == expected
     shards = [[row for row in placed if row.shard == shard] for shard in range(40)]
     assert all(sorted(row.slot for row in rows) == list(range(len(rows))) for rows in shards)
     totals = [sum(row["size"] for row in rows) for rows in shards]
@@ -49,8 +50,9 @@ def test_url_verdicts(spark, medium_dir):
     verdicts = queries.url_verdicts(spark, medium_dir).collect()
     assert len({row.page_id for row in verdicts}) == len(verdicts) == read_corpus(spark, medium_dir, "pages").count()
     by_rule = {rule.host + rule.path: rule.verdict for rule in queries.URL_RULES}
-    assert all(row.verdict == by_rule.get(row.rule, "block" if row.bad_share_bound > 0.5 else "allow") for row in verdicts)
-    assert all(0 <= row.bad_share_bound < row.bad_share < 1 for row in verdicts)
+    for row in verdicts:
+        assert row.verdict == by_rule.get(row.rule, "block" if row.bad_share_bound > 0.5 else "allow")
+        assert 0 <= row.bad_share_bound < row.bad_share < 1
 
 
 def test_predicted_languages(spark, medium_dir, docs):

@@ -42,7 +42,7 @@ def test_matches_equal_brute_force_on_repetitive_text(spark, block_bytes):
     chance = random.Random(0)
 
     def text(count):
-        return "".join(chance.choice(["a", "A", "b", "é", "É"]) + chance.choice([" ", ",\n", "_"]) for _ in range(count))
+        return "".join(chance.choice("aAbéÉ") + chance.choice([" ", ",\n", "_"]) for _ in range(count))
 
     items = [(number, text(count)) for number, count in enumerate([0, 2, 3, 4, 5, 9, 14, 20])] + [(8, "a " * 12)]
     texts = [text(chance.randrange(40)) for _ in range(120)] + ["a " * 30, items[7][1] * 2]

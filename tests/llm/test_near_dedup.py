@@ -86,7 +86,8 @@ def test_crowded_buckets_cost_few_comparisons(spark, monkeypatch):
 def test_odd_rows(spark):
     long, other = prose(0, 300_000), prose(1, 100)
     rows = [(1, None), (2, None), (3, " \n"), (4, long), (5, long + " end"), (6, long[: len(long) // 2])]
-    rows += [(7, other), (7, other), (7, other + " end"), (None, other), (None, "no id"), (None, "no id"), (5, "same id")]
+    rows += [(7, other), (7, other), (7, other + " end"), (None, other)]
+    rows += [(None, "no id"), (None, "no id"), (5, "same id")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes and id_list(kept) == [1, 2, 3, 4, 5, 6, 7, None]

@@ -44,7 +44,8 @@ def test_each_view_teaches_the_other_what_no_label_shows(spark):
 
 def test_odd_rows_are_all_scored(spark):
     texts = [prose(at, 20) if at % 2 else prose(at, 20).upper().replace(" ", "!! ") for at in range(200)]
-    odd = [(300, None), (301, ""), (302, prose(1, 300_000).upper().replace(" ", "!! ")), (None, texts[1]), (1, texts[1])]
+    odd = [(300, None), (301, ""), (302, prose(1, 300_000).upper().replace(" ", "!! "))]
+    odd += [(None, texts[1]), (1, texts[1])]
     labels = [*((at, at % 2) for at in range(150)), (151, None), (None, 0), (153, 0), (153, 1), (3, 1)]
     pages = [(1, None, None), (1, "https://a.test/", "<title>A</title>"), (None, "", "")]
     docs = with_clashing_columns(documents(spark, texts + odd), "labels", "text_view", "quality", "quality_score")

@@ -23,7 +23,8 @@ def largest_task_share(df):
 
 def test_group_values_do_not_bring_a_hot_group_together(rows):
     valued = with_group_values(rows, "key", value=F.count("*"), first=F.min("id"))
-    assert valued.where("IF(key = -1, (value, first) = (10000L, 0L), (value, first) = (2L, 3 * key + 1))").count() == 30_000
+    is_right = "IF(key = -1, value = 10000 AND first = 0, value = 2 AND first = 3 * key + 1)"
+    assert valued.where(is_right).count() == 30_000
     assert largest_task_share(valued) < 0.15
 
 

@@ -80,7 +80,8 @@ def test_the_bound_is_close_to_the_beta_quantile(spark):
     shapes = [(1.0, 1.0), (2.0, 8.0), (9.0, 1.0), (30.0, 4.0), (500.0, 700.0), (1.0, 300.0)]
     table = small_table(spark, shapes, "a double, b double")
     for a, b, bound in table.select("*", beta_lower_bound(F.col("a"), F.col("b"), 0.95)).collect():
-        assert bound == pytest.approx(np.quantile(np.random.default_rng(0).beta(a, b, 200_000), 0.05), abs=0.025 / (a + b) ** 0.5)
+        draws = np.random.default_rng(0).beta(a, b, 200_000)
+        assert bound == pytest.approx(np.quantile(draws, 0.05), abs=0.025 / (a + b) ** 0.5)
 
 
 def test_a_hot_host_and_an_empty_table(spark):
