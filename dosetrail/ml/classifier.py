@@ -78,9 +78,9 @@ class Classifier:
         imputer, *later = self.preprocessing.stages
         if not isinstance(imputer, NeighborImputerModel):
             raise ValueError("This model does not fill numbers from neighbours")
-        names = list(map(quoted, imputer.columns))
-        gaps = with_expressions(features, {"n_filled": f"{len(names)} - size(array_compact(array({', '.join(names)})))"})
-        filled = with_expressions(imputer.transform(gaps), {"filled": f"struct({', '.join(names)})"})
+        numbers = ", ".join(map(quoted, imputer.columns))
+        gaps = with_expressions(features, {"n_filled": f"size(filter(array({numbers}), number -> number IS NULL))"})
+        filled = with_expressions(imputer.transform(gaps), {"filled": f"struct({numbers})"})
         return apply_model(self.model, PipelineModel(later).transform(filled))
 
     def save(self, path: str) -> None:
@@ -98,6 +98,7 @@ class Classifier:
 
     @classmethod
     def load(cls, path: str) -> "Classifier":
+        """Read one saved version. ``load_model`` finds the latest in a model's folder."""
         *preprocessing, model = PipelineModel.load(path).stages
         return cls(PipelineModel(preprocessing), model)
 

@@ -136,5 +136,5 @@ class MatrixAssembler(FittedStage):
             key, "vector.values", "coalesce(vector.indices, sequence(0, size(vector.values) - 1)) AS indices"
         )
         slots = f"array_union(array({literals(plain)}), filter(indices, (slot, at) -> values[at] != 0))"
-        value = "coalesce(get(values, int(array_position(indices, slot)) - 1), 0D)"
-        return stored.selectExpr(key, f"inline(transform({slots}, slot -> (slot AS slot, nanvl({value}, NULL) AS value)))")
+        value = "nanvl(coalesce(get(values, int(array_position(indices, slot)) - 1), 0D), NULL)"
+        return stored.selectExpr(key, f"inline(transform({slots}, slot -> (slot AS slot, {value} AS value)))")

@@ -65,7 +65,7 @@ class Block:
 
     @classmethod
     def of(cls, batches: Iterable[pa.RecordBatch], binning: Binning) -> "Block":
-        parts = [(binning.apply(rows["features"]), rows["label"].to_numpy(), rows["draw"].to_numpy()) for rows in batches]
+        parts = [(binning.apply(rows["features"]), rows["label"], rows["draw"]) for rows in batches]
         return cls(binning, *map(np.concatenate, zip(*parts)))
 
     def histogram(self, node: np.ndarray, nodes: int, amounts: np.ndarray) -> np.ndarray:

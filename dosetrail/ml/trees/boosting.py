@@ -82,7 +82,10 @@ def fit_boosted(
     else:
         grown = _boost_by_passes(rows, boosters, binning)
     trees = dict(zip(longest, grown))
-    return [TreeEnsemble(binning, trees[shape][: each["rounds"]], None, shape[0]) for shape, each in zip(shapes, candidates)]
+    return [
+        TreeEnsemble(binning, trees[shape][: each["rounds"]], rate=each["learning_rate"])
+        for shape, each in zip(shapes, candidates)
+    ]
 
 
 def _histogram(block: Block, tree: Tree, at: np.ndarray, amounts: np.ndarray) -> np.ndarray:
@@ -116,8 +119,9 @@ def _boost_by_passes(rows: DataFrame, boosters: Sequence[Booster], binning: Binn
         while growing := {at: trees[at] for at in growing if trees[at].open_nodes and depth < boosters[at].depth}:
             count = partial(_count, binning=binning, boosters=boosters, recent=recent, growing=growing, number=number)
             choose = partial(_choose, widths=binning.widths, boosters=boosters)
-            chosen = rows.mapInArrow(count, HISTOGRAM_SCHEMA).repartition("model", "node").mapInArrow(choose, SPLIT_SCHEMA)
-            for model, own in chosen.toArrow().to_pandas().sort_values("node").groupby("model"):
+            histograms = rows.mapInArrow(count, HISTOGRAM_SCHEMA).repartition("model", "node")
+            chosen = histograms.mapInArrow(choose, SPLIT_SCHEMA).toArrow().to_pandas()
+            for model, own in chosen.sort_values("node").groupby("model"):
                 trees[model] = trees[model].split(Splits(*(own[name].to_numpy() for name in own.columns[2:])))
             depth += 1
         for model, tree in trees.items():

@@ -60,7 +60,7 @@ class Splits(NamedTuple):
 
 @dataclass(frozen=True)
 class Tree:
-    """Nodes in the order of their levels. Rows above ``bin`` in ``slot`` go to node ``left + 1``; a leaf has ``left`` 0.
+    """Nodes, level after level. Rows above ``bin`` in ``slot`` go to node ``left + 1``; a leaf has ``left`` 0.
 
     The last ``open_nodes`` may still be split. ``gains`` is the impurity reduction that each slot has brought.
     """

@@ -55,7 +55,8 @@ class LatestTable:
         incoming = batch.selectExpr("*", f"trunc({self.day}, 'week') AS {WEEK}")
         weeks = [row[WEEK] for row in incoming.select(WEEK).distinct().collect()]
         if weeks:
-            latest = latest_per_key(incoming.select(*StructType.fromDDL(self.schema).names, WEEK), self.key, self.version)
+            columns = [*StructType.fromDDL(self.schema).names, WEEK]
+            latest = latest_per_key(incoming.select(columns), self.key, self.version)
             latest.hint("rebalance", WEEK).write.mode("append").partitionBy(WEEK).parquet(f"{self.path}/rows")
         if crowded := [week for week in weeks if self._appends(week) > MAX_APPENDS]:
             with staging.new_subfolder() as staged:

@@ -82,7 +82,7 @@ def test_the_subsampled_preset_grows_each_tree_on_another_four_fifths(prepared):
 def test_histograms_summed_over_tasks_give_the_same_trees(prepared, monkeypatch, name):
     monkeypatch.setattr(boosting, "ROUNDS_PER_STORE", 2)
     family = family_named(name)
-    candidates = [{"learning_rate": 0.3, "max_depth": 3, "rounds": 4}, {"learning_rate": 0.1, "max_depth": 1, "rounds": 2}]
+    candidates = [dict(zip(("learning_rate", "max_depth", "rounds"), values)) for values in [(0.3, 3, 4), (0.1, 1, 2)]]
     in_passes = family.learner(prepared.training.repartition(3), prepared.size, candidates, TreeLimits(block_cells=0))
     assert list(map(node_lists, in_passes)) == list(map(node_lists, prepared.fit_all(family, candidates)))
 

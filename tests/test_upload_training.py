@@ -52,7 +52,7 @@ def test_a_table_needs_the_target_and_both_classes(spark, tmp_path):
 
 def test_each_layout_learns_from_its_own_columns(spark, tmp_path):
     def upload(header, *records):
-        return "\n".join([f"scheduled_time,time_taken,bed_time,{header}", *(f"8:00,8:00,22:00,{own}" for own in records)])
+        return "\n8:00,8:00,22:00,".join([f"scheduled_time,time_taken,bed_time,{header}", *records])
 
     folder = folder_with(
         tmp_path / "in",

@@ -94,7 +94,8 @@ def test_unseen_categories(run):
     requests = [{"body": request_body(**usual | change)} for change in changes]
     tests = [{}, {}, {}, {"occupation": "clerical"}]
     unseen = run(scoring.unseen_categories, patient_days=[{}], holdout_days=tests, score_requests=requests)
-    assert tuples(unseen) == [("requests", "occupation", "missing", 1, 0.5), ("test", "occupation", "clerical", 1, 0.25)]
+    expected = [("requests", "occupation", "missing", 1, 0.5), ("test", "occupation", "clerical", 1, 0.25)]
+    assert tuples(unseen) == expected
 
 
 def test_score_upload_files(run):
