@@ -6,12 +6,13 @@ next, so above the pieces the product is plain concatenation, as it is everywher
 
 A join re-encodes only a window around the seam, which is exact for this reason. Until a merge first crosses the
 border between two neighbouring tokens, their bytes merge just as they would alone. So a sequence of tokens is the
-encoding of its bytes if and only if each neighbouring pair is the encoding of that pair's bytes. If the re-encoded
-window still begins and ends with the same tokens, every pair lies within the window or within one of the two sides.
+encoding of its bytes if and only if each neighbouring pair is the encoding of that pair's bytes. Pairs within the
+re-encoded window or within one side are so already, which leaves only the two at the window's edges to check.
 """
 
 import base64
 import heapq
+from array import array
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -61,7 +62,7 @@ class Vocabulary:
         self.spellings = {rank: token for token, rank in ranks.items()}
         self._pieces = _Memo(self._encode_piece)
         self._subtrees = _Memo(self.reduce)
-        self._windows = _Memo(self.merge)
+        self._windows = _Memo(self._encode_again)
 
     def __reduce__(self):
         return type(self), (self.ranks, self.pattern.pattern)
@@ -85,46 +86,41 @@ class Vocabulary:
         return self.join(self._subtrees[data[:middle]], self._subtrees[data[middle:]])
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The product of two encodings. The window doubles on a side until its outermost token there is unchanged."""
+        """The product of two encodings. The window doubles on a side until the token outside it proves stable."""
         if not left or not right:
             return left + right
         back = ahead = 1
         while True:
-            window = left[-back:] + right[:ahead]
-            merged = self._windows[b"".join(map(self.spellings.__getitem__, window))]
-            left_stable = back >= len(left) or merged[0] == window[0]
-            right_stable = ahead >= len(right) or merged[-1] == window[-1]
+            before, merged, after = left[:-back], self._windows[left[-back:] + right[:ahead]], right[ahead:]
+            left_stable = not before or self._windows[edge := (before[-1], merged[0])] == edge
+            right_stable = not after or self._windows[edge := (merged[-1], after[0])] == edge
             if left_stable and right_stable:
-                return left[:-back] + merged + right[ahead:]
+                return before + merged + after
             back, ahead = back * (1 if left_stable else 2), ahead * (1 if right_stable else 2)
 
     def merge(self, data: bytes) -> Tokens:
         """Encode a window from its single bytes, always merging the leftmost pair of the lowest rank."""
-        end_of = {start: start + 1 for start in range(len(data))}
-        start_of = {end: start for start, end in end_of.items()}
-        pairs = []
-
-        def offer(border: int) -> None:
-            if 0 < border < len(data):
-                start, end = start_of[border], end_of[border]
-                if (rank := self.ranks.get(data[start:end])) is not None:
-                    heapq.heappush(pairs, (rank, start, border, end))
-
-        for border in range(1, len(data)):
-            offer(border)
+        ranks, size = self.ranks, len(data)
+        end_of, start_of = list(range(1, size + 1)), list(range(-1, size))
+        pairs = sorted((ranks[pair], at, at + 2) for at in range(size - 1) if (pair := data[at : at + 2]) in ranks)
         while pairs:
-            _, start, border, end = heapq.heappop(pairs)
-            if end_of.get(start) == border and end_of.get(border) == end:
-                del end_of[border]
-                end_of[start], start_of[end] = end, start
-                offer(start)
-                offer(end)
-        return tuple(self.ranks[data[start:end]] for start, end in end_of.items())
+            _, start, end = heapq.heappop(pairs)
+            border = end_of[start]
+            if 0 < border < end and end_of[border] == end:
+                end_of[start], end_of[border], start_of[end] = end, 0, start
+                if start and (pair := data[start_of[start] : end]) in ranks:
+                    heapq.heappush(pairs, (ranks[pair], start_of[start], end))
+                if end < size and (pair := data[start : end_of[end]]) in ranks:
+                    heapq.heappush(pairs, (ranks[pair], start, end_of[end]))
+        return tuple([ranks[data[start:end]] for start, end in enumerate(end_of) if end])
+
+    def _encode_again(self, window: Tokens) -> Tokens:
+        return self.merge(b"".join(map(self.spellings.__getitem__, window)))
 
     def _encode_piece(self, piece: str) -> bytes:
         """A piece that is a token stays whole, even if no order of merges would reach it."""
         data = piece.encode()
-        return np.array((self.ranks[data],) if data in self.ranks else self.reduce(data), np.int32).tobytes()
+        return array("i", (self.ranks[data],) if data in self.ranks else self.reduce(data)).tobytes()
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
