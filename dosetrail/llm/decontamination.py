@@ -6,7 +6,8 @@ where they are. Words are compared by spelling, not by hash, and the documents a
 
 Words are runs of digits, letters (A-Z lower-cased) and non-ASCII characters. A match counts from ``window`` words on,
 or if it is the whole of a shorter item. Null and wordless texts match nothing. Benchmark rows with the same
-``item_id`` are one item, and a null id is the empty string.
+``item_id`` are one item, and a null id is the empty string. A text longer than a shard is a shard of its own, and an
+empty benchmark contaminates nothing.
 """
 
 import math
@@ -50,6 +51,8 @@ def find_contamination(
     A match has its ``start`` in the document and its ``length``, both in words, and the ``item_id``. Matches are
     sorted, and none lies inside another of the same benchmark text. The benchmark is sent to the tasks in blocks of
     about ``block_bytes``; each block after the first costs a further pass, and their matches are joined back.
+
+    Every row is returned, whether its id is null or repeated. Input columns with the added names are replaced.
     """
     searches = (
         text_function(partial(_search_shard, items=items, window=window), OVERLAP_TYPE, SHARD_BYTES, SHARD_ROWS)
@@ -87,6 +90,16 @@ def drop_contaminated(
     return find_contamination(rows, benchmark, window, block_bytes).where("NOT contaminated").select("row.*")
 
 
+def longest_matches(found: DataFrame) -> DataFrame:
+    """For each item that ``find_contamination`` has ``found``: its ``n_matches``, and the longest one's place.
+
+    That is its ``length``, ``doc_id`` and ``start``. The smallest id wins a tie, null first, and then the first start.
+    """
+    by_item = found.selectExpr("doc_id", "inline(matches)").groupBy("item_id")
+    best = by_item.agg(F.expr("count(*) AS n_matches"), F.expr("min(struct(-length, length, doc_id, start)) AS best"))
+    return best.select("item_id", "n_matches", "best.length", "best.doc_id", "best.start")
+
+
 def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Items]:
     """The benchmark, measured first and then fetched one block at a time. There is always at least one block."""
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
@@ -106,7 +119,7 @@ def _search_shard(texts: pa.Array, items: _Items, window: int) -> pa.Array:
     index = SuffixArray(np.insert(words.ids, words.bounds[1:], len(words.vocabulary) + np.arange(len(texts))))
     bounds = words.bounds + np.arange(len(texts) + 1)
     in_shard = pc.index_in(items.words.vocabulary, words.vocabulary).fill_null(-1).to_numpy()
-    item, start, length = _longest_matches(index, in_shard[items.words.ids], items.words.bounds, window)
+    item, start, length = _match_lengths(index, in_shard[items.words.ids], items.words.bounds, window)
 
     # A match that ends where an earlier one of its item ends is only that one's tail.
     by_item = np.lexsort((start, item))
@@ -118,7 +131,7 @@ def _search_shard(texts: pa.Array, items: _Items, window: int) -> pa.Array:
     return pa.StructArray.from_arrays([np.diff(words.bounds), matches], ["n_words", "matches"])
 
 
-def _longest_matches(index: SuffixArray, ids: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+def _match_lengths(index: SuffixArray, ids: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """Each item and shard position at which a window of that item occurs, with the longest match from there.
 
     A cell stands for one item and one place in the suffix array. The cells are those in the ranges of whole windows,

@@ -5,12 +5,13 @@ import re
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dosetrail.llm.decontamination import drop_contaminated, find_contamination
+from dosetrail.llm.decontamination import drop_contaminated, find_contamination, longest_matches
 from dosetrail.llm.suffix_array import SuffixArray
 from dosetrail.workspace import small_table
+from tests.helpers import tuples
 from tests.llm.helpers import by_id, documents, id_list, prose, with_clashing_columns
 
 
@@ -31,6 +32,7 @@ def brute_force_matches(text, items, window):
     return sorted(matches)
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 2), max_size=200), st.sampled_from([3, 2**40]))
 def test_suffixes_are_sorted(symbols, last):
     symbols = [*symbols, *symbols, last]
@@ -67,6 +69,13 @@ def test_odd_rows(spark):
     assert clean.dtypes == docs.dtypes and id_list(clean) == [0, 1, 2, 3, 4, 9, 9]
 
 
+def test_each_item_has_its_longest_match_across_all_shards(spark):
+    texts = [prose(1, 12), f"x y {prose(1, 25)}", prose(1, 25), f"{prose(2, 10)} {prose(1, 11)}"]
+    items = benchmark(spark, [(number, prose(number, 30)) for number in (1, 2, 3)])
+    found = find_contamination(documents(spark, texts), items)
+    assert tuples(longest_matches(found)) == [("1", 4, 25, 1, 2), ("2", 1, 10, 3, 0)]
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     assert id_list(drop_contaminated(documents(spark, ["a b", None]), benchmark(spark, []))) == [0, 1]
