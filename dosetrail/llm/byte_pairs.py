@@ -27,6 +27,7 @@ from dosetrail.llm.arrays import as_lists, bounds_of, flattened, ranges
 from dosetrail.llm.frames import limit_batches, text_function
 
 # The usual split of byte-level vocabularies: contractions, words, numbers, other marks and white space.
+# Whether a very new character is a letter depends on the Unicode version of the installed regex package.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MEMO_BYTES = 32 << 20
@@ -36,7 +37,7 @@ Tokens = tuple[int, ...]
 
 
 class _Memo(dict):
-    """The results of a function of a string or bytes. All are forgotten when they outgrow about ``MEMO_BYTES``."""
+    """The results of a function of a sequence. All are forgotten when they outgrow about ``MEMO_BYTES``."""
 
     def __init__(self, compute):
         super().__init__()
@@ -124,7 +125,11 @@ class Vocabulary:
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``token_ids``, which are empty for a null or empty text. There are no special tokens."""
+    """Add ``token_ids``, which are empty for a null or empty text. There are no special tokens.
+
+    Each row is encoded whole and alone, whatever its id, so an empty table stays empty. Of pairs with equal rank the
+    leftmost merges first. A column ``token_ids`` is replaced.
+    """
     return docs.withColumn("token_ids", text_function(vocabulary.encode, "array<int>"))
 
 

@@ -5,6 +5,7 @@ last across the salts. Every stage groups by the whole text as well, so equal di
 A digest with too few copies to burden a task has a single salt, and its text is shuffled only once.
 
 Texts are equal if they are identical, null being empty. The largest ``doc_id`` stays, and a null id is the smallest.
+Texts of any length are compared whole, other columns play no part whatever their names, and an empty table stays empty.
 """
 
 from collections.abc import Callable

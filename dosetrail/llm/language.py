@@ -124,7 +124,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score``: its share, from 0 to 1, of the positive outputs of all languages.
 
     The first language by name wins a tie. A text without a letter, null included, is ``und`` with score 0, and so is
-    every text if the model has learned no language.
+    every text if the model has learned no language. Each row is read whole and alone, whatever its id, so an empty
+    table stays empty. Input columns with the added names are replaced.
     """
     prediction = text_function(model.predict, "struct<lang_pred: string, score: double>", BLOCK_BYTES, BLOCK_ROWS)
     return with_fields(docs, prediction)

@@ -147,7 +147,11 @@ def fit_tagger(
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
-    """Add ``spans``: all that the ``RULES`` find and what the tagger finds beyond them. A null text has none."""
+    """Add ``spans``: all that the ``RULES`` find and what the tagger finds beyond them.
+
+    A null or empty text has none, and a long one is read whole. Spans that start together are in the order of the
+    rules. Each row is judged alone, whatever its id, so an empty table stays empty. A column ``spans`` is replaced.
+    """
     return docs.withColumn("spans", find_spans(RULES, tagger.find))
 
 

@@ -95,7 +95,8 @@ def classify_documents(
     """Each row's ``doc_id`` and its chance of 1 as ``<target>_score``, ``<target>_text`` and ``<target>_metadata``.
 
     The first combines the other two. A target without any label gives every row one half.
-    See ``document_views`` for the inputs.
+    A null text counts as empty, a long one is read whole, repeated rows are all scored alike, and an empty table stays
+    empty. No other column is read or returned, whatever its name. See ``document_views`` for the inputs.
     """
     with scratch_tables(docs.sparkSession) as store:
         views = store(document_views(docs, labels, pages, targets, metadata))

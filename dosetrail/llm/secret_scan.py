@@ -129,5 +129,10 @@ def recall_threshold(secret_scores: np.ndarray, recall: float, confidence: float
 
 
 def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
-    """Add ``spans``: all that the ``RULES`` find, and beyond them the model's of kind ``secret``. Null has none."""
+    """Add ``spans``: all that the ``RULES`` find, and beyond them the model's of kind ``secret``.
+
+    A null or empty text has none, and a long text or candidate is read whole. Spans that start together are in the
+    order of the rules. Each row is judged alone, whatever its id, so an empty table stays empty. A column ``spans`` is
+    replaced.
+    """
     return docs.withColumn("spans", find_spans(RULES, model.find))

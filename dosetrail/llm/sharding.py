@@ -61,7 +61,11 @@ def stored_versions(spark: SparkSession, folder: str, complete: bool = True) ->
 
 
 def with_slots(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """Add each record's ``size`` in bytes and its ``virtual_slot``. A record without an id is hashed by its text."""
+    """Add each record's ``size`` in bytes and its ``virtual_slot``. A record without an id is hashed by its text.
+
+    A null text has no bytes. Records are never split, and those with one id share a slot, so a huge one can outweigh
+    its share of a shard. Input columns with the added names are replaced, here and in ``place``.
+    """
     key = F.when(F.col("doc_id").isNull(), F.xxhash64(text_or_empty()))
     key = key.otherwise(F.xxhash64(F.col("doc_id").cast("bigint")))
     size = F.octet_length(text_or_empty()).cast("bigint") + RECORD_OVERHEAD
@@ -74,7 +78,8 @@ def rebalance(
     """Edit the folder's latest map, or start one, so that the shards of ``with_slots`` records are near equal in bytes.
 
     Slots move until the largest and the smallest shard differ by ``tolerance`` of the mean, or no move helps.
-    The result is stored as a new version, unless nothing changed.
+    The result is stored as a new version, unless nothing changed. The lowest shard wins a tie, and without any records
+    the slots are dealt out evenly.
     """
     spark = records.sparkSession
     current = SlotMap.load(spark, folder)

@@ -57,7 +57,8 @@ def judge_urls(
     """Add ``host``, ``path``, ``rule``, ``bad_share``, ``bad_share_bound`` and ``verdict`` to rows with a ``url``.
 
     The longest fitting rule decides, the first listed on a tie. Without one, a page is blocked if its host's bound
-    exceeds ``max_bad_share``. Null and malformed URLs share the empty host. See ``host_reputation`` for the rest.
+    exceeds ``max_bad_share``. Null and malformed URLs share the empty host. Every row is returned, repeated or not,
+    an empty table stays empty, and input columns with the added names are replaced. See ``host_reputation`` for more.
     """
     url, key = F.col("url"), unused_name()
     reputation = host_reputation(pages, outcomes, confidence, suffixes)
