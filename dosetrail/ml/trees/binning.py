@@ -69,21 +69,24 @@ class Block:
         return cls(binning, *map(np.concatenate, zip(*parts)))
 
     def histogram(self, node: np.ndarray, nodes: int, amounts: np.ndarray) -> np.ndarray:
-        """Sum each row of ``amounts`` by node, slot and bin, over all slots. Training rows of node -1 are left out.
+        """Sum each row of ``amounts`` by node, slot and bin, over all slots. Negative nodes are left out.
 
-        Most slots are indicators, so only the unusual bins are counted, and each usual one gets the remainder.
+        Most slots are indicators, so few but the unusual bins are counted, and each usual one gets the remainder.
         """
-        rows, cells, starts = self._unusual
-        width = self.binning.widths.sum()
-        index = ((node + 1) * width).take(rows) + cells
-        sums = np.stack([np.bincount(index, amount.take(rows), (nodes + 1) * width)[width:] for amount in amounts])
-        totals = np.stack([np.bincount(node + 1, amount, nodes + 1)[1:] for amount in amounts])
+        (cells, starts), width = self._unusual, self.binning.widths.sum()
+        rows = np.flatnonzero((node >= 0) & (amounts[1] > 0))
+        node, amounts = node[rows], amounts.take(rows, axis=1)
+        index = (cells.take(rows, axis=0) + (node * width)[:, None]).ravel()
+        sums = np.array([np.bincount(index, amount.repeat(cells.shape[1]), nodes * width) for amount in amounts], float)
+        totals = np.stack([np.bincount(node, amount, nodes) for amount in amounts])
         by_node = sums.reshape(len(amounts), nodes, width)
-        by_node[:, :, starts + self.binning.usual] = totals[:, :, None] - np.add.reduceat(by_node, starts, axis=2)
+        by_node[:, :, starts + self.binning.usual] += totals[:, :, None] - np.add.reduceat(by_node, starts, axis=2)
         return sums
 
     @cached_property
-    def _unusual(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _unusual(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's unusual bins as histogram columns, padded with usual ones, and the first column of each slot."""
         starts = self.binning.widths.cumsum() - self.binning.widths
-        rows, slots = np.nonzero(self.bins != np.array(self.binning.usual, self.bins.dtype))
-        return np.ascontiguousarray(rows), starts[slots] + self.bins[rows, slots], starts
+        is_usual = self.bins == np.array(self.binning.usual, self.bins.dtype)
+        slots = np.argsort(is_usual, axis=1, kind="stable")[:, : (~is_usual).sum(axis=1).max()]
+        return starts[slots] + np.take_along_axis(self.bins, slots, axis=1), starts

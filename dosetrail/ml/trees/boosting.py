@@ -88,8 +88,18 @@ def fit_boosted(
     ]
 
 
-def _histogram(block: Block, tree: Tree, at: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    return block.histogram(np.maximum(at - tree.first_open, -1), tree.open_nodes, amounts)
+def _level_histogram(block: Block, node: np.ndarray, amounts: np.ndarray, parents: np.ndarray | None) -> np.ndarray:
+    """The sums by amount, node and column. Only the smaller of two siblings is counted; the other has the rest."""
+    if parents is None:
+        return block.histogram(node, 1, amounts)[:, None]
+    pairs = np.arange(parents.shape[1])
+    smaller = 2 * pairs + np.bincount(node[node >= 0], minlength=2 * len(pairs)).reshape(-1, 2).argmin(axis=1)
+    pair_of = np.full(2 * len(pairs) + 1, -1)
+    pair_of[smaller] = pairs
+    counted = block.histogram(pair_of[np.maximum(node, -1)], len(pairs), amounts).reshape(parents.shape)
+    sums = np.empty((len(amounts), 2 * len(pairs), parents.shape[2]))
+    sums[:, smaller], sums[:, smaller ^ 1] = counted, parents - counted
+    return sums
 
 
 def _boost_block(booster: Booster, block: Block) -> list[Tree]:
@@ -97,9 +107,12 @@ def _boost_block(booster: Booster, block: Block) -> list[Tree]:
     trees, totals = [], np.zeros(len(rows))
     for number in range(booster.rounds):
         tree, at, amounts = Tree.stump(len(widths)), np.zeros_like(rows), booster.amounts(block, number, totals)
+        parents = None
         for _ in range(booster.depth):
             if tree.open_nodes:
-                tree = tree.split(booster.splits(_histogram(block, tree, at, amounts), widths))
+                sums = _level_histogram(block, at - tree.first_open, amounts, parents)
+                splits = booster.splits(sums.reshape(len(amounts), -1), widths)
+                tree, parents = tree.split(splits), sums[:, splits.gain > 0]
                 at = tree.step(block.bins, rows, at)
         trees.append(tree)
         totals += tree.nodes["value"][at]
@@ -156,7 +169,8 @@ def _count(
         block = Block.of([batch], binning)
         for model, tree in growing.items():
             amounts = boosters[model].amounts(block, number, _totals(batch, block.bins, model, recent))
-            sums[model] = sums.get(model, 0) + _histogram(block, tree, tree.descend(block.bins), amounts)
+            node = tree.descend(block.bins) - tree.first_open
+            sums[model] = sums.get(model, 0) + block.histogram(node, tree.open_nodes, amounts)
     for model, total in sums.items():
         parts = [part.tobytes() for part in np.hsplit(total, growing[model].open_nodes)]
         nodes = np.arange(len(parts), dtype=np.int32)
