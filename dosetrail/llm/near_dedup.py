@@ -33,6 +33,9 @@ from dosetrail.llm.shingles import BINS, band_keys, shingle_sets, sketch
 from dosetrail.llm.skew import broadcast_if_small, hot_keys, salted_join, salts_for, with_group_values
 from dosetrail.workspace import materialize
 
+# A pivot leads dozens of buckets, and a salt gets about this many of its partners from each of them.
+PARTNERS_PER_SALT = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -170,7 +173,7 @@ def _ends(pairs: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Add whether each pair is ``linked``. A pivot's text travels once per salt, ahead of its partners' texts."""
-    salted = pairs.withColumn("salt", F.pmod(F.hash("node"), salts_for(F.col("crowd"))))
+    salted = pairs.withColumn("salt", F.pmod(F.hash("node"), salts_for(F.col("crowd"), PARTNERS_PER_SALT)))
     leads = salted.selectExpr("pivot", "pivot AS node", "0L AS crowd", "salt").distinct()
     queues = salted.unionByName(leads).join(texts, "node").repartition("pivot", "salt")
     return queues.sortWithinPartitions("pivot", "salt", "crowd").mapInArrow(

@@ -22,9 +22,9 @@ def hot_keys(df: DataFrame, key: str, *aggregates: Column, above: int = ROWS_PER
     return counted.where(F.col("_rows") > F.greatest(share, F.lit(above)))
 
 
-def salts_for(rows: Column) -> Column:
+def salts_for(rows: Column, rows_per_salt: int = ROWS_PER_SALT) -> Column:
     """How many parts a group of this many rows is split into; one if the number is null."""
-    return F.least(F.ceil(F.coalesce(rows, F.lit(1)) / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    return F.least(F.ceil(F.coalesce(rows, F.lit(1)) / rows_per_salt), F.lit(MAX_SALTS))
 
 
 def salted_join(many: DataFrame, one: DataFrame, keys: Sequence[str], hot: DataFrame, spread: Column) -> DataFrame:
