@@ -11,7 +11,8 @@ component of links. Finding the groups takes a spanning set of links, not all of
 4. What remains are pairs from different groups that share a rare shingle early enough to reach the threshold.
 
 No bucket is capped. A link can only be missed if its two sketches agree in no band; see ``Similarity.max_miss``.
-A null or wordless text has an empty set and is linked with nothing. A null id is larger than any other.
+A null or wordless text has an empty set and is linked with nothing. A null id is larger than any other. Texts of any
+length are shingled whole, other columns play no part whatever their names, and an empty table stays empty.
 """
 
 from collections.abc import Iterator
@@ -62,7 +63,7 @@ class Similarity:
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """For each row: ``doc_id``, ``n_shingles``, its group's smallest id as ``component_id``, and whether it is ``kept``.
+    """For each row: ``doc_id``, ``n_shingles``, its group's smallest id as ``component_id``, and ``kept``.
 
     A row is ``kept`` if its id is the ``component_id``, so rows that tie for the smallest id all are.
     """
@@ -98,7 +99,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         rows = store(with_group_values(signed.where("size > 0"), "digest", node=F.min("number")).drop("digest"))
         roots = _link(docs, rows.where("node = number"), similarity, store)
 
-        members = salted_join(rows.select("row", "size", "node"), roots, ["node"], hot_keys(rows, "node"), F.hash("row"))
+        members = salted_join(rows.drop("bands"), roots, ["node"], hot_keys(rows, "node"), F.hash("row"))
         members = store(members.selectExpr("row", "size", "coalesce(root, node) AS root"))
         grouped = with_group_values(members, "root", keeper=F.min("row")).drop("root")
         return materialize(grouped.unionByName(signed.where("size = 0").selectExpr("row", "size", "row AS keeper")))
@@ -203,4 +204,4 @@ def _signatures(texts: pa.Array, similarity: Similarity) -> pa.Array:
     keys = band_keys(sketch(sets), similarity.band_rows)
     digests = pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets], pa.binary())
     bands = as_lists(keys.ravel(), keys.shape[1] * np.arange(len(sets) + 1))
-    return pa.StructArray.from_arrays([[len(shingles) for shingles in sets], digests, bands], ["size", "digest", "bands"])
+    return pa.StructArray.from_arrays([list(map(len, sets)), digests, bands], ["size", "digest", "bands"])
