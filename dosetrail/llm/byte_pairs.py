@@ -13,18 +13,19 @@ re-encoded window or within one side are so already, which leaves only the two a
 import base64
 import heapq
 from array import array
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosetrail.llm.arrays import as_lists, bounds_of, flattened, ranges
-from dosetrail.llm.frames import limit_batches, text_function
+from dosetrail.llm.frames import limit_batches, text_function, with_fields
 
 # The usual split of byte-level vocabularies: contractions, words, numbers, other marks and white space.
 # Whether a very new character is a letter depends on the Unicode version of the installed regex package.
@@ -37,14 +38,11 @@ Tokens = tuple[int, ...]
 
 
 class _Memo(dict):
-    """The results of a function of a sequence. All are forgotten when they outgrow about ``MEMO_BYTES``."""
+    """Results by what they were computed from. All are forgotten when they outgrow about ``MEMO_BYTES``."""
 
-    def __init__(self, compute):
-        super().__init__()
-        self.compute, self.size = compute, 0
+    size = 0
 
-    def __missing__(self, key):
-        value = self.compute(key)
+    def keep(self, key: Sequence, value: Sequence) -> Sequence:
         if self.size > MEMO_BYTES:
             self.clear()
             self.size = 0
@@ -61,9 +59,7 @@ class Vocabulary:
             raise ValueError("A byte-level vocabulary must have a token for each of the 256 bytes")
         self.ranks, self.pattern = dict(ranks), regex.compile(pattern)
         self.spellings = {rank: token for token, rank in ranks.items()}
-        self._pieces = _Memo(self._encode_piece)
-        self._subtrees = _Memo(self.reduce)
-        self._windows = _Memo(self._encode_again)
+        self._pieces, self._subtrees, self._windows = _Memo(), _Memo(), _Memo()
 
     def __reduce__(self):
         return type(self), (self.ranks, self.pattern.pattern)
@@ -76,15 +72,26 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text."""
-        packed = [b"".join(map(self._pieces.__getitem__, self.pattern.findall(text))) for text in texts.to_pylist()]
+        known = self._pieces.get
+        packed = [
+            b"".join([known(piece) or self._encode_piece(piece) for piece in self.pattern.findall(text)])
+            for text in texts.to_pylist()
+        ]
         return as_lists(np.frombuffer(b"".join(packed), np.int32), bounds_of([len(ids) // 4 for ids in packed]))
 
+    def decode(self, token_ids: pa.Array) -> pa.Array:
+        """The bytes that each list of ids spells: none for a null list, and null if an id is null or unknown."""
+        ids = token_ids.flatten()
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._by_id)))
+        leaves = self._by_id.take(pc.if_else(known, ids, None))
+        return _concatenate_upwards(leaves, token_ids.value_lengths().fill_null(0).to_numpy())
+
     def reduce(self, data: bytes) -> Tokens:
         """Encode the halves and join them."""
         if len(data) <= 2:
             return self.merge(data)
         middle = len(data) // 2
-        return self.join(self._subtrees[data[:middle]], self._subtrees[data[middle:]])
+        return self.join(self._encode_half(data[:middle]), self._encode_half(data[middle:]))
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The product of two encodings. The window doubles on a side until the token outside it proves stable."""
@@ -92,9 +99,9 @@ class Vocabulary:
             return left + right
         back = ahead = 1
         while True:
-            before, merged, after = left[:-back], self._windows[left[-back:] + right[:ahead]], right[ahead:]
-            left_stable = not before or self._windows[edge := (before[-1], merged[0])] == edge
-            right_stable = not after or self._windows[edge := (merged[-1], after[0])] == edge
+            before, merged, after = left[:-back], self._encode_again(left[-back:] + right[:ahead]), right[ahead:]
+            left_stable = not before or self._encode_again(edge := (before[-1], merged[0])) == edge
+            right_stable = not after or self._encode_again(edge := (merged[-1], after[0])) == edge
             if left_stable and right_stable:
                 return before + merged + after
             back, ahead = back * (1 if left_stable else 2), ahead * (1 if right_stable else 2)
@@ -115,13 +122,23 @@ class Vocabulary:
                     heapq.heappush(pairs, (ranks[pair], start, end_of[end]))
         return tuple([ranks[data[start:end]] for start, end in enumerate(end_of) if end])
 
-    def _encode_again(self, window: Tokens) -> Tokens:
-        return self.merge(b"".join(map(self.spellings.__getitem__, window)))
-
     def _encode_piece(self, piece: str) -> bytes:
         """A piece that is a token stays whole, even if no order of merges would reach it."""
         data = piece.encode()
-        return array("i", (self.ranks[data],) if data in self.ranks else self.reduce(data)).tobytes()
+        tokens = (self.ranks[data],) if data in self.ranks else self.reduce(data)
+        return self._pieces.keep(piece, array("i", tokens).tobytes())
+
+    def _encode_half(self, data: bytes) -> Tokens:
+        return self._subtrees.get(data) or self._subtrees.keep(data, self.reduce(data))
+
+    def _encode_again(self, window: Tokens) -> Tokens:
+        if known := self._windows.get(window):
+            return known
+        return self._windows.keep(window, self.merge(b"".join(map(self.spellings.__getitem__, window))))
+
+    @cached_property
+    def _by_id(self) -> pa.Array:
+        return pa.array(map(self.spellings.get, range(max(self.spellings) + 1)), pa.binary())
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -135,26 +152,29 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the bytes that ``token_ids`` spell as ``decoded``: none for a null list, null if an id is null or unknown."""
-    spellings = pa.array(map(vocabulary.spellings.get, range(max(vocabulary.spellings) + 1)), pa.binary())
 
     def decode(token_ids: pa.Array) -> pa.Array:
-        ids = token_ids.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings)))
-        leaves = spellings.take(pc.if_else(known, ids, None))
-        return _concatenate_upwards(leaves, token_ids.value_lengths().fill_null(0).to_numpy())
+        return vocabulary.decode(token_ids)
 
     limit_batches(encoded.sparkSession)
     return encoded.withColumn("decoded", F.arrow_udf(decode, "binary")("token_ids"))
 
 
-def packed_ids(token_ids: Column) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form in which trainers map them into memory."""
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Both steps in one Python worker per task, where chaining them would keep two busy.
+
+    Also adds the ``packed_ids``, as the little-endian unsigned 32-bit integers that trainers map into memory.
+    """
 
-    def pack(lists: pa.Array) -> pa.Array:
-        ids, bounds = flattened(lists)
-        return pa.array([part.tobytes() for part in np.split(ids.astype("<u4"), bounds[1:-1])], pa.binary())
+    def round_trip(texts: pa.Array) -> pa.Array:
+        token_ids = vocabulary.encode(texts)
+        ids, bounds = flattened(token_ids)
+        packed = pa.array([part.tobytes() for part in np.split(ids.astype("<u4"), bounds[1:-1])], pa.binary())
+        fields = {"token_ids": token_ids, "packed_ids": packed, "decoded": vocabulary.decode(token_ids)}
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    return F.arrow_udf(pack, "binary")(token_ids)
+    returns = "struct<token_ids: array<int>, packed_ids: binary, decoded: binary>"
+    return with_fields(docs, text_function(round_trip, returns))
 
 
 def _concatenate_upwards(nodes: pa.Array, counts: np.ndarray) -> pa.Array:

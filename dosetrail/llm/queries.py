@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosetrail.llm import personal_data, secret_scan
-from dosetrail.llm.byte_pairs import Vocabulary, decode_documents, encode_documents, packed_ids
+from dosetrail.llm.byte_pairs import Vocabulary, encode_and_decode
 from dosetrail.llm.decontamination import find_contamination
 from dosetrail.llm.exact_dedup import find_exact_duplicates
 from dosetrail.llm.frames import text_or_empty
@@ -124,10 +124,10 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each document's ``token_ids``, their number, and digests by which a reader can check the ids and the text."""
-    return decode_documents(encode_documents(docs.select("doc_id", "text"), vocabulary), vocabulary).select(
+    return encode_and_decode(docs.select("doc_id", "text"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(packed_ids(F.col("token_ids")), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )

@@ -1,12 +1,14 @@
 """Byte-level BPE, against the tiktoken library."""
 
+import weakref
+
 import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dosetrail.llm.byte_pairs import SPLIT_PATTERN, Vocabulary, decode_documents, encode_documents
+from dosetrail.llm.byte_pairs import SPLIT_PATTERN, Vocabulary, decode_documents, encode_and_decode, encode_documents
 from dosetrail.llm.queries import default_vocabulary
 from dosetrail.workspace import small_table
 from tests.helpers import column
@@ -53,7 +55,7 @@ def test_odd_rows_make_the_round_trip(spark):
     docs = documents(spark, [*texts, (None, "twice"), (None, "twice")])
     docs = with_clashing_columns(docs, "token_ids", "decoded")
     rows = decode_documents(encode_documents(docs, VOCABULARY), VOCABULARY).collect()
-    assert len(rows) == 8
+    assert len(rows) == 8 and rows == encode_and_decode(docs, VOCABULARY).drop("packed_ids").collect()
     for row in rows:
         assert (row.token_ids, row.decoded, row.digest) == (EXPECTED(row.text or ""), (row.text or "").encode(), "mine")
 
@@ -66,6 +68,14 @@ def test_unknown_ids_decode_to_null_and_an_empty_table_to_nothing(spark):
     assert decode_documents(encode_documents(documents(spark, []), VOCABULARY), VOCABULARY).collect() == []
 
 
+def test_a_finished_task_frees_its_memos_without_waiting_for_the_garbage_collector():
+    vocabulary = Vocabulary(SINGLE_BYTES)
+    encode(vocabulary, "some words")
+    alive = weakref.ref(vocabulary)
+    del vocabulary
+    assert alive() is None
+
+
 def test_a_vocabulary_must_cover_all_bytes():
     with pytest.raises(ValueError, match="256"):
         Vocabulary({b"a": 0})
