@@ -58,12 +58,11 @@ def drop_exact_duplicates(docs: DataFrame, salts: int = SALTS, digest: Digest =
     rows = docs.select(
         digest(text_or_empty()).alias("digest"),
         text_or_empty().alias("content"),
-        F.struct("doc_id", F.xxhash64(F.to_json(row))).alias("rank"),
-        row.alias("row"),
+        F.struct(F.struct("doc_id", F.xxhash64(F.to_json(row))).alias("rank"), row.alias("row")).alias("best"),
     )
-    hot = hot_keys(materialize(rows.select("digest")), "digest", above=1)
-    winners = _combine(rows, hot, salts, F.max("rank").alias("rank"), F.max_by("row", "rank").alias("row"))
-    restored = F.col("row").withField("text", F.when(F.col("row.text"), F.col("content")))
+    hot = materialize(hot_keys(materialize(rows.select("digest")), "digest", above=1))
+    winners = _combine(rows, hot, salts, F.max_by("best", "best.rank").alias("best"))
+    restored = F.col("best.row").withField("text", F.when(F.col("best.row.text"), F.col("content")))
     return winners.select(restored.alias("row")).select("row.*")
 
 
@@ -73,5 +72,6 @@ def _combine(rows: DataFrame, hot: DataFrame, salts: int, *merges: Column) -> Da
     salt = F.when(F.col("_rows").isNotNull(), F.spark_partition_id() % salts)
     salted = rows.join(F.broadcast(hot), "digest", "left").withColumn("salt", salt)
     merged = salted.groupBy("digest", "salt", "content").agg(*merges, F.count("salt").alias("salted")).drop("salt")
+    # Both branches read the same shuffle, as long as the caller uses all of the merged columns.
     across_salts = merged.where("salted > 0").groupBy("digest", "content").agg(*merges)
     return merged.where("salted = 0").drop("salted").unionByName(across_salts)

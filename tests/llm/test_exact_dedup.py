@@ -38,6 +38,13 @@ def test_a_text_in_a_third_of_the_rows_is_combined_across_salts(spark):
     assert drop_exact_duplicates(docs, salts=5).count() == 20_001
 
 
+def test_the_texts_are_scanned_and_shuffled_once(spark, tmp_path):
+    documents(spark, ["a", "a", "b"]).write.parquet(str(tmp_path / "docs"))
+    kept = drop_exact_duplicates(spark.read.parquet(str(tmp_path / "docs")))
+    assert len(kept.collect()) == 2
+    assert kept._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0].count("FileScan") == 1
+
+
 def test_empty_table(spark):
     docs = documents(spark, [])
     assert find_exact_duplicates(docs).count() == drop_exact_duplicates(docs).count() == 0
