@@ -12,12 +12,12 @@ from dosetrail.llm.skew import with_group_values
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
-    """From two columns of linked integers, each ``node`` with the ``root``, or smallest node, of its component.
+    """From two stored columns of linked integers, each ``node`` with the ``root``, or smallest node, of its component.
 
     Roots themselves have no row.
     """
     ends = links.toDF("a", "b").where("a != b")
-    edges = store(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct())
+    edges = ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
     while not _are_stars(edges):
         edges = store(_small_star(store(_large_star(edges))))
     return edges.withColumnRenamed("other", "root")

@@ -118,11 +118,11 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity, store: Stor
     texts = store(texts.join(_ends(crowded.where("NOT settled")), "node", "left_semi"))
     rare = store(rare_shingles(texts, similarity.width, similarity.percent))
     pairs = _pivot_pairs(rare, similarity)
-    verdicts = verdicts.union(store(_verified(store(_untried(pairs, verdicts)), texts, similarity)))
+    verdicts = verdicts.union(store(_verified(_untried(pairs, verdicts), texts, similarity)))
     roots = connected_components(verdicts.where("linked").select("node", "pivot"), store)
 
     pairs = _remaining_pairs(rare, roots, similarity, store)
-    links = store(_verified(store(_untried(pairs, verdicts)), texts, similarity).where("linked"))
+    links = store(_verified(_untried(pairs, verdicts), texts, similarity).where("linked"))
     return connected_components(roots.union(links.select("node", "pivot")), store) if links.count() else roots
 
 
@@ -175,8 +175,9 @@ def _ends(pairs: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Add whether each pair is ``linked``. A pivot's text travels once per salt, ahead of its partners' texts."""
     salted = pairs.withColumn("salt", F.pmod(F.hash("node"), salts_for(F.col("crowd"), PARTNERS_PER_SALT)))
-    leads = salted.selectExpr("pivot", "pivot AS node", "0L AS crowd", "salt").distinct()
-    queues = salted.unionByName(leads).join(texts, "node").repartition("pivot", "salt")
+    # The pivot's own row has a crowd of 0, which sorts it first.
+    requests = salted.selectExpr("pivot", "salt", "stack(2, node, crowd, pivot, 0L) AS (node, crowd)").distinct()
+    queues = requests.join(texts, "node").repartition("pivot", "salt")
     return queues.sortWithinPartitions("pivot", "salt", "crowd").mapInArrow(
         partial(_compare, similarity=similarity), "pivot bigint, node bigint, crowd bigint, linked boolean"
     )
