@@ -12,9 +12,9 @@ from dosetrail.llm.skew import with_group_values
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
-    """From two stored columns of linked integers, each ``node`` with the ``root``, or smallest node, of its component.
+    """From a stored table of distinct pairs of integers, each ``node`` with the ``root`` of its component.
 
-    Roots themselves have no row.
+    A root is the smallest node of its component, and has no row itself.
     """
     ends = links.toDF("a", "b").where("a != b")
     edges = ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
@@ -36,7 +36,7 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the least of its neighbourhood."""
     around = with_group_values(_both_ways(edges), "node", least=F.min("other"))
-    return around.where("other > node").select(F.col("other").alias("node"), F.least("node", "least").alias("other"))
+    return around.where("other > node").selectExpr("other AS node", "least(node, least) AS other").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -38,7 +38,10 @@ def salted_join(many: DataFrame, one: DataFrame, keys: Sequence[str], hot: DataF
 
 
 def with_group_values(df: DataFrame, key: str, **aggregates: Column) -> DataFrame:
-    """Add aggregates over each row's group. Hot groups get theirs from a broadcast and are never brought together."""
+    """Add aggregates over each row's group. Hot groups get theirs from a broadcast and are never brought together.
+
+    Their rows are spread by a hash of all columns, so the rows should be distinct.
+    """
     values = F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     known = F.broadcast(hot_keys(df, key, values.alias("_known")).drop("_rows"))
     is_hot = F.col("_known").isNotNull()
