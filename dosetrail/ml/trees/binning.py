@@ -46,9 +46,13 @@ class Binning:
     def widths(self) -> np.ndarray:
         return np.array([len(cuts) + 1 for cuts in self.cuts])
 
+    @property
+    def dtype(self) -> np.dtype:
+        return np.min_scalar_type(self.widths.max() - 1)
+
     def apply(self, features: pa.Array) -> np.ndarray:
         values = matrix(features)
-        bins = np.empty(values.shape, np.min_scalar_type(self.widths.max() - 1))
+        bins = np.empty(values.shape, self.dtype)
         for slot, cuts in enumerate(self.cuts):
             bins[:, slot] = np.searchsorted(cuts, values[:, slot])
         return bins

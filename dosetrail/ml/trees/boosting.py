@@ -2,6 +2,7 @@
 
 Every level of every model's current tree comes from one pass: tasks sum their rows into histograms, these are added
 up by model and node, and only the chosen splits are collected. So a grid costs as many passes as its deepest model.
+The rows are binned once and stored as packed blocks, which a pass reads without converting a single value.
 
 Rows that fit into a single block have nothing to be added to. Each model then gets a task that goes on from level to
 level by itself. Gradients are rounded so that their sums are exact in any order, and both plans give the same trees.
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dosetrail.ml.trees.binning import Binning, Block, matrix, uniform
+from dosetrail.ml.trees.binning import Binning, Block, uniform
 from dosetrail.ml.trees.ensemble import TreeEnsemble, grow_in_tasks, learn_binning, learner_rows
 from dosetrail.ml.trees.tree import Splits, Tree
 from dosetrail.workspace import materialize
@@ -26,6 +27,7 @@ GRADIENT_STEPS = 1 << 16
 # Between two stores of every row's sum of tree values, a pass works out the trees since then afresh.
 ROUNDS_PER_STORE = 5
 
+BLOCK_SCHEMA = "bins binary, labels binary, draws binary, totals binary"
 HISTOGRAM_SCHEMA = "model int, node int, sums binary"
 SPLIT_SCHEMA = "model int, node int, slot long, bin long, gain double, value double, left double, right double"
 
@@ -120,19 +122,19 @@ def _boost_block(booster: Booster, block: Block) -> list[Tree]:
 
 
 def _boost_by_passes(rows: DataFrame, boosters: Sequence[Booster], binning: Binning) -> list[list[Tree]]:
-    rows = rows.selectExpr("*", f"CAST(array_repeat(0D, {len(boosters)}) AS array<double>) AS totals")
+    blocks = materialize(rows.mapInArrow(partial(_bin_rows, binning=binning, models=len(boosters)), BLOCK_SCHEMA))
     grown, stored_rounds = [[] for _ in boosters], 0
     for number in range(max(booster.rounds for booster in boosters)):
         if number == stored_rounds + ROUNDS_PER_STORE:
             advance = partial(_advance, binning=binning, recent=[trees[stored_rounds:] for trees in grown])
-            rows, stored_rounds = materialize(rows.mapInArrow(advance, rows.schema)), number
+            blocks, stored_rounds = materialize(blocks.mapInArrow(advance, BLOCK_SCHEMA)), number
         recent = [trees[stored_rounds:] for trees in grown]
         trees = {model: Tree.stump(len(binning.widths)) for model, each in enumerate(boosters) if number < each.rounds}
         growing, depth = trees, 0
         while growing := {at: trees[at] for at in growing if trees[at].open_nodes and depth < boosters[at].depth}:
             count = partial(_count, binning=binning, boosters=boosters, recent=recent, growing=growing, number=number)
             choose = partial(_choose, widths=binning.widths, boosters=boosters)
-            histograms = rows.mapInArrow(count, HISTOGRAM_SCHEMA).repartition("model", "node")
+            histograms = blocks.mapInArrow(count, HISTOGRAM_SCHEMA).repartition("model", "node")
             chosen = histograms.mapInArrow(choose, SPLIT_SCHEMA).toArrow().to_pandas()
             for model, own in chosen.sort_values("node").groupby("model"):
                 trees[model] = trees[model].split(Splits(*(own[name].to_numpy() for name in own.columns[2:])))
@@ -142,17 +144,33 @@ def _boost_by_passes(rows: DataFrame, boosters: Sequence[Booster], binning: Binn
     return grown
 
 
-def _totals(batch: pa.RecordBatch, bins: np.ndarray, model: int, recent: Sequence[Sequence[Tree]]) -> np.ndarray:
-    return sum((tree.predict(bins) for tree in recent[model]), matrix(batch["totals"])[:, model])
+def _packed(block: Block, totals: np.ndarray) -> pa.RecordBatch:
+    """One table row that holds a block and, model by model, its rows' ``totals`` of the tree values so far."""
+    arrays = {"bins": block.bins, "labels": block.labels.astype(np.uint8), "draws": block.draws, "totals": totals}
+    return pa.record_batch({name: [values.tobytes()] for name, values in arrays.items()})
+
+
+def _unpacked(batches: Batches, binning: Binning) -> Iterator[tuple[Block, np.ndarray]]:
+    kinds = (binning.dtype, np.uint8, np.int64, np.float64)
+    for batch in batches:
+        for row in zip(*batch.columns):
+            bins, labels, draws, totals = (np.frombuffer(cell.as_buffer(), kind) for cell, kind in zip(row, kinds))
+            yield Block(binning, bins.reshape(len(labels), -1), labels, draws), totals.reshape(-1, len(labels))
+
+
+def _bin_rows(batches: Batches, binning: Binning, models: int) -> Batches:
+    for batch in batches:
+        yield _packed(Block.of([batch], binning), np.zeros((models, len(batch))))
+
+
+def _add_trees(totals: np.ndarray, trees: Sequence[Tree], block: Block) -> np.ndarray:
+    return sum((tree.predict(block.bins) for tree in trees), totals)
 
 
 def _advance(batches: Batches, binning: Binning, recent: Sequence[Sequence[Tree]]) -> Batches:
     """Add the values of the recent trees to each row's ``totals``."""
-    for batch in batches:
-        bins = binning.apply(batch["features"])
-        totals = np.stack([_totals(batch, bins, model, recent) for model in range(len(recent))], axis=1)
-        lists = pa.ListArray.from_arrays(len(recent) * np.arange(len(bins) + 1), totals.ravel())
-        yield batch.drop_columns("totals").append_column("totals", lists)
+    for block, totals in _unpacked(batches, binning):
+        yield _packed(block, np.stack([_add_trees(own, trees, block) for own, trees in zip(totals, recent)]))
 
 
 def _count(
@@ -165,10 +183,9 @@ def _count(
 ) -> Batches:
     """One task's histogram for each open node of each growing tree."""
     sums = {}
-    for batch in batches:
-        block = Block.of([batch], binning)
+    for block, totals in _unpacked(batches, binning):
         for model, tree in growing.items():
-            amounts = boosters[model].amounts(block, number, _totals(batch, block.bins, model, recent))
+            amounts = boosters[model].amounts(block, number, _add_trees(totals[model], recent[model], block))
             node = tree.descend(block.bins) - tree.first_open
             sums[model] = sums.get(model, 0) + block.histogram(node, tree.open_nodes, amounts)
     for model, total in sums.items():
