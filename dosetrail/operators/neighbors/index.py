@@ -4,15 +4,19 @@ Donors are assigned to spatial regions of bounded size. Each distinct incomplete
 region, which tells how far away its k-th neighbour is at most. It then visits only those other regions that
 come closer than that, and the nearest donors of all its visits are merged. The result is exact, unless the
 number of further visits is limited.
+
+Every task gets a tree of bounded size that leads to the regions. If there are too many for that, it leads to areas,
+and a table holds a subtree for each of them. A row then goes through both levels, and still visits only near regions.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -35,7 +39,7 @@ BROADCAST_VISITS = 200_000
 class RegionSizes:
     """How finely the donors are cut up. The result of an exact search does not depend on it.
 
-    The sample that the regions are learned from has at most ``2 * max_regions * sample_per_region`` rows.
+    The sample that the top tree is learned from has at most ``2 * max_regions * sample_per_region`` rows.
     """
 
     min_rows: int = 2_000
@@ -83,6 +87,7 @@ class DonorIndex:
     lane_visits: int
     regions: RegionMap
     donors: DataFrame
+    subtrees: DataFrame | None = None
 
     @classmethod
     def build(
@@ -108,9 +113,27 @@ class DonorIndex:
         regions = RegionMap.from_sample(tasks.matrix(sample)[firsts], region_rows * shards // one_in, shards)
 
         useful = _without_spare_copies(rows, hashes[copies > 2].tolist(), neighbors)
-        sharded = useful.selectExpr("*", f"pmod(hash(donor_id), {shards}) AS shard")
-        donors = materialize(sharded.mapInArrow(regions.place_donors, tasks.DONOR_SCHEMA))
-        return cls(means, neighbors, region_rows, sizes.lane_visits(total), regions, donors)
+        donors = materialize(useful.mapInArrow(regions.place_donors, tasks.DONOR_SCHEMA))
+        index = cls(means, neighbors, region_rows, sizes.lane_visits(total), regions, donors)
+        return index if shards == 1 else index._with_subtrees(max(one_in // shards, 1))
+
+    def _with_subtrees(self, one_in: int) -> "DonorIndex":
+        """Grow each area's subtree from ``one_in`` so many of its donors, and move all of them on to their regions."""
+        shards, neighbors = self.regions.shards, self.neighbors
+        firsts = np.unique(self.regions.first_region).tolist()
+        areas = small_table(self.donors.sparkSession, zip(firsts), "region bigint").groupBy("region")
+        sampled = areas.cogroup(self.donors.where(f"xxhash64(donor_id) % {one_in} = 0").groupBy("region"))
+
+        def grow(area: pa.Table, sample: pa.Table) -> pa.Table:
+            return tasks.grow_subtree(area, sample, shards)
+
+        def place(donors: pa.Table, area: pa.Table) -> pa.Table:
+            # Copies that were too few to matter in an area could still swell a region.
+            return tasks.step_in_subtree(tasks.first_copies(donors, neighbors), area, RegionMap.place_donors)
+
+        subtrees = materialize(sampled.applyInArrow(grow, tasks.SUBTREE_SCHEMA))
+        donors = materialize(self._meet(self.donors, "donor_id", subtrees, place, tasks.DONOR_SCHEMA))
+        return replace(self, donors=donors, subtrees=subtrees)
 
     def fill_rows(self, df: DataFrame, probes: int | None = None) -> DataFrame:
         """``df`` with the indexed columns as doubles, and each null replaced as ``fill_cells`` describes."""
@@ -150,10 +173,8 @@ class DonorIndex:
         return salted_join(rows, fills, "_digest", hot_keys(rows, "_digest"), "left").drop("_digest")
 
     def _fills(self, points: DataFrame, probes: int | None) -> DataFrame:
-        regions = self.regions
-        sharded = points.selectExpr("*", f"pmod(hash(digest), {regions.shards}) AS shard")
-        at_home = materialize(self._search(sharded.mapInArrow(regions.visit_home, tasks.VISIT_SCHEMA)))
-        onward = at_home.drop("found").mapInArrow(lambda rows: regions.visit_others(rows, probes), tasks.VISIT_SCHEMA)
+        at_home = materialize(self._search(self._route(points, RegionMap.visit_home, tasks.VISIT_SCHEMA)))
+        onward = self._further_visits(at_home.drop("found"), probes)
         found = at_home.union(self._search(onward)).selectExpr("digest", "inline(found)").repartition("digest")
 
         nearest = first_per_group(found, ["digest", "axis"], "distance, donor_id", self.neighbors, "place")
@@ -162,31 +183,55 @@ class DonorIndex:
         fill = f"struct(donors.donor_id AS donor_ids, {mean} AS value)"
         return donors.groupBy("digest").agg(F.expr(f"map_from_entries(collect_list((axis, {fill})))"))
 
+    def _further_visits(self, at_home: DataFrame, probes: int | None) -> DataFrame:
+        leaving = at_home.selectExpr("*", "region AS home", "0D AS gap")
+        routes = self._route(leaving, partial(RegionMap.visit_others, probes=probes), tasks.ROUTE_SCHEMA)
+        if self.subtrees is not None and probes is not None:
+            # Each area has offered its closest regions, and the closest of all offers are taken.
+            ranked = routes.selectExpr("*", "row_number() OVER (PARTITION BY digest ORDER BY gap, region) AS place")
+            routes = ranked.where(f"place <= {probes} OR array_contains(radii, double('inf'))")
+        return routes.select(at_home.columns)
+
+    def _route(self, rows: DataFrame, step: tasks.Step, schema: str) -> DataFrame:
+        """Take a step in the top tree, and again in the subtrees that it leads to."""
+        routed = rows.mapInArrow(partial(step, self.regions), schema)
+        if self.subtrees is None:
+            return routed
+        descend = partial(tasks.step_in_subtree, step=step)
+        return materialize(self._meet(materialize(routed), "digest", self.subtrees, descend, schema))
+
     def _search(self, visits: DataFrame) -> DataFrame:
-        """Bring visits and donors together by region.
+        search = partial(tasks.search_region, k=self.neighbors)
+        return self._meet(visits, "digest", self.donors, search, tasks.FOUND_SCHEMA)
+
+    def _meet(self, guests: DataFrame, key: str, hosts: DataFrame, answer: Callable, schema: str) -> DataFrame:
+        """Bring two tables together by region, and ``answer`` each group of guests from its hosts.
 
-        A busy region is split into lanes, each with a share of its visits and a copy of its donors, so both
-        sides of every group are bounded. All shards of a region get the same number of lanes, which keeps the
-        table of lanes within twice ``max_regions`` rows.
+        A busy region is split into lanes by the guests' ``key``, each with a copy of the hosts, so both sides of every
+        group are bounded. Hosts that get no guests go no further.
         """
-        shards, neighbors = self.regions.shards, self.neighbors
-        area = F.expr(f"region div {shards}").alias("area")
-        demand = dict(visits.groupBy(area).count().collect())
-        lanes = [math.ceil(count / (shards * self.lane_visits)) for count in demand.values()]
-        *firsts, groups = accumulate([count * shards for count in lanes], initial=0)
-        layout = small_table(visits.sparkSession, zip(demand, lanes, firsts), "area bigint, lanes int, first int")
+        demand = guests.groupBy("region").agg(F.expr(f"int(ceil(count(*) / {self.lane_visits})) AS lanes"))
+        if self.regions.shards == 1:
+            # At most twice ``max_regions``: few enough to broadcast, and to deal out to the tasks in turn.
+            lanes = dict(demand.collect())
+            *firsts, groups = accumulate(lanes.values(), initial=0)
+            rows = zip(lanes, lanes.values(), firsts)
+            layout = F.broadcast(small_table(guests.sparkSession, rows, "region bigint, lanes int, first int"))
+            sides = guests.join(layout, "region"), hosts.join(layout, "region")
+        else:
+            layout = materialize(demand.selectExpr("*", "shiftleft(region, 32) AS first"))
+            groups = layout.agg(F.sum("lanes")).first()[0] or 0
+            sides = salted_join(guests, layout, "region", hot_keys(guests, "region")), hosts.join(layout, "region")
         partitions = max(min(math.ceil(groups * self.region_rows / DONORS_PER_TASK), groups), 1)
 
-        def by_group(rows: DataFrame, lane: str) -> GroupedData:
-            placed = rows.select("*", area).join(F.broadcast(layout), "area").selectExpr("*", f"{lane} AS lane")
-            numbered = placed.selectExpr(*rows.columns, f"int(first + region % {shards} * lanes + lane) AS group")
-            return numbered.repartitionById(partitions, "group").groupBy("group")
+        def by_group(rows: DataFrame, columns: Sequence[str], lane: str) -> GroupedData:
+            numbered = rows.selectExpr("*", f"{lane} AS lane").selectExpr(*columns, "first + int(lane) AS group")
+            deal = numbered.repartitionById if self.regions.shards == 1 else numbered.repartition
+            return deal(partitions, "group").groupBy("group")
 
-        guests = by_group(visits, "pmod(xxhash64(digest), lanes)")
-        hosts = by_group(self.donors, "explode(sequence(0, lanes - 1))")
-        return guests.cogroup(hosts).applyInArrow(
-            lambda left, right: tasks.search_region(left.drop("group"), right, neighbors), tasks.FOUND_SCHEMA
-        )
+        left = by_group(sides[0], guests.columns, f"pmod(xxhash64({key}), lanes)")
+        right = by_group(sides[1], hosts.columns, "explode(sequence(0, lanes - 1))")
+        return left.cogroup(right).applyInArrow(lambda own, others: answer(own.drop("group"), others), schema)
 
 
 class ResidentIndex(DonorIndex):

@@ -1,10 +1,12 @@
 """What the tasks of the neighbour join do with their Arrow batches.
 
 A *visit* takes one incomplete ``point`` to one ``region`` of donors. Its ``radii`` hold, for each missing
-coordinate in turn, the distance beyond which a donor is of no more interest.
+coordinate in turn, the distance beyond which a donor is of no more interest. A *route* is a visit still on its way,
+which also knows the ``home`` region that it comes from and the squared ``gap`` to its destination.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
 from itertools import groupby
 
@@ -16,6 +18,8 @@ from dosetrail.operators.neighbors.kdtree import KdTree
 
 DONOR_SCHEMA = "donor_id bigint, point array<double>, region bigint"
 VISIT_SCHEMA = "digest string, point array<double>, region bigint, radii array<double>"
+ROUTE_SCHEMA = f"{VISIT_SCHEMA}, home bigint, gap double"
+SUBTREE_SCHEMA = "region bigint, subtree string"
 FOUND_SCHEMA = f"{VISIT_SCHEMA}, found array<struct<axis: bigint, distance: double, donor_id: bigint, value: double>>"
 
 # These bound a task's working memory, even if every point has to go everywhere.
@@ -29,13 +33,17 @@ Batches = Iterator[pa.RecordBatch]
 class RegionMap:
     """Cuts the space into regions with similar numbers of donors.
 
-    A tree leaf belongs to the ``shards`` consecutive regions from ``first_region[leaf]``. There is more than
-    one only when the donors would otherwise need a larger tree than is allowed.
+    A tree leaf belongs to an *area*: the ``shards`` consecutive regions from ``first_region[leaf]``. There is more than
+    one only when the donors would need a larger tree than is allowed. Each area then has a map of its own, its subtree.
+
+    A subtree's cuts say nothing of how far away its area is. So it also has ``boxes``, the least and the greatest
+    coordinates in each leaf's sample, by which regions of different areas are ranked. They never rule a region out.
     """
 
     tree: KdTree
     first_region: np.ndarray
     shards: int
+    boxes: np.ndarray | None = None
 
     @classmethod
     def from_sample(cls, sample: np.ndarray, leaf_size: int, shards: int) -> "RegionMap":
@@ -49,50 +57,93 @@ class RegionMap:
 
     def to_dict(self) -> dict:
         tree = {name: values.tolist() for name, values in asdict(self.tree).items()}
-        return {"tree": tree, "first_region": self.first_region.tolist(), "shards": self.shards}
+        boxes = {} if self.boxes is None else {"boxes": self.boxes.tolist()}
+        return {"tree": tree, "first_region": self.first_region.tolist(), "shards": self.shards} | boxes
 
     @classmethod
     def from_dict(cls, stored: dict) -> "RegionMap":
         tree = KdTree(**{name: np.array(values) for name, values in stored["tree"].items()})
-        return cls(tree, np.array(stored["first_region"]), stored["shards"])
+        boxes = np.array(stored["boxes"]) if "boxes" in stored else None
+        return cls(tree, np.array(stored["first_region"]), stored["shards"], boxes)
 
     def place_donors(self, batches: Batches) -> Batches:
-        """Replace each donor's ``shard`` by its region."""
+        """Give each donor its region."""
         for batch in batches:
-            regions = self.first_region[self.tree.leaf_of(matrix(batch))] + batch["shard"].to_numpy()
+            regions = self.first_region[self.tree.leaf_of(matrix(batch))]
             yield batch.select(["donor_id", "point"]).append_column("region", pa.array(regions))
 
     def visit_home(self, batches: Batches) -> Batches:
         """Send each point to the one region where its neighbours most likely are."""
         for batch in batches:
             points = matrix(batch)
-            regions = self.first_region[self.tree.leaf_of(points, follow_gaps=False)] + batch["shard"].to_numpy()
+            regions = self.first_region[self.tree.leaf_of(points, follow_gaps=False)]
             radii = _radius_lists(points, np.full(points.shape, np.inf))
             yield pa.record_batch(
                 {"digest": batch["digest"], "point": batch["point"], "region": regions, "radii": radii}
             )
 
     def visit_others(self, batches: Batches, probes: int | None) -> Batches:
-        """Send each point on to the other regions that come closer than its radius: all, or the ``probes`` closest."""
-        span = self.first_region.max() + 1
-        step = ROUTES_PER_STEP // (len(self.first_region) * self.shards) + 1
+        """Route each point on to the other areas that come closer than its radius: all, or the ``probes`` closest.
+
+        It also returns to its own area if that has further regions.
+        """
         for batch in batches:
-            for visits in _slices(batch, step):
-                points, radii = _points_and_radii(visits)
+            for routes in _slices(batch, ROUTES_PER_STEP // len(self.first_region) + 1):
+                points, radii = _points_and_radii(routes)
                 with np.errstate(all="ignore"):
                     reach = radii.max(axis=1) * unscaling(points)
-                    who, leaves, gaps = self.tree.leaves_within(points, reach)
-                by_gap = np.argsort(gaps, kind="stable")
-                routes, closeness = np.unique((who * span + self.first_region[leaves])[by_gap], return_index=True)
-                who, firsts = np.divmod(routes[np.lexsort((closeness, routes // span))], span)
+                    who, firsts, gaps = self._areas_within(points, reach)
+                away = routes["home"].to_numpy()[who] // self.shards != firsts // self.shards
+                kept = away | (self.shards > 1)
                 if probes is not None:
-                    home = visits["region"].to_numpy()[who] // self.shards == firsts // self.shards
-                    earlier = np.cumsum(~home) - ~home
-                    kept = home | np.isinf(reach[who]) | (earlier - earlier[np.searchsorted(who, who)] < probes)
-                    who, firsts = who[kept], firsts[kept]
-                who, regions = who.repeat(self.shards), (firsts[:, None] + np.arange(self.shards)).ravel()
-                away = regions != visits["region"].to_numpy()[who]
-                yield visits.take(who[away]).set_column(2, "region", pa.array(regions[away]))
+                    earlier = np.cumsum(away) - away
+                    kept &= ~away | np.isinf(reach[who]) | (earlier - earlier[np.searchsorted(who, who)] < probes)
+                onward = routes.take(who[kept]).set_column(2, "region", pa.array(firsts[kept]))
+                yield onward.set_column(5, "gap", pa.array(gaps[kept]))
+
+    def _areas_within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(point, first region, gap) for each area within a point's reach, by point and then closest first."""
+        who, leaves, gaps = self.tree.leaves_within(points, reach)
+        if self.boxes is not None:
+            gaps = np.where(self.tree.start < self.tree.stop, 0, np.inf)[leaves]
+            for values, (least, most) in zip(points.T, self.boxes):
+                gaps += np.fmax(np.fmax(least[leaves] - values[who], values[who] - most[leaves]), 0) ** 2
+        firsts, order = self.first_region[leaves], np.lexsort((gaps, who))
+        _, closest = np.unique((who * (self.first_region.max() + 1) + firsts)[order], return_index=True)
+        chosen = order[np.sort(closest)]
+        return who[chosen], firsts[chosen], gaps[chosen]
+
+
+Step = Callable[[RegionMap, Batches], Batches]
+
+
+def grow_subtree(area: pa.Table, sample: pa.Table, shards: int) -> pa.Table:
+    """Cut an area into at most ``shards`` regions, by a sample of its donors."""
+    points, first = matrix(first_copies(sample, 1)), area["region"][0].as_py()
+    subtree = RegionMap.from_sample(points, len(points) // shards + 1, 1)
+    leaves, boxes = subtree.tree.leaf_of(points), np.full((points.shape[1], 2, len(subtree.first_region)), np.nan)
+    for values, (least, most) in zip(points.T, boxes):
+        np.fmin.at(least, leaves, values)
+        np.fmax.at(most, leaves, values)
+    stored = replace(subtree, first_region=first + subtree.first_region, boxes=boxes).to_dict()
+    return pa.table({"region": [first], "subtree": [json.dumps(stored)]})
+
+
+def step_in_subtree(rows: pa.Table, area: pa.Table, step: Step) -> pa.Table:
+    """Take rows that have reached an area on to its regions."""
+    subtree = RegionMap.from_dict(json.loads(area["subtree"][0].as_py()))
+    return pa.Table.from_batches(step(subtree, rows.to_batches()))
+
+
+def first_copies(donors: pa.Table, count: int) -> pa.Table:
+    """Of donors with identical points, the ``count`` with the smallest ids."""
+    if not len(donors):
+        return donors
+    donors = donors.sort_by("donor_id")
+    _, point = np.unique(matrix(donors).view(np.int64), axis=0, return_inverse=True)
+    by_point = np.argsort(point, kind="stable")
+    copy = np.arange(len(point)) - np.searchsorted(point[by_point], point[by_point])
+    return donors.take(np.sort(by_point[copy < count]))
 
 
 def search_region(visits: pa.Table, donors: pa.Table, k: int) -> pa.Table:

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from dosetrail.ml.imputers import NeighborImputerModel
 from dosetrail.operators.neighbors import index as neighbor_index
 from dosetrail.operators.neighbors.blocks import nearest
 from dosetrail.operators.neighbors.index import PROBES, DonorIndex, RegionSizes, ResidentIndex
@@ -18,7 +19,7 @@ from tests.brute_force import as_matrix, neighbor_fills, squared_distances
 from tests.helpers import assert_same_rows, tuples
 
 TINY_REGIONS = RegionSizes(min_rows=30, max_rows=30, sample_per_region=10, min_lane_visits=20)
-SHARDED_REGIONS = RegionSizes(min_rows=30, max_rows=30, max_regions=6, sample_per_region=10, min_lane_visits=20)
+TWO_LEVELS = RegionSizes(min_rows=30, max_rows=30, max_regions=6, sample_per_region=10, min_lane_visits=20)
 
 
 def random_points(seed, rows, gaps):
@@ -60,7 +61,7 @@ def test_ties_go_to_the_smaller_key_and_strangers_get_the_mean(spark):
     assert tuples(cells) == [(0, "b", first_five, 30), (1, "b", first_five, 30), (2, "a", [], 3.5), (2, "b", [], 35)]
 
 
-@pytest.mark.parametrize("sizes", [TINY_REGIONS, SHARDED_REGIONS], ids=["tiny", "sharded"])
+@pytest.mark.parametrize("sizes", [TINY_REGIONS, TWO_LEVELS], ids=["one level", "two levels"])
 @pytest.mark.parametrize("resident", [False, True], ids=["shuffled", "resident"])
 def test_result_does_not_depend_on_the_regions(spark, monkeypatch, sizes, resident):
     # Few enough for the visits to the home regions to be broadcast, but not those to all the others.
@@ -86,6 +87,25 @@ def test_copies_cannot_swell_a_region(spark):
     assert max(sizes) <= 4 * TINY_REGIONS.max_rows
 
 
+def test_copies_that_the_top_sample_misses_cannot_swell_a_region(spark):
+    points = np.random.default_rng(3).normal(size=(10, 3)).repeat(400, axis=0)
+    sizes = RegionSizes(min_rows=40, max_rows=40, max_regions=1, sample_per_region=4, min_lane_visits=1000)
+    index = DonorIndex.build(as_table(spark, points), "abc", "id", sizes=sizes)
+    assert max(row["count"] for row in index.donors.groupBy("region").count().collect()) <= sizes.max_rows
+    assert index.donors.where("donor_id % 400 < 5").count() == 50
+
+
+def test_an_index_of_two_levels_can_be_saved_and_asked_about_one_row_or_none(spark, tmp_path):
+    donors, point = random_points(7, 400, 0.1), np.array([[100, 2, np.nan, 1]])
+    index = DonorIndex.build(as_table(spark, donors), "abcd", "id", sizes=TWO_LEVELS)
+    NeighborImputerModel(index, None).save(str(tmp_path / "model"))
+    loaded = NeighborImputerModel.load(str(tmp_path / "model")).index
+    assert loaded.subtrees.count() > 1
+    cells = loaded.fill_cells(as_table(spark, point), "id").drop("donor_ids")
+    assert_same_rows(tuples(cells), expected_cells(donors, point, [0], "abcd"))
+    assert loaded.fill_cells(as_table(spark, point).limit(0), "id").collect() == []
+
+
 def test_a_column_without_training_values_is_not_filled(spark):
     table = as_table(spark, [(1.0, np.nan, 5.0), (2.0, np.nan, np.nan)])
     assert tuples(DonorIndex.build(table, "abc", "id").fill_rows(table)) == [(0, 1, None, 5), (1, 2, None, 5)]
@@ -109,13 +129,17 @@ def test_arriving_rows_are_filled_from_training_rows_only(spark, medium_dir):
     assert_same_rows(cells, expected_cells(donors, points, keys, NUMERIC_FEATURES))
 
 
-@pytest.mark.parametrize("region_rows", [6250, 380], ids=["16 regions", "over 250 regions"])
-def test_probes_bound_the_visits_however_many_regions_there_are(spark, large_dir, monkeypatch, region_rows):
+@pytest.mark.parametrize(
+    "sizes",
+    [RegionSizes(6250, 6250), RegionSizes(380, 380), RegionSizes(380, 380, max_regions=27)],
+    ids=["16 regions", "over 250 regions", "over 250 regions in two levels"],
+)
+def test_probes_bound_the_visits_however_many_regions_there_are(spark, large_dir, monkeypatch, sizes):
     history, searches, search = training_features(spark, large_dir), [], DonorIndex._search
     monkeypatch.setattr(DonorIndex, "_search", lambda index, visits: searches.append(visits) or search(index, visits))
-    index = DonorIndex.build(history, NUMERIC_FEATURES, "row_id", sizes=RegionSizes(region_rows, region_rows))
+    index = DonorIndex.build(history, NUMERIC_FEATURES, "row_id", sizes=sizes)
     cells = tuples(index.fill_cells(history.where("hash(row_id) % 80 = 0"), "row_id", PROBES))
-    assert index.regions.first_region.max() + 1 >= 0.96 * 100_000 / region_rows
+    assert index.regions.first_region.max() + index.regions.shards >= 0.96 * 100_000 / sizes.max_rows
 
     # Only a row that found too few donors at home may go everywhere, and hardly any does.
     visits = searches[1].groupBy("digest").count().toArrow()["count"].to_numpy()
