@@ -87,6 +87,15 @@ def test_histograms_summed_over_tasks_give_the_same_trees(prepared, monkeypatch,
     assert list(map(node_lists, in_passes)) == list(map(node_lists, prepared.fit_all(family, candidates)))
 
 
+def test_a_stored_block_is_counted_without_sorting_its_bins_again(prepared, monkeypatch):
+    block = block_of(prepared, prepared.fit(FOREST, trees=1).model)
+    node, amounts = np.arange(2000) % 3 - 1, np.stack([block.labels, np.ones(2000)])
+    expected, packed = block.histogram(node, 2, amounts), boosting._packed(block, np.zeros((1, 2000)))
+    monkeypatch.delattr(np, "argsort")
+    ((stored, _),) = boosting._unpacked([packed], block.binning)
+    assert stored.histogram(node, 2, amounts).tolist() == expected.tolist()
+
+
 def test_a_forest_stops_growing_at_its_row_bound_and_scores_every_row(spark, prepared):
     def fit(rows):
         return rows.fit(FOREST, TreeLimits(forest_rows=1500), max_depth=None, trees=50)
