@@ -10,6 +10,7 @@ from dosetrail.operators.neighbors import index as neighbor_index
 from dosetrail.operators.neighbors.blocks import nearest
 from dosetrail.operators.neighbors.index import PROBES, DonorIndex, RegionSizes, ResidentIndex
 from dosetrail.operators.neighbors.kdtree import KdTree
+from dosetrail.operators.neighbors.tasks import RegionMap
 from dosetrail.queries.inputs import holdout_features, training_features
 from dosetrail.queries.preprocessing import knn_impute, knn_impute_approx
 from dosetrail.queries.streams import stream_knn_impute
@@ -54,6 +55,27 @@ def test_pruned_search_finds_what_all_pairs_find(seed, rows, gaps, leaf_size, k)
         assert found[cells == number].tolist() == (expected[cell][0].tolist() if cell in expected else [])
 
 
+@pytest.mark.parametrize(("power", "offset"), [(-100, 0), (-70, 0), (55, 0), (200, 0), (0, 1e9)])
+def test_numbers_beyond_single_precision_are_searched_exactly(power, offset):
+    rows = np.rint(30 * random_points(1, 440, 0.3)) + offset * (np.arange(440)[:, None] % 2)
+    expected = neighbor_fills(rows[:400], rows[400:])
+    donors, points = np.split(rows * 2.0**power, [400])
+    _, found, _ = nearest(KdTree.grow(donors, 50), donors, points, np.full(points.shape, np.inf), 5)
+    assert found.tolist() == [donor for cell in sorted(expected) for donor in expected[cell][0]]
+
+
+def test_a_gap_leads_to_the_side_that_the_other_numbers_point_to():
+    mornings, evenings = [[480.0, 490.0]] * 30, [[1260.0, 1250.0]] * 10
+    regions = RegionMap.from_sample(np.array(mornings + evenings), 30, 1)
+    morning, evening = regions.tree.leaf_of(np.array([mornings[0], evenings[0]]))
+    unscheduled = np.array([[np.nan, 500], [np.nan, 1240], [np.nan, np.nan]])
+    assert regions.tree.leaf_of(unscheduled, follow_gaps=False).tolist() == [morning, evening, morning]
+
+    stored = regions.to_dict()
+    del stored["tree"]["centers"]
+    assert RegionMap.from_dict(stored).tree.leaf_of(unscheduled, follow_gaps=False).tolist() == [morning] * 3
+
+
 def test_ties_go_to_the_smaller_key_and_strangers_get_the_mean(spark):
     index = DonorIndex.build(as_table(spark, [(x, 10.0 * x) for x in np.arange(1.0, 7)]), "ab", "id")
     cells = index.fill_cells(as_table(spark, [(0.0, np.nan), (3.5, np.nan), (np.nan, np.nan), (1.0, 1.0)]), "id")
