@@ -1,5 +1,7 @@
 """The neighbour join against a comparison of all pairs."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -76,6 +78,21 @@ def test_a_gap_leads_to_the_side_that_the_other_numbers_point_to():
     assert RegionMap.from_dict(stored).tree.leaf_of(unscheduled, follow_gaps=False).tolist() == [morning] * 3
 
 
+def test_memory_is_bounded_when_every_point_reaches_every_block():
+    def peak(size):
+        generator = np.random.default_rng(size)
+        donors, points = generator.random((size, 2)) * [1e12, 1], generator.random((2000, 2)) * [np.nan, 1]
+        tree = KdTree.grow(donors, 8)
+        tracemalloc.start()
+        try:
+            nearest(tree, donors, points, np.full(points.shape, np.inf), 5)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(12_000) < 1.5 * peak(4_000)
+
+
 def test_ties_go_to_the_smaller_key_and_strangers_get_the_mean(spark):
     index = DonorIndex.build(as_table(spark, [(x, 10.0 * x) for x in np.arange(1.0, 7)]), "ab", "id")
     cells = index.fill_cells(as_table(spark, [(0.0, np.nan), (3.5, np.nan), (np.nan, np.nan), (1.0, 1.0)]), "id")
