@@ -6,11 +6,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from dosetrail.operators.diary import with_profiles
 from dosetrail.operators.joins import hot_keys, salted_join
 from dosetrail.queries import evaluation, features, files, reports, scoring
 from dosetrail.session import defaulting_to
 from dosetrail.workspace import in_parallel, shared_root, side_by_side
-from tests.helpers import configured, tuples
+from tests.helpers import configured, make_table, tuples
 
 
 def final_plan(df, capsys):
@@ -41,6 +42,12 @@ def test_upload_lines_are_read_once_and_never_broadcast(spark, small_dir, capsys
     assert plan.count("FileScan") == 1 and "Broadcast" not in plan
 
 
+def test_profiles_reach_a_batch_without_being_broadcast(spark, capsys):
+    rows = with_profiles(make_table(spark, "diary_entries", [{}, {}]), make_table(spark, "patients", [{}, {}]))
+    plan = final_plan(rows, capsys)
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize(
     "query", [reports.missed_dose_risk_top, evaluation.model_pair_comparison], ids=lambda query: query.__name__
 )
