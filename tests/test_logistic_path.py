@@ -8,14 +8,16 @@ from tests.brute_force import logistic_optimum
 from tests.test_logistic import as_table, uneven_rows
 
 
-def test_strengths_share_their_rows_and_each_reaches_its_own_optimum(spark, monkeypatch):
+@pytest.mark.parametrize("rough_rows", [10_000, 250, 1], ids=["plain start", "rough start", "empty rough start"])
+def test_strengths_share_their_rows_and_each_reaches_its_own_optimum(spark, monkeypatch, rough_rows):
     (matrix, labels), passes, objective = uneven_rows(2500), [], logistic._objective
+    monkeypatch.setattr(logistic, "ROUGH_ROWS", rough_rows, raising=False)
     monkeypatch.setattr(logistic, "ROWS_PER_BLOCK", 25)
     monkeypatch.setattr(logistic, "_objective", lambda blocks, *rest: passes.append(blocks) or objective(blocks, *rest))
     strengths = [1.0, 10.0, 0.1]
     models = logistic_regression(as_table(spark, matrix, labels), 2500, [{"c": c} for c in strengths], TreeLimits())
 
-    assert len(set(map(id, passes))) == 1
+    assert len(set(map(id, passes))) == 1 + (rough_rows < 2500)
     assert sum(blocks is passes[-1] for blocks in passes) <= 18
     for c, model in zip(strengths, models, strict=True):
         assert [model.intercept, *model.coefficients] == pytest.approx(logistic_optimum(matrix, labels, c), abs=1e-7)
