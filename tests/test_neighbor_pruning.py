@@ -19,3 +19,9 @@ def test_a_point_from_outside_is_compared_with_few_blocks(monkeypatch):
     expected = neighbor_fills(donors, points)
     assert found.tolist() == [donor for cell in sorted(expected) for donor in expected[cell][0]]
     assert len(visits) < 10 * len(points)
+
+
+def test_a_region_of_one_block_gives_a_point_from_outside_each_donor_once():
+    donors, points = np.array([[1.0, 10.0], [2.0, 20.0]]), np.array([[-5.0, np.nan]])
+    _, found, _ = blocks.nearest(KdTree.grow(donors, 2), donors, points, np.full((1, 2), np.inf), 2)
+    assert found.tolist() == [0, 1]
