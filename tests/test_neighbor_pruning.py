@@ -1,9 +1,11 @@
 """The work that the search within a region is spared, while it finds the same donors."""
 
 import numpy as np
+import pyarrow as pa
 
 from dosetrail.operators.neighbors import blocks
 from dosetrail.operators.neighbors.kdtree import KdTree
+from dosetrail.operators.neighbors.tasks import search_region
 from tests.brute_force import neighbor_fills, squared_distances
 
 
@@ -25,3 +27,19 @@ def test_a_region_of_one_block_gives_a_point_from_outside_each_donor_once():
     donors, points = np.array([[1.0, 10.0], [2.0, 20.0]]), np.array([[-5.0, np.nan]])
     _, found, _ = blocks.nearest(KdTree.grow(donors, 2), donors, points, np.full((1, 2), np.inf), 2)
     assert found.tolist() == [0, 1]
+
+
+def test_donors_that_lack_a_far_cell_are_not_measured_for_it(monkeypatch):
+    generator = np.random.default_rng(2)
+    donors = generator.random((6000, 5)) * [1, 1, 1, 100, 100]
+    donors[::3, :2] = np.nan
+    points = generator.random((100, 5)) * [1, np.nan, np.nan, 100, 100] + [500, 0, 0, 0, 0]
+    pairs, measure = [], blocks._Search._measure
+    monkeypatch.setattr(blocks._Search, "_measure", lambda *call: pairs.extend(call[-1]) or measure(*call))
+
+    visits = {"digest": range(100), "point": list(points), "region": [0] * 100, "radii": [[np.inf] * 2] * 100}
+    answers = search_region(pa.table(visits), pa.table({"donor_id": range(6000), "point": list(donors)}), 5)
+    expected = neighbor_fills(donors, points)
+    found = [match["donor_id"] for own in answers.sort_by("digest")["found"].to_pylist() for match in own]
+    assert found == [donor for cell in sorted(expected) for donor in expected[cell][0]]
+    assert len(pairs) < 100 * len(points)
