@@ -1,5 +1,9 @@
 """What a task of the neighbour search holds does not grow with the table."""
 
+import numpy as np
+import pyarrow as pa
+
+from dosetrail.operators.neighbors import tasks
 from dosetrail.operators.neighbors.index import DonorIndex
 
 
@@ -9,3 +13,14 @@ def test_a_large_table_gets_more_regions_and_not_larger_ones(spark):
     sizes = [row["count"] for row in index.donors.groupBy("region").count().collect()]
     assert sum(sizes) == 2_400_000
     assert max(sizes) < 150_000 and index.lane_visits < 35_000
+
+
+def test_points_that_go_everywhere_are_routed_in_bounded_batches():
+    generator = np.random.default_rng(1)
+    regions = tasks.RegionMap.from_sample(generator.random((6400, 2)), 64, 1)
+    points = pa.record_batch({"digest": range(1000), "point": list(generator.random((1000, 2)) * [1, np.nan])})
+    (visits,) = regions.visit_home([points])
+    routes = visits.append_column("home", visits["region"]).append_column("gap", pa.array(np.zeros(1000)))
+    sizes = [len(batch) for batch in regions.visit_others([routes], None)]
+    assert sum(sizes) == 1000 * (len(np.unique(regions.first_region[regions.tree.child == 0])) - 1)
+    assert max(sizes) <= tasks.VISITS_PER_STEP
