@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from dosetrail.operators.neighbors import tasks
-from dosetrail.operators.neighbors.index import DonorIndex
+from dosetrail.operators.neighbors.index import DonorIndex, ResidentIndex
 
 
 def test_a_large_table_gets_more_regions_and_not_larger_ones(spark):
@@ -24,3 +24,16 @@ def test_points_that_go_everywhere_are_routed_in_bounded_batches():
     sizes = [len(batch) for batch in regions.visit_others([routes], None)]
     assert sum(sizes) == 1000 * (len(np.unique(regions.first_region[regions.tree.child == 0])) - 1)
     assert max(sizes) <= tasks.VISITS_PER_STEP
+
+
+def test_resident_donors_are_sent_no_more_visits_than_a_step_holds(spark, capsys):
+    table = spark.range(50).selectExpr("id", "double(id) AS a", "double(-id) AS b")
+    index = ResidentIndex.of(DonorIndex.build(table, "ab", "id"))
+    point, radii = "array(double(id), double('nan')) AS point", "array(double('inf')) AS radii"
+
+    def is_shuffled(count):
+        index._search(spark.range(count).selectExpr("string(id) AS digest", point, "0L AS region", radii)).explain()
+        return "CoGroups" in capsys.readouterr().out
+
+    assert not is_shuffled(tasks.VISITS_PER_STEP)
+    assert is_shuffled(tasks.VISITS_PER_STEP + 1)
