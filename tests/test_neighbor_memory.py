@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from dosetrail.operators.neighbors import tasks
-from dosetrail.operators.neighbors.index import DonorIndex, ResidentIndex
+from dosetrail.operators.neighbors.index import PROBES, DonorIndex, RegionSizes, ResidentIndex
 
 
 def test_a_large_table_gets_more_regions_and_not_larger_ones(spark):
@@ -37,3 +37,10 @@ def test_resident_donors_are_sent_no_more_visits_than_a_step_holds(spark, capsys
 
     assert not is_shuffled(tasks.VISITS_PER_STEP)
     assert is_shuffled(tasks.VISITS_PER_STEP + 1)
+
+
+def test_very_many_regions_get_more_probes_but_a_bounded_number(spark):
+    table = spark.range(8000).selectExpr("id", "double(hash(id)) AS a", "double(hash(id, 1)) AS b")
+    index = DonorIndex.build(table, "ab", "id", sizes=RegionSizes(4, 4))
+    visit = "'x' AS digest", "array(0D, double('nan')) AS point", "0L AS region", "array(1e30D) AS radii"
+    assert index._further_visits(spark.range(1).selectExpr(*visit), PROBES).count() == 4 * PROBES
