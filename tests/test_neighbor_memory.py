@@ -3,8 +3,9 @@
 import numpy as np
 import pyarrow as pa
 
-from dosetrail.operators.neighbors import tasks
+from dosetrail.operators.neighbors import blocks, tasks
 from dosetrail.operators.neighbors.index import PROBES, DonorIndex, RegionSizes, ResidentIndex
+from dosetrail.operators.neighbors.kdtree import KdTree
 
 
 def test_a_large_table_gets_more_regions_and_not_larger_ones(spark):
@@ -26,6 +27,15 @@ def test_points_that_go_everywhere_are_routed_in_bounded_batches():
     assert max(sizes) <= tasks.VISITS_PER_STEP
 
 
+def test_no_visits_are_held_for_blocks_without_donors(monkeypatch):
+    generator = np.random.default_rng(1)
+    donors, points = generator.random((2000, 3)), generator.random((50, 3)) * [1, 1, np.nan]
+    tree, visited, by_leaf = KdTree.grow(donors, 20), [], blocks._by_leaf
+    monkeypatch.setattr(blocks, "_by_leaf", lambda *call, **rest: visited.extend(call[1]) or by_leaf(*call, **rest))
+    assert len(blocks.nearest(tree, donors, points, np.full(points.shape, np.inf), 5)[0]) == 250
+    assert (tree.start < tree.stop)[visited].all()
+
+
 def test_resident_donors_are_sent_no_more_visits_than_a_step_holds(spark, capsys):
     table = spark.range(50).selectExpr("id", "double(id) AS a", "double(-id) AS b")
     index = ResidentIndex.of(DonorIndex.build(table, "ab", "id"))
